@@ -124,6 +124,22 @@ def forward_fill(
     return d.withColumn(out_col, F.coalesce(F.col("_ff_in"), F.col("_ff_carry"))).drop("_ff_in", "_ff_carry")
 
 
+def with_key_index(df: DataFrame, key_cols: list[str], order_cols: list[str], index_col: str = "_kidx") -> DataFrame:
+    """Add ``index_col``: the 1-based position of each row within its key, in ``order_cols``.
+
+    Rows are numbered per (key, time bucket) and shifted by the sizes of the key's earlier
+    buckets, so a key with a large share of the rows is still numbered by many tasks.
+    """
+    bucketed = with_time_buckets(df, key_cols, order_cols[0])
+    sizes = bucketed.groupBy(*key_cols, BUCKET).agg(F.count(F.lit(1)).alias("_bn"))
+    before = Window.partitionBy(*key_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = sizes.select(*key_cols, BUCKET, F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_boff"))
+    w = Window.partitionBy(*key_cols, BUCKET).orderBy(*order_cols)
+    numbered = bucketed.withColumn("_brn", F.row_number().over(w))
+    numbered = join_null_safe(numbered, sizes, key_cols + [BUCKET], "left")
+    return numbered.withColumn(index_col, (F.col("_boff") + F.col("_brn")).cast("long")).drop("_brn", "_boff", BUCKET)
+
+
 def with_global_index(df: DataFrame, order_cols: list[str], index_col: str = "_index") -> DataFrame:
     """Add ``index_col``: the 1-based position of each row in the total order ``order_cols``.
 

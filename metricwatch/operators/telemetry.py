@@ -42,25 +42,24 @@ def histogram_rows(events: DataFrame, window_col: str, seconds_col: str) -> Data
     return grouped.select(window_col, F.inline(rows), "sum_seconds", "count")
 
 
-def bucket_quantile(q: float, counts: F.Column, bounds: list[float] = LATENCY_BOUNDS) -> F.Column:
-    """Histogram quantile from cumulative bucket counts (array in bound order, last is +Inf).
+def bucket_quantile(q: float, counts: list[F.Column], bounds: list[float] = LATENCY_BOUNDS) -> F.Column:
+    """Histogram quantile from cumulative bucket counts (one column per bound; last is +Inf).
 
     Rank = q * total; the first bucket whose count reaches the rank is interpolated from its
     lower bound (0 for the first); the +Inf bucket returns the highest finite bound. Null when
     there are no observations.
     """
-    total = F.element_at(counts, -1)
+    total = counts[-1].cast("double")
     rank = F.lit(q) * total
-    idx = F.array_position(F.transform(counts, lambda c: c >= rank), F.lit(True))  # 1-based
     finite = [b for b in bounds if b != float("inf")]
-    upper_arr = F.array(*[F.lit(b) for b in bounds])
-    upper = F.element_at(upper_arr, idx.cast("int"))
-    lower = F.when(idx == 1, F.lit(0.0)).otherwise(F.element_at(upper_arr, (idx - 1).cast("int")))
-    c_hi = F.element_at(counts, idx.cast("int")).cast("double")
-    c_lo = F.when(idx == 1, F.lit(0.0)).otherwise(F.element_at(counts, (idx - 1).cast("int")).cast("double"))
-    interp = lower + (upper - lower) * (rank - c_lo) / (c_hi - c_lo)
-    return (
-        F.when(total.isNull() | (total <= 0), F.lit(None).cast("double"))
-        .when(idx == len(bounds), F.lit(finite[-1]))
-        .otherwise(interp)
-    )
+    result = F.when(total.isNull() | (total <= 0), F.lit(None).cast("double"))
+    for i, upper in enumerate(bounds):
+        hit = counts[i].cast("double") >= rank
+        if upper == float("inf"):
+            result = result.when(hit, F.lit(finite[-1]))
+            continue
+        lower = 0.0 if i == 0 else bounds[i - 1]
+        c_lo = F.lit(0.0) if i == 0 else counts[i - 1].cast("double")
+        c_hi = counts[i].cast("double")
+        result = result.when(hit, F.lit(lower) + F.lit(upper - lower) * (rank - c_lo) / (c_hi - c_lo))
+    return result

@@ -12,7 +12,7 @@ from metricwatch.operators.features import feature_rows
 from metricwatch.operators.quality import enforce_quality, quality_report
 from metricwatch.operators.sequence import BUCKET, forward_fill, with_time_buckets
 from metricwatch.schema import BASE_METRICS, ENTITY, FEATURES, LABEL, RAW_COLUMNS, TIME
-from metricwatch.session import run_dir, use_utc
+from metricwatch.session import run_dir, configure_session
 from metricwatch.sources.reports import write_report, write_table
 from metricwatch.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def metric_quality_report(
 
     The report is saved as JSON before a strict run fails on errors.
     """
-    use_utc(spark)
+    configure_session(spark)
     out_dir = out_dir or run_dir(spark, "metric_quality_report")
     raw = read_table(spark, data_dir, "metric_readings")
     report = quality_report(raw).select("check", "column", "severity", "violations", "rows", "valid")
@@ -48,13 +48,13 @@ def metric_quality_report(
 
 def clean_metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean metric table as a lazy DataFrame (no writes)."""
-    use_utc(spark)
+    configure_session(spark)
     return clean_readings(read_table(spark, data_dir, "metric_readings"), stage=checkpointed)
 
 
 def clean_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repair-mode cleaning: records the quality report, then writes the clean table by date."""
-    use_utc(spark)
+    configure_session(spark)
     out_dir = out_dir or run_dir(spark, "clean_metrics")
     metric_quality_report(spark, data_dir, out_dir=out_dir, strict=False)
     clean = clean_metrics_frame(spark, data_dir).withColumn("date", F.to_date(TIME))
@@ -68,7 +68,7 @@ def feature_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The 14 model features per clean reading; writes the table and the feature order."""
-    use_utc(spark)
+    configure_session(spark)
     out_dir = out_dir or run_dir(spark, "feature_table")
     features = feature_table_frame(spark, data_dir).withColumn("date", F.to_date(TIME))
     write_table(features, f"{out_dir}/features", partition_by=["date"])
@@ -128,7 +128,7 @@ def hourly_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing file: parsed rows, rows landed after their reading day, worst delay."""
-    use_utc(spark)
+    configure_session(spark)
     raw = read_table(spark, data_dir, "metric_readings")
     ts = reading_time(TIME)
     d = raw.select("source_file", "ingested_at", ts.alias("_ts"))

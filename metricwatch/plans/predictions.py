@@ -11,7 +11,7 @@ from metricwatch.operators import audit
 from metricwatch.operators.features import with_interactions, with_rolling_means
 from metricwatch.operators.sequence import with_global_index, with_prefix_sum
 from metricwatch.schema import BASE_METRICS, ENTITY, FEATURES, HEURISTIC_VERSION, LOG_COLUMNS
-from metricwatch.session import run_dir, use_utc
+from metricwatch.session import run_dir, configure_session
 from metricwatch.sources.reports import write_report, write_table
 from metricwatch.sources.tables import read_table
 
@@ -19,7 +19,7 @@ LOG_FEATURE_COLUMNS = ["log_id", "timestamp", ENTITY, *FEATURES]
 
 
 def prediction_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    configure_session(spark)
     return read_table(spark, data_dir, "prediction_log")
 
 

@@ -17,7 +17,7 @@ from metricwatch.operators.telemetry import (
 )
 from metricwatch.functions.parsing import normalized_label
 from metricwatch.schema import FEATURES, LOG_COLUMNS
-from metricwatch.session import run_dir, use_utc
+from metricwatch.session import run_dir, configure_session
 from metricwatch.sources import csv_log, request_log
 from metricwatch.sources.reports import write_table
 from metricwatch.sources.tables import read_table
@@ -29,7 +29,7 @@ SCORED_REQUEST_COLUMNS = [
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    use_utc(spark)
+    configure_session(spark)
     return read_table(spark, data_dir, name)
 
 

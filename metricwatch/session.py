@@ -7,9 +7,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def use_utc(spark: SparkSession) -> None:
-    """All times in the data are UTC; dates and buckets are taken in UTC."""
+def configure_session(spark: SparkSession) -> None:
+    """Session settings the jobs rely on.
+
+    * All times in the data are UTC, so dates and buckets are taken in UTC.
+    * Exchange reuse is off: with adaptive execution on, a plan that reads the same
+      windowed subplan twice (for example a self-union over a checkpointed grid and a
+      Parquet scan) returned too few rows with reuse enabled in this Spark version. Jobs
+      checkpoint what they read twice instead.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
 
 
 def shared_dir(spark: SparkSession) -> str:
