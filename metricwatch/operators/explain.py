@@ -53,7 +53,7 @@ def top_impacts(explained: DataFrame, keys: list[str], top_n: int = 8) -> DataFr
         *keys,
         (F.col("_pos") + 1).cast("int").alias("rank"),
         F.col("_i.feature").alias("feature"),
-        F.round("_i.value", 6).alias("value"),
+        F.col("_i.value").alias("value"),
         F.col("_i.impact").alias("impact"),
         direction.alias("direction"),
     )
