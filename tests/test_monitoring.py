@@ -55,6 +55,16 @@ def test_numeric_psi_matches_brute_force(spark):
     assert got["const"] == 0.0
 
 
+def test_numeric_psi_counts_bins_only_the_current_side_fills(spark):
+    # four reference values leave most decile bins empty; the current values land in them
+    ref = [0.0026, 0.0053, 0.0124, 0.0188]
+    cur = [0.0048, 0.0042, 0.0246, 0.0146]
+    rows = [("g", "ref", v) for v in ref] + [("g", "cur", v) for v in cur]
+    df = spark.createDataFrame(rows, "g string, side string, value double")
+    got = numeric_psi(df.filter("side = 'ref'"), df.filter("side = 'cur'"), ["g"]).first()["psi"]
+    assert got == pytest.approx(_psi(ref, cur), abs=1e-6)
+
+
 def test_output_drift_scenario(spark):
     rows = [(i + 1, f"2026-01-01 00:{i:02d}:00", "normal", 0.2) for i in range(10)]
     rows += [(i + 11, f"2026-01-01 00:{i + 10:02d}:00", "anomaly", -0.6) for i in range(10)]
