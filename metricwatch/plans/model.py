@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from metricwatch.functions.scoring import heuristic_prediction, heuristic_score,
 from metricwatch.operators import registry
 from metricwatch.operators.admission import admit_and_score
 from metricwatch.operators.features import point_feature_columns
-from metricwatch.operators.forest import ForestArrays, fit_nodes, raw_scores, scaled_columns, tree_samples
+from metricwatch.operators.forest import ForestArrays, average_path_length, fit_nodes, raw_scores, scaled_columns, tree_samples
+from metricwatch.operators.shap import LeafPaths, shap_impacts
 from metricwatch.operators.quantiles import grouped_quantiles
 from metricwatch.operators.sequence import BUCKET, forward_fill, with_time_buckets
 from metricwatch.plans import metrics as metric_jobs
@@ -263,3 +265,17 @@ def score_with_production(spark: SparkSession, data_dir: str) -> DataFrame:
     for p in parts[1:]:
         result = result.unionByName(p)
     return result
+
+
+def tree_shap_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Negated TreeSHAP values, in path-length units, of each log row the trained forest flags."""
+    clean, features = _training_features(spark, data_dir)
+    forest = train_forest(features, _contamination(clean), keep=["line_id"])
+    log = point_feature_columns(read_table(spark, data_dir, "prediction_log"))
+    scaled = scaled_columns(log.select("log_id", *FEATURES), forest.scaler)
+    bc = spark.sparkContext.broadcast(forest.arrays)
+    scores = raw_scores(scaled, bc, ["log_id", *FEATURES])
+    flagged = scores.filter(F.col("raw_score") - F.lit(forest.offset) < 0)
+    # leaf paths: at most trees x 256 leaves of depth <= 8, broadcast like the forest itself
+    paths = LeafPaths(forest.nodes, FEATURES, lambda row: row.depth + float(average_path_length(np.array([float(row.size)]))[0]))
+    return shap_impacts(flagged, spark.sparkContext.broadcast(paths), ["log_id"])
