@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metricwatch.operators.sequence import with_global_index
 from metricwatch.schema import FEATURES
 
 EULER_GAMMA = 0.5772156649
@@ -44,21 +45,27 @@ def row_hash(seed: int, *cols: str) -> F.Column:
 def tree_samples(
     scaled: DataFrame, n_rows: int, n_trees: int = 150, sample_size: int = 256, seed: int = 42, features: list[str] = FEATURES
 ) -> DataFrame:
-    """Rows for each tree: ``tree`` + the feature columns, min(sample_size, n) rows per tree."""
+    """Rows for each tree: ``tree`` + the feature columns, min(sample_size, n) rows per tree.
+
+    Rows are put in a seeded hash order. With enough rows, the first trees x psi rows of
+    that order are dealt out, psi per tree (a top-k, not a sort of the table). With fewer
+    rows, tree ``t`` takes the psi ranks starting at ``t * psi``, wrapping around: every
+    tree still gets psi distinct rows drawn uniformly, and the output has trees x psi rows
+    whatever the table size.
+    """
     psi = min(sample_size, n_rows)
     h = row_hash(seed, *features)
+    h2 = F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in features])
     if n_rows >= n_trees * psi:
-        # a uniform pool, dealt out in hash order: each tree gets a uniform sample
-        pool = scaled.select(*features, h.alias("_h"), F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in features]).alias("_h2"))
+        pool = scaled.select(*features, h.alias("_h"), h2.alias("_h2"))
         pool = pool.orderBy("_h", "_h2", *features).limit(n_trees * psi)
         w = Window.orderBy("_h", "_h2", *features)  # over the bounded pool only
         dealt = pool.withColumn("_r", F.row_number().over(w) - 1)
         return dealt.select((F.floor(F.col("_r") / psi)).cast("int").alias("tree"), *features)
-    trees = scaled.sparkSession.range(n_trees).select(F.col("id").cast("int").alias("tree"))
-    crossed = scaled.select(*features).crossJoin(F.broadcast(trees))
-    crossed = crossed.withColumn("_h", F.xxhash64(F.lit(seed), F.col("tree"), *[F.col(c) for c in features]))
-    w = Window.partitionBy("tree").orderBy("_h", *features)
-    return crossed.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).drop("_r", "_h")
+    ranked = with_global_index(scaled.select(*features, h.alias("_h"), h2.alias("_h2")), ["_h", "_h2", *features], "_r")
+    r0 = F.col("_r") - 1
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.pmod(r0 - t * psi, F.lit(n_rows)) < psi)
+    return ranked.select(F.explode(trees).alias("tree"), *features).withColumn("tree", F.col("tree").cast("int"))
 
 
 def _grow(seed: int, features: list[str], max_depth: int):

@@ -1,14 +1,14 @@
 """Reference SQL (DuckDB dialect) stating what some queries return, used to test them.
 
-Each ``metricwatch/sql/<query>.sql`` file computes one query's result from the raw
-tables, registered as views under their table names.
+Each ``<query>.sql`` file beside the jobs in ``metricwatch/plans`` computes that query's
+result from the raw tables, registered as views under their table names.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "sql"
+SQL_DIR = Path(__file__).parent / "plans"
 
 
 def reference_sql() -> dict[str, str]:
