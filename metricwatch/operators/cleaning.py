@@ -47,15 +47,15 @@ def metric_medians(typed: DataFrame) -> DataFrame:
 
 def impute_and_clip(typed: DataFrame, medians: DataFrame) -> DataFrame:
     """Fill nulls with the medians (taken before clipping), then clamp to the legal ranges."""
-    out = typed.crossJoin(F.broadcast(medians))  # one row
+    med = medians.first()  # one row of six medians: they enter the plan as literals
     filled = {}
     for m in BASE_METRICS:
         lo, hi = METRIC_RANGES[m]
-        v = F.greatest(F.coalesce(F.col(m), F.col(f"_med_{m}")), F.lit(lo))
+        v = F.greatest(F.coalesce(F.col(m), F.lit(med[f"_med_{m}"]).cast("double")), F.lit(lo))
         if hi is not None:
             v = F.least(v, F.lit(hi))
         filled[m] = v
-    return out.withColumns(filled).drop(*[f"_med_{m}" for m in BASE_METRICS])
+    return typed.withColumns(filled)
 
 
 def clean_readings(raw: DataFrame, stage=None) -> DataFrame:

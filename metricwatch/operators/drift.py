@@ -50,9 +50,9 @@ def bin_index(edges: F.Column, value: F.Column) -> F.Column:
     return total
 
 
-def _binned_counts(values: DataFrame, edges: DataFrame, group_cols: list[str]) -> DataFrame:
+def _binned_counts(values: DataFrame, edges: DataFrame, group_cols: list[str], split_cols: list[str] = []) -> DataFrame:
     binned = join_null_safe(values, edges, group_cols, "inner").withColumn("_bin", bin_index(F.col("_edges"), F.col("_v")))
-    return binned.groupBy(*group_cols, "_bin").agg(F.count(F.lit(1)).alias("_c"))
+    return binned.groupBy(*group_cols, *split_cols, "_bin").agg(F.count(F.lit(1)).alias("_c"))
 
 
 def numeric_psi(
@@ -61,28 +61,39 @@ def numeric_psi(
     group_cols: list[str],
     value_col: str = "value",
     approximate: bool = False,
+    split_cols: list[str] = [],
 ) -> DataFrame:
-    """PSI per group between two long tables (group_cols + value). Returns psi (6 decimals) and bins."""
+    """PSI per group between two long tables (group_cols + value). Returns psi (6 decimals) and bins.
+
+    ``split_cols`` are columns of the current side only (for example a day): one PSI per
+    (group, split) against the group's whole reference. The reference is binned once per
+    group; only its per-bin counts are paired with each split.
+    """
+    keys = group_cols + split_cols
     ref = _clean_values(reference, group_cols, value_col)
-    cur = _clean_values(current, group_cols, value_col)
+    cur = _clean_values(current, keys, value_col)
     edges = decile_edges(ref, group_cols, approximate).filter(F.size("_edges") >= 3)
     ref_counts = _binned_counts(ref, edges, group_cols)
-    cur_counts = _binned_counts(cur, edges, group_cols)
+    cur_counts = _binned_counts(cur, edges, group_cols, split_cols)
     ref_tot = ref_counts.groupBy(*group_cols).agg(F.sum("_c").alias("_rt"))
-    cur_tot = cur_counts.groupBy(*group_cols).agg(F.sum("_c").alias("_ct"))
-    bins = join_null_safe(
-        ref_counts.withColumnRenamed("_c", "_rc"), cur_counts.withColumnRenamed("_c", "_cc"), group_cols + ["_bin"], "full"
-    )
-    bins = join_null_safe(join_null_safe(bins, ref_tot, group_cols, "left"), cur_tot, group_cols, "left")
+    cur_tot = cur_counts.groupBy(*keys).agg(F.sum("_c").alias("_ct"))
+    ref_counts = ref_counts.withColumnRenamed("_c", "_rc")
+    if split_cols:
+        splits = current.select(*keys).distinct()
+        groups = splits
+        ref_counts = join_null_safe(ref_counts, splits, group_cols, "inner")
+    else:
+        groups = ref.select(*group_cols).unionByName(cur.select(*group_cols)).distinct()
+    bins = join_null_safe(ref_counts, cur_counts.withColumnRenamed("_c", "_cc"), keys + ["_bin"], "full")
+    bins = join_null_safe(join_null_safe(bins, ref_tot, group_cols, "left"), cur_tot, keys, "left")
     r = F.coalesce(F.col("_rc"), F.lit(0)) / F.col("_rt") + EPSILON
     c = F.coalesce(F.col("_cc"), F.lit(0)) / F.col("_ct") + EPSILON
-    psi = bins.groupBy(*group_cols).agg(F.sum((c - r) * F.ln(c / r)).alias("_psi"))
-    groups = ref.select(*group_cols).unionByName(cur.select(*group_cols)).distinct()
+    psi = bins.groupBy(*keys).agg(F.sum((c - r) * F.ln(c / r)).alias("_psi"))
     out = join_null_safe(groups, edges, group_cols, "left")
-    out = join_null_safe(out, psi, group_cols, "left")
+    out = join_null_safe(out, psi, keys, "left")
     has_edges = F.coalesce(F.size("_edges") >= 3, F.lit(False))
     return out.select(
-        *group_cols,
+        *keys,
         F.round(F.coalesce(F.col("_psi"), F.lit(0.0)), 6).alias("psi"),
         F.when(has_edges, F.size("_edges") - 1).otherwise(F.lit(0)).cast("int").alias("bins"),
     )

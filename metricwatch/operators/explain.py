@@ -18,12 +18,13 @@ def substitution_impacts(points: DataFrame, medians: DataFrame) -> DataFrame:
     ``points`` holds the 14 point features; ``medians`` is one row of ``_med_<feature>``.
     impact = score with the feature set to its median - the row's score (6 decimals).
     """
-    d = points.crossJoin(F.broadcast(medians))  # one row
+    med = medians.first()  # one row of 14 medians: they enter the plan as literals
+    d = points
     base = heuristic_score()
     structs = []
     for i, f in enumerate(FEATURES):
         if f in RULE_INPUTS:
-            args = {m: (F.col(f"_med_{m}") if m == f else F.col(m)) for m in RULE_INPUTS}
+            args = {m: (F.lit(med[f"_med_{m}"]).cast("double") if m == f else F.col(m)) for m in RULE_INPUTS}
             swapped = heuristic_score(args["cpu_usage"], args["memory_usage"], args["error_rate"], args["avg_latency_ms"], args["p95_latency_ms"])
             impact = F.round(swapped - base, 6) + F.lit(0.0)
         else:
@@ -37,7 +38,7 @@ def substitution_impacts(points: DataFrame, medians: DataFrame) -> DataFrame:
                 impact.alias("impact"),
             )
         )
-    return d.withColumn("impacts", F.array(*structs)).drop(*[f"_med_{f}" for f in FEATURES])
+    return d.withColumn("impacts", F.array(*structs))
 
 
 def top_impacts(explained: DataFrame, keys: list[str], top_n: int = 8) -> DataFrame:

@@ -158,16 +158,16 @@ class ForestArrays:
 
 
 def scaled_columns(df: DataFrame, scaler: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """Standardize with a scaler table (feature, mean, scale); nulls count as 0 first."""
-    wide = scaler.groupBy().agg(
-        *[F.max(F.when(F.col("feature") == f, F.struct("mean", "scale"))).alias(f"_s_{i}") for i, f in enumerate(features)]
-    )
-    out = df.crossJoin(F.broadcast(wide))  # one row
-    scaled = {
-        f: (F.coalesce(F.col(f).cast("double"), F.lit(0.0)) - F.col(f"_s_{i}.mean")) / F.col(f"_s_{i}.scale")
-        for i, f in enumerate(features)
-    }
-    return out.withColumns(scaled).drop(*[f"_s_{i}" for i in range(len(features))])
+    """Standardize with a scaler table (feature, mean, scale); nulls count as 0 first.
+
+    The scaler has one row per feature, so its figures enter the plan as literals.
+    """
+    stats = {r["feature"]: (r["mean"], r["scale"]) for r in scaler.select("feature", "mean", "scale").collect()}
+    scaled = {}
+    for f in features:
+        mean, scale = stats.get(f, (None, None))
+        scaled[f] = (F.coalesce(F.col(f).cast("double"), F.lit(0.0)) - F.lit(mean).cast("double")) / F.lit(scale).cast("double")
+    return df.withColumns(scaled)
 
 
 def raw_scores(scaled: DataFrame, arrays_bc, keep: list[str], features: list[str] = FEATURES, out: str = "raw_score") -> DataFrame:

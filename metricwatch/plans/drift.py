@@ -93,9 +93,9 @@ def daily_feature_drift(spark: SparkSession, data_dir: str, model_version: str =
     ref = reference_rows(spark, data_dir).filter(F.col("model_version") == model_version)
     log = prediction_log(spark, data_dir).withColumn("date", F.to_date("timestamp"))
     days = log.groupBy("date").agg(F.count(F.lit(1)).alias("rows"))
-    ref_long = unpivot_features(ref, BASE_METRICS).crossJoin(days.select("date"))
+    ref_long = unpivot_features(ref, BASE_METRICS)
     cur_long = unpivot_features(log, BASE_METRICS, ["date"])
-    psi = numeric_psi(ref_long, cur_long, ["date", "feature"])
+    psi = numeric_psi(ref_long, cur_long, ["feature"], split_cols=["date"])
     return psi.join(days, "date").select("date", "feature", "psi", (F.col("psi") > threshold).alias("drifted"), "rows")
 
 

@@ -151,10 +151,8 @@ def log_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def halves_frame(log: DataFrame, order_cols: list[str] = ["timestamp", "log_id"]) -> DataFrame:
     """``half``: the first floor(n/2) rows in time order are ``baseline``, the rest ``current``."""
     indexed = with_global_index(log, order_cols, "_i")
-    total = indexed.agg(F.count(F.lit(1)).alias("_n"))
-    return indexed.crossJoin(F.broadcast(total)).withColumn(
-        "half", F.when(F.col("_i") <= F.floor(F.col("_n") / 2), F.lit("baseline")).otherwise(F.lit("current"))
-    ).drop("_n")
+    n = indexed.count()
+    return indexed.withColumn("half", F.when(F.col("_i") <= F.lit(n // 2), F.lit("baseline")).otherwise(F.lit("current")))
 
 
 def split_halves(spark: SparkSession, data_dir: str) -> DataFrame:
