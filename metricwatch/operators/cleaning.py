@@ -61,7 +61,7 @@ def impute_and_clip(typed: DataFrame, medians: DataFrame) -> DataFrame:
 def clean_readings(raw: DataFrame, stage=None) -> DataFrame:
     """Raw metric rows to one typed, deduplicated, imputed and clipped row per reading.
 
-    ``stage`` may persist the typed, deduplicated rows (e.g. ``DataFrame.checkpoint``), which
+    ``stage`` may materialize the typed, deduplicated rows (e.g. as a written table), which
     both the median pass and the imputation read.
     """
     typed = typed_metrics(drop_duplicate_rows(drop_keyless_rows(raw)))

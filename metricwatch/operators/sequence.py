@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.operators.keys import join_null_safe
+from metricwatch.session import stage
 
 BUCKET = "_bucket"
 
@@ -145,7 +146,7 @@ def with_global_index(df: DataFrame, order_cols: list[str], index_col: str = "_i
 
     The order must be total (unique). Rows are range-partitioned on the order, which splits
     repeated leading values across partitions; each partition is numbered locally and
-    shifted by the sizes of the partitions before it. The numbered rows are checkpointed
+    shifted by the sizes of the partitions before it. The numbered rows are written once
     to the shared folder so the offsets and the rows they apply to come from one run.
     """
     spark = df.sparkSession
@@ -155,7 +156,7 @@ def with_global_index(df: DataFrame, order_cols: list[str], index_col: str = "_i
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(stage)
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

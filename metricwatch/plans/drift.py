@@ -10,7 +10,7 @@ from metricwatch.operators.sequence import with_key_index
 from metricwatch.plans.metrics import clean_metrics_frame, feature_table_frame
 from metricwatch.plans.predictions import halves_frame, log_feature_frame, prediction_log
 from metricwatch.schema import BASE_METRICS, DRIFT_THRESHOLD, ENTITY, FEATURES, TIME
-from metricwatch.session import run_dir, configure_session
+from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources.reports import write_report
 from metricwatch.sources.tables import read_table
 
@@ -62,7 +62,7 @@ def feature_drift(
     out_dir = out_dir or run_dir(spark, "feature_drift")
     ref = reference_rows(spark, data_dir).filter(F.col("model_version") == model_version)
     current = log_feature_frame(prediction_log(spark, data_dir))
-    result = feature_drift_frame(ref, current, threshold).checkpoint(eager=True)
+    result = feature_drift_frame(ref, current, threshold).transform(stage)
     write_report(result, f"{out_dir}/drift_report")
     return result
 
@@ -134,7 +134,7 @@ def score_mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_drift_frame(log: DataFrame, threshold: float = DRIFT_THRESHOLD) -> DataFrame:
     """Output drift of a log: class PSI and score shift between its halves, one verdict row."""
-    halves = _halves(log).checkpoint(eager=True)
+    halves = _halves(log).transform(stage)
     sizes = halves.agg(
         F.count_if(F.col("half") == "baseline").alias("baseline_rows"), F.count_if(F.col("half") == "current").alias("current_rows")
     )
@@ -195,7 +195,7 @@ def production_drift(
     refs = reference_rows(spark, data_dir)
     if model_version is not None:
         refs = refs.filter(F.col("model_version") == model_version)
-    result = production_drift_frame(prediction_log(spark, data_dir), refs, threshold).checkpoint(eager=True)
+    result = production_drift_frame(prediction_log(spark, data_dir), refs, threshold).transform(stage)
     write_report(result, f"{out_dir}/drift_report")
     gauge = result.agg(F.max("max_drift_score").alias("value")).select(
         F.current_timestamp().alias("set_at"), F.lit("drift_score").alias("metric"), "value"

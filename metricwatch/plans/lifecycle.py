@@ -15,7 +15,7 @@ from metricwatch.plans.drift import production_drift_frame
 from metricwatch.plans.requests import log_rows
 from metricwatch.operators.admission import admit_and_score
 from metricwatch.schema import FEATURES, HEURISTIC_VERSION, LOG_COLUMNS
-from metricwatch.session import configure_session, run_dir
+from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources import csv_log
 from metricwatch.sources.jdbc import append_jdbc, empty_log, read_jdbc
 from metricwatch.sources.reports import write_report, write_table
@@ -55,7 +55,7 @@ def retrain_on_drift(
     events = read_table(spark, data_dir, "model_events")
     version = registry.production_version(events)
     refs = read_table(spark, data_dir, "reference_features").filter(F.col("model_version") == version)
-    drift = production_drift_frame(read_table(spark, data_dir, "prediction_log"), refs, threshold).checkpoint(eager=True)
+    drift = production_drift_frame(read_table(spark, data_dir, "prediction_log"), refs, threshold).transform(stage)
     write_report(drift, f"{out_dir}/drift_report")
     row = drift.first()
     detected = bool(row["drift_detected"]) if row else False
@@ -89,7 +89,7 @@ def append_prediction_log_jdbc(spark: SparkSession, data_dir: str, database_url:
     """Score the requests, append accepted rows to the log backend and report it."""
     configure_session(spark)
     out_dir = out_dir or run_dir(spark, "append_prediction_log")
-    scored = admit_and_score(read_table(spark, data_dir, "detect_requests")).checkpoint(eager=True)
+    scored = admit_and_score(read_table(spark, data_dir, "detect_requests")).transform(stage)
     backend = append_prediction_log(scored, f"{out_dir}/prediction_log", database_url)
     appended = scored.filter("accepted").count()
     return spark.createDataFrame([(backend, appended)], "backend string, rows bigint")

@@ -12,7 +12,7 @@ from metricwatch.operators.features import feature_rows
 from metricwatch.operators.quality import enforce_quality, quality_report
 from metricwatch.operators.sequence import BUCKET, forward_fill, with_time_buckets
 from metricwatch.schema import BASE_METRICS, ENTITY, FEATURES, LABEL, RAW_COLUMNS, TIME
-from metricwatch.session import run_dir, configure_session
+from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources.reports import write_report, write_table
 from metricwatch.sources.tables import read_table
 
@@ -21,7 +21,7 @@ FEATURE_TABLE_COLUMNS = CLEAN_COLUMNS + FEATURES[6:]
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Persist an intermediate table in the shared checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+    return df.transform(stage)
 
 
 def _r6(c) -> F.Column:

@@ -21,7 +21,7 @@ from metricwatch.operators.sequence import BUCKET, forward_fill, with_time_bucke
 from metricwatch.plans import metrics as metric_jobs
 from metricwatch.plans.drift import feature_drift_frame
 from metricwatch.schema import FEATURES, HIGH_RISK_CUTOFF, HEURISTIC_VERSION, LABEL
-from metricwatch.session import configure_session, run_dir
+from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources.reports import write_report, write_table
 from metricwatch.sources.tables import read_table
 
@@ -52,8 +52,8 @@ def train_forest(
 ) -> TrainedForest:
     """Standardize, sample, grow the trees, score the training rows and set the offset."""
     spark = features.sparkSession
-    scaler = metric_jobs.scaler_statistics(features).checkpoint(eager=True)
-    scaled = scaled_columns(features.select(*keep, *[f for f in FEATURES if f not in keep]), scaler).checkpoint(eager=True)
+    scaler = metric_jobs.scaler_statistics(features).transform(stage)
+    scaled = scaled_columns(features.select(*keep, *[f for f in FEATURES if f not in keep]), scaler).transform(stage)
     n = scaled.count()
     psi = min(sample_size, n)
     samples = tree_samples(scaled, n, n_trees, sample_size, seed)
@@ -61,7 +61,7 @@ def train_forest(
     nodes = fit_nodes(samples, seed, sample_size=psi).toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
     arrays = ForestArrays(nodes, FEATURES, psi)
     bc = spark.sparkContext.broadcast(arrays)
-    scores = raw_scores(scaled, bc, keep).checkpoint(eager=True)
+    scores = raw_scores(scaled, bc, keep).transform(stage)
     q = grouped_quantiles(scores.withColumn("_all", F.lit(1)), ["_all"], "raw_score", [contamination]).first()
     offset = float(q["quantile"]) if q else 0.0
     return TrainedForest(scaler, nodes, arrays, offset, n, psi, contamination, scores)
@@ -80,7 +80,7 @@ def forest_outputs(scores: DataFrame, offset: float, version: str) -> DataFrame:
 def _training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     configure_session(spark)
     clean = metric_jobs.clean_metrics_frame(spark, data_dir)
-    features = metric_jobs.feature_rows(clean).select(*metric_jobs.FEATURE_TABLE_COLUMNS).checkpoint(eager=True)
+    features = metric_jobs.feature_rows(clean).select(*metric_jobs.FEATURE_TABLE_COLUMNS).transform(stage)
     return clean, features
 
 
@@ -159,7 +159,7 @@ def training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     refs = read_table(spark, data_dir, "reference_features")
     ref_version = incumbent
-    drift = feature_drift_frame(refs.filter(F.col("model_version") == ref_version), features, threshold).checkpoint(eager=True)
+    drift = feature_drift_frame(refs.filter(F.col("model_version") == ref_version), features, threshold).transform(stage)
     write_report(drift, f"{out_dir}/drift_report")
     max_psi = drift.agg(F.max("psi")).first()[0]
 
@@ -247,7 +247,7 @@ def score_with_production(spark: SparkSession, data_dir: str) -> DataFrame:
     configure_session(spark)
     requests = admit_and_score(read_table(spark, data_dir, "detect_requests")).filter("accepted")
     events = read_table(spark, data_dir, "model_events")
-    with_version = versions_at(requests, events, "received_at").checkpoint(eager=True)
+    with_version = versions_at(requests, events, "received_at").transform(stage)
     needed = [r[0] for r in with_version.select("production_version").distinct().collect() if r[0] is not None]
     forests = version_forests(spark, data_dir, needed)
     parts = [

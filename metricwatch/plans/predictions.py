@@ -11,7 +11,7 @@ from metricwatch.operators import audit
 from metricwatch.operators.features import with_interactions, with_rolling_means
 from metricwatch.operators.sequence import with_global_index, with_prefix_sum
 from metricwatch.schema import BASE_METRICS, ENTITY, FEATURES, HEURISTIC_VERSION, LOG_COLUMNS
-from metricwatch.session import run_dir, configure_session
+from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources.reports import write_report, write_table
 from metricwatch.sources.tables import read_table
 
@@ -56,7 +56,7 @@ def parity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Parity of anomaly and high-risk rates across segments; saves the report with segment detail."""
     log = prediction_log(spark, data_dir)
     out_dir = out_dir or run_dir(spark, "parity_report")
-    segments = audit.segment_metrics(log, group_column).checkpoint(eager=True)
+    segments = audit.segment_metrics(log, group_column).transform(stage)
     overall = log.agg(*audit.rate_aggregates()).drop("mean_score")
     summary = audit.parity_summary(segments, overall).select(
         "rows", "anomaly_rate", "high_risk_rate", "anomaly_gap", "anomaly_ratio", "high_risk_gap",
@@ -167,7 +167,7 @@ def rolling_anomaly_rate_frame(log: DataFrame, window: int = 100) -> DataFrame:
     """
     flags = log.select("log_id", F.coalesce(normalized_label("prediction") == "anomaly", F.lit(False)).cast("long").alias("_a"))
     indexed = with_global_index(flags, ["log_id"], "_i")
-    summed = with_prefix_sum(indexed, "_i", "_a", "_s").checkpoint(eager=True)
+    summed = with_prefix_sum(indexed, "_i", "_a", "_s").transform(stage)
     earlier = summed.select((F.col("_i") + window).alias("_i"), F.col("_s").alias("_s_before"))
     joined = summed.join(earlier, "_i", "left")
     rate = (F.col("_s") - F.coalesce(F.col("_s_before"), F.lit(0))) / F.least(F.col("_i"), F.lit(window))

@@ -17,7 +17,7 @@ from metricwatch.operators.telemetry import (
 )
 from metricwatch.functions.parsing import normalized_label
 from metricwatch.schema import FEATURES, LOG_COLUMNS
-from metricwatch.session import run_dir, configure_session
+from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources import csv_log, request_log
 from metricwatch.sources.reports import write_table
 from metricwatch.sources.tables import read_table
@@ -57,7 +57,7 @@ def write_scored(scored: DataFrame, out_dir: str) -> None:
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, quarantine and score every request; accepted rows go to the prediction log."""
     out_dir = out_dir or run_dir(spark, "score_requests")
-    scored = admit_and_score(_table(spark, data_dir, "detect_requests")).checkpoint(eager=True)
+    scored = admit_and_score(_table(spark, data_dir, "detect_requests")).transform(stage)
     write_scored(scored, out_dir)
     return scored.select(*SCORED_REQUEST_COLUMNS)
 

@@ -25,7 +25,7 @@ from metricwatch.plans.drift import DEFAULT_VERSION, reference_rows
 from metricwatch.plans.model import versions_at
 from metricwatch.plans.predictions import log_feature_frame, prediction_log
 from metricwatch.schema import DRIFT_THRESHOLD, FEATURES
-from metricwatch.session import configure_session
+from metricwatch.session import configure_session, stage
 from metricwatch.sources.tables import read_table
 
 FIRST_CHECK = "2026-01-01 06:00:00"
@@ -68,7 +68,7 @@ def output_drift_by_check(log: DataFrame, checks: DataFrame, last_check: int, fi
     )
     indexed = with_global_index(tagged, ["timestamp", "log_id"], "_k")
     partner = indexed.filter(F.col("_k") % 2 == 0).select((F.col("_k") / 2).cast("long").alias("_k"), F.col("_c_in").alias("_c_base"))
-    rows = indexed.join(partner, "_k", "left").filter(F.col("_c_in") <= last_check).checkpoint(eager=True)
+    rows = indexed.join(partner, "_k", "left").filter(F.col("_c_in") <= last_check).transform(stage)
 
     seen = rows.groupBy(F.col("_c_in").alias("_c")).agg(
         F.count(F.lit(1)).alias("_dn"), F.sum("anomaly_score").alias("_ds"), F.count("anomaly_score").alias("_dm")
@@ -117,7 +117,7 @@ def input_drift_by_check(
     ref_vals = ref_long.select("model_version", "feature", F.round(F.col("value"), 9).alias("_v")).filter(
         F.col("_v").isNotNull() & ~F.isnan("_v")
     )
-    edges = decile_edges(ref_vals, ["model_version", "feature"]).filter(F.size("_edges") >= 3).checkpoint(eager=True)
+    edges = decile_edges(ref_vals, ["model_version", "feature"]).filter(F.size("_edges") >= 3).transform(stage)
     ref_counts = (
         ref_vals.join(F.broadcast(edges), ["model_version", "feature"])
         .withColumn("_bin", bin_index(F.col("_edges"), F.col("_v")))
@@ -160,7 +160,7 @@ def scheduled_drift_frame(
     every_hours: int = EVERY_HOURS,
     default_version: str = DEFAULT_VERSION,
 ) -> DataFrame:
-    checks = check_times(log, first_check, every_hours).checkpoint(eager=True)
+    checks = check_times(log, first_check, every_hours).transform(stage)
     last = checks.agg(F.max("_c")).first()[0]
     if last is None:
         return checks.select(
@@ -173,7 +173,7 @@ def scheduled_drift_frame(
     in_force = versions_at(checks, events, "checked_at")
     check_versions = in_force.select(
         "checked_at", "_c", F.coalesce("production_version", F.lit(default_version)).alias("model_version")
-    ).checkpoint(eager=True)
+    ).transform(stage)
     output = output_drift_by_check(log, checks, last, first_check, every_hours)
     inputs = input_drift_by_check(log, references, check_versions, last, first_check, every_hours)
     d = check_versions.join(output, "_c", "left").join(inputs, "_c", "left")

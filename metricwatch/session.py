@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SHIPPED: set[str] = set()
 
@@ -65,6 +65,18 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stage(df: DataFrame) -> DataFrame:
+    """Write an intermediate table once to the shared folder and continue from the written copy.
+
+    This cuts the lineage (a lost executor costs a re-read, not a recomputation) and lets
+    later reads prune columns. Unlike ``DataFrame.checkpoint``, the plan runs only once.
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/metricwatch/_stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/metricwatch/{job}/{uuid.uuid4().hex}"
