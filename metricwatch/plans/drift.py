@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.operators.drift import categorical_psi, numeric_psi, unpivot_features
+from metricwatch.operators.drift import categorical_psi, numeric_psi, numeric_psi_by_reference, unpivot_features
 from metricwatch.operators.sequence import with_key_index
 from metricwatch.plans.metrics import clean_metrics_frame, feature_table_frame
 from metricwatch.plans.predictions import halves_frame, log_feature_frame, prediction_log
@@ -162,10 +162,11 @@ def production_drift_frame(log: DataFrame, references: DataFrame, threshold: flo
     """Output drift of the log and input drift of its features against each version's reference."""
     output = prediction_drift_frame(log, threshold)
     current = log_feature_frame(log)
-    # the current side is shared by every version: one binning pass per version group
-    versions = references.select("model_version").distinct()
-    psi = feature_psi(references, current.crossJoin(F.broadcast(versions)), FEATURES, ["model_version"])
-    psi = psi.filter(F.col("model_version").isNotNull())
+    # the current side is shared by every version: it is binned once on the union of their edges
+    psi = numeric_psi_by_reference(
+        unpivot_features(references, FEATURES, ["model_version"]), unpivot_features(current, FEATURES), ["feature"], ["model_version"]
+    )
+    psi = psi.join(F.broadcast(_feature_order(FEATURES)), "feature")
     inputs = psi.groupBy("model_version").agg(
         F.max("psi").alias("_max_psi"),
         F.array_sort(F.collect_list(F.when(F.col("psi") > threshold, F.struct("position", "feature"))))["feature"].alias(

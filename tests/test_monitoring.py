@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from metricwatch.operators import audit, registry
 from metricwatch.operators.alerting import condition_islands, firing_episodes, rules_table, transitions
 from metricwatch.operators.counters import windowed_increase
-from metricwatch.operators.drift import categorical_psi, numeric_psi
+from metricwatch.operators.drift import categorical_psi, numeric_psi, numeric_psi_by_reference
 from metricwatch.plans.drift import prediction_drift_frame
 from metricwatch.plans.metrics import confusion_metrics
 from metricwatch.sources.csv_log import line_kinds, parse_log_lines
@@ -170,3 +170,17 @@ def test_csv_log_widths(spark):
     parsed = {r["line_no"]: r for r in parse_log_lines(df).collect()}
     assert sorted(parsed) == [2, 3, 4]
     assert parsed[3]["request_id"] == "" and parsed[4]["server_id"] == "srv,eu" and parsed[2]["anomaly_score"] == -0.1
+
+
+def test_psi_against_several_references_equals_one_reference_at_a_time(spark):
+    rng = np.random.default_rng(5)
+    refs = [("a", "x", float(v)) for v in rng.normal(0, 1, 40).round(3)]
+    refs += [("b", "x", float(v)) for v in rng.normal(1, 2, 25).round(3)]
+    refs += [("c", "x", 7.0)] * 6  # a constant reference: too few edges, psi 0
+    cur = [("x", float(v)) for v in rng.normal(0.5, 1.5, 30).round(3)] + [("x", 0.0)] * 4
+    ref_df = spark.createDataFrame(refs, "version string, feature string, value double")
+    cur_df = spark.createDataFrame(cur, "feature string, value double")
+    got = {r["version"]: (r["psi"], r["bins"]) for r in numeric_psi_by_reference(ref_df, cur_df, ["feature"], ["version"]).collect()}
+    for version in ["a", "b", "c"]:
+        want = numeric_psi(ref_df.filter(f"version = '{version}'").drop("version"), cur_df, ["feature"]).first()
+        assert got[version][0] == pytest.approx(want["psi"], abs=1e-9) and got[version][1] == want["bins"]
