@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.operators.keys import join_null_safe
 from metricwatch.operators.quantiles import decile_grid, grouped_quantiles
+from metricwatch.session import stage
 
 EPSILON = 1e-6
 
@@ -72,9 +73,10 @@ def numeric_psi(
     keys = group_cols + split_cols
     ref = _clean_values(reference, group_cols, value_col)
     cur = _clean_values(current, keys, value_col)
-    edges = decile_edges(ref, group_cols, approximate).filter(F.size("_edges") >= 3)
-    ref_counts = _binned_counts(ref, edges, group_cols)
-    cur_counts = _binned_counts(cur, edges, group_cols, split_cols)
+    # one row of at most 11 edges per group, read three times below: written once
+    edges = stage(decile_edges(ref, group_cols, approximate))
+    ref_counts = _binned_counts(ref, edges.filter(F.size("_edges") >= 3), group_cols)
+    cur_counts = _binned_counts(cur, edges.filter(F.size("_edges") >= 3), group_cols, split_cols)
     ref_tot = ref_counts.groupBy(*group_cols).agg(F.sum("_c").alias("_rt"))
     cur_tot = cur_counts.groupBy(*keys).agg(F.sum("_c").alias("_ct"))
     ref_counts = ref_counts.withColumnRenamed("_c", "_rc")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch.operators.drift import categorical_psi, numeric_psi, numeric_psi_by_reference, unpivot_features
@@ -39,9 +39,9 @@ def feature_psi(reference: DataFrame, current: DataFrame, features: list[str], g
 
 
 def with_drift_flags(psi: DataFrame, threshold: float, group_cols: list[str] = []) -> DataFrame:
-    mx = psi.groupBy(*group_cols).agg(F.max("psi").alias("max_psi"))
-    out = psi.join(mx, group_cols) if group_cols else psi.crossJoin(mx)
-    return out.withColumn("drifted", F.col("psi") > threshold)
+    """Add ``drifted`` and the group's ``max_psi`` (a window over the small per-feature table)."""
+    w = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
+    return psi.withColumns({"max_psi": F.max("psi").over(w), "drifted": F.col("psi") > threshold})
 
 
 def numeric_psi_job(spark: SparkSession, data_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
