@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 import zipfile
@@ -53,15 +54,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Jobs write reports, tables and stream checkpoints below it, so that every executor
-    and a restarted driver see the same files.
+    and a restarted driver see the same files. Only a session that runs in one process
+    (master ``local``) gets a scratch folder when none is set.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs need a shared folder for their outputs"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for their outputs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="metricwatch-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
