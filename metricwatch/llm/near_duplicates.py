@@ -5,12 +5,14 @@
 2. Independent trees branch the classes: a node picks token positions of the signature (4/3 on
    average, the inverse of the similarity sought), and classes with the same token there share
    a child. Similar sets stay together with high probability, others part after a step or two.
-3. A node that has become small is compared exhaustively. Enough trees are grown for pairs at
-   the threshold to meet in a small node almost surely.
-4. Candidate pairs are confirmed on the full sets, and confirmed links joined to components.
-
-A large node whose members already belong to one component needs no more comparing. That is
-what keeps thousands of slightly different copies of one text from being compared pairwise.
+3. A node that has become small is compared exhaustively, first by signature. Enough trees are
+   grown for pairs at the threshold to meet in a small node almost surely.
+4. Each member's link to its closest partner is confirmed on the full sets, and confirmed links
+   are joined to components. Where a node still holds similar members of different
+   components, all of them are compared on their full sets.
+
+A node whose members already belong to one component needs no more comparing. So thousands of
+slightly different copies of one text give thousands of links, not millions of pairs.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ LEAST_PERCENT = 75
 TOKENS = 96
 TREES = 14
 SMALL_NODE = 2000
+SPLIT_LEVELS = 3
 LEAST_ESTIMATE = 0.58
 _ODD = mix64(np.arange(7, 7 + 2 * TOKENS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
@@ -88,8 +91,9 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     _signed(sums[0]),
                     _signed(sums[1]),
                     _binary(tokens.ravel(), np.arange(len(part) + 1) * TOKENS),
+                    _binary(tokens.astype(np.uint8).ravel(), np.arange(len(part) + 1) * TOKENS),
                 ],
-                ["doc_id", "n_shingles", "digest_a", "digest_b", "tokens"],
+                ["doc_id", "n_shingles", "digest_a", "digest_b", "tokens", "sketch"],
             )
 
 
@@ -107,38 +111,74 @@ def _token(position: Column) -> Column:
 def _branch(members: DataFrame) -> DataFrame:
     """Children of each node: one or two token positions chosen by the node itself (4/3 on average)."""
     choice = F.xxhash64("node")
-    position = lambda salt: F.pmod(F.xxhash64("node", F.lit(salt)), F.lit(TOKENS)).cast("int")
-    chosen = F.when(F.pmod(choice, F.lit(3)) == 0, F.array(position(1), position(2))).otherwise(F.array(position(1)))
+    position = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(TOKENS)).cast("int")
+    second = F.pmod(position + 1 + F.pmod(F.xxhash64("node", F.lit(2)), F.lit(TOKENS - 1)), F.lit(TOKENS)).cast("int")
+    chosen = F.when(F.pmod(choice, F.lit(3)) == 0, F.array(position, second)).otherwise(F.array(position))
     return members.withColumn("position", F.explode(chosen)).select(F.xxhash64("node", "position", _token(F.col("position"))).alias("node"), "id")
 
 
-def _closest(table: pa.Table, all_pairs: bool) -> pa.Table:
-    """Pairs of one small node from different components that look similar enough to be confirmed.
-
-    First each member with its closest earlier one (as many pairs as members); once those are
-    joined to components, ``all_pairs`` asks for every pair between them.
-    """
+def _node(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     ids, groups = table.column("id").to_numpy(), table.column("component").to_numpy()
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(ids), TOKENS)
     order = np.argsort(ids)
-    ids, groups = ids[order], groups[order]
-    tokens = np.frombuffer(b"".join(table.column("tokens").to_pylist()), dtype=np.uint32).reshape(len(ids), TOKENS)[order]
-    left, right = [], []
-    for i in range(1, len(ids)):
-        alike = (tokens[:i] == tokens[i]).mean(axis=1)
-        alike[groups[:i] == groups[i]] = 0
-        found = np.flatnonzero(alike >= LEAST_ESTIMATE) if all_pairs else [j] if alike[j := int(np.argmax(alike))] >= LEAST_ESTIMATE else []
-        left.append(ids[found])
-        right.append(np.full(len(found), ids[i]))
-    none = [np.zeros(0, np.int64)]
-    return pa.table({"a": np.concatenate(left + none).astype(np.int64), "b": np.concatenate(right + none).astype(np.int64)})
+    return ids[order], groups[order], sketches[order]
+
 
+def _closest(table: pa.Table) -> pa.Table:
+    """Each member of a node with the other member whose signature is closest, if it is close enough."""
+    ids, _, sketches = _node(table)
+    best, partner = np.zeros(len(ids)), np.zeros(len(ids), dtype=np.int64)
+    for i in range(1, len(ids)):
+        alike = (sketches[:i] == sketches[i]).mean(axis=1)
+        partner[i] = np.argmax(alike)
+        best[i] = alike[partner[i]]
+        closer = np.flatnonzero(alike > best[:i])
+        best[closer], partner[closer] = alike[closer], i
+    close = best >= LEAST_ESTIMATE
+    return pa.table({"a": ids[close], "b": ids[partner[close]]})
 
-def _closest_one(table: pa.Table) -> pa.Table:
-    return _closest(table, False)
 
+def _unsettled(table: pa.Table) -> pa.Table:
+    """Groups of members that look similar although their components differ.
 
-def _closest_all(table: pa.Table) -> pa.Table:
-    return _closest(table, True)
+    A group is named by its members, so the same group found in several trees is one.
+    """
+    ids, groups, sketches = _node(table)
+    label = np.full(len(ids), -1)
+    for i in range(1, len(ids)):
+        alike = (sketches[:i] == sketches[i]).mean(axis=1) >= LEAST_ESTIMATE
+        found = np.flatnonzero(alike & (groups[:i] != groups[i]))
+        if len(found):
+            joined = np.unique(label[found])
+            label[np.isin(label, joined[joined >= 0])] = i
+            label[found] = label[i] = i
+    inside = label >= 0
+    ids, label = ids[inside], label[inside]
+    names, which = np.unique(label, return_inverse=True)
+    content = np.zeros(len(names), dtype=np.uint64)
+    np.add.at(content, which, mix64(ids.astype(np.uint64) + np.uint64(1)))
+    return pa.table({"node": content[which].view(np.int64), "id": ids})
+
+
+def _compare_sets(table: pa.Table) -> pa.Table:
+    """Links between components inside one group, by comparing all full sets. At most one link fewer than members."""
+    ids, groups = table.column("id").to_numpy(), table.column("component").to_numpy().copy()
+    sets = [np.frombuffer(x, np.uint64) for x in table.column("set").to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    names, which = np.unique(np.concatenate(sets), return_inverse=True)
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    own = np.zeros(len(names), dtype=np.int64)
+    links = []
+    for i in range(1, len(ids)):
+        mine = which[at[i] : at[i + 1]]
+        own[mine] = 1
+        both = np.add.reduceat(own[which[: at[i]]], at[:i])
+        own[mine] = 0
+        for j in np.flatnonzero((100 * both >= LEAST_PERCENT * (sizes[:i] + sizes[i] - both)) & (groups[:i] != groups[i])).tolist():
+            if groups[j] != groups[i]:
+                links.append((int(ids[j]), int(ids[i])))
+                groups[groups == groups[j]] = groups[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -156,10 +196,10 @@ def connect(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).filter("a != b")
         found = stage(small.unionByName(least.select("a", F.col("m").alias("b"))).distinct())
-        # A star forest has no id that is both a centre and a member, and one centre a member.
-        done = found.select("b").distinct().join(found.select(F.col("a").alias("b")), "b", "left_semi").isEmpty()
+        # In a forest of stars, no id has two links or is both a member and a centre.
+        roles = found.select(F.col("a").alias("id"), F.lit(2).alias("role")).unionByName(found.select(F.col("b").alias("id"), F.lit(1).alias("role")).distinct())
         edges = found
-        if done and found.count() == found.select("a").distinct().count():
+        if roles.groupBy("id").agg(F.sum("role").alias("role")).filter("role > 2").isEmpty():
             return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
             )
@@ -186,40 +226,44 @@ def flat_sizes(column: pa.Array) -> np.ndarray:
 
 
 class _Join:
-    """One similarity join: signatures of the classes, full sets where needed, and the links found so far."""
+    """One similarity join: signatures of the classes and the links found so far."""
 
     def __init__(self, documents: DataFrame, classes: DataFrame):
         self.documents, self.classes, self.links = documents, classes, []
         self.components: DataFrame | None = None
 
-    def members(self, nodes: DataFrame) -> DataFrame:
-        """Rows of the nodes with tokens and component, without nodes that are one component."""
-        known = nodes.join(self.classes, "id")
+    def unjoined(self, nodes: DataFrame) -> DataFrame:
+        """Rows of the nodes with their component, without nodes that are one component."""
         if self.components is None:
-            return known.withColumn("component", F.col("id"))
-        known = known.join(self.components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+            return nodes.withColumn("component", F.col("id"))
+        known = nodes.join(self.components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = known.groupBy("node").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
         return known.join(mixed.select("node"), "node", "left_semi")
 
-    def confirm(self, pairs: DataFrame) -> None:
-        """Keep the pairs whose full sets are similar enough, and renew the components."""
-        pairs = stage(pairs.distinct())
-        if pairs.isEmpty():
-            return
-        wanted = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
-        sets = stage(self.documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(_sets, "id long, set binary").dropDuplicates(["id"]))
-        side = lambda c: sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}"))
-        confirmed = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirm, "a long, b long")
-        self.links.append(stage(confirmed))
+    def sets_of(self, pairs: DataFrame) -> DataFrame:
+        """Full shingle sets of all classes named in the pairs."""
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        rows = self.documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+        return stage(rows.mapInArrow(_sets, "id long, set binary").dropDuplicates(["id"]))
+
+    def add(self, links: DataFrame) -> None:
+        """Take in confirmed links and renew the components."""
+        self.links.append(stage(links))
         every = self.links[0]
         for more in self.links[1:]:
             every = every.unionByName(more)
-        self.components = stage(connect(every))
+        self.components = connect(every)
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    side = lambda c: sets.select(F.col("id").alias(c), F.col("set").alias(f"set_{c}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+    return both.mapInArrow(_confirm, "a long, b long")
 
 
 def _sized(nodes: DataFrame) -> DataFrame:
     """Nodes with two members at least, with their size."""
-    nodes = nodes.distinct()
     return stage(nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "node"))
 
 
@@ -234,34 +278,43 @@ def similarity_components(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     ship_package(spark)
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stage(documents.mapInArrow(_signatures, "doc_id long, n_shingles long, digest_a long, digest_b long, tokens binary"))
+    signed = stage(documents.mapInArrow(_signatures, "doc_id long, n_shingles long, digest_a long, digest_b long, tokens binary, sketch binary"))
     digest = ["digest_a", "digest_b", "n_shingles"]
     same_set = stage(signed.filter("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("id")))
-    classes = stage(signed.join(same_set.withColumnRenamed("id", "doc_id"), [*digest, "doc_id"], "left_semi").select(F.col("doc_id").alias("id"), "tokens").dropDuplicates(["id"]))
+    classes = stage(signed.join(same_set.withColumnRenamed("id", "doc_id"), [*digest, "doc_id"], "left_semi").select(F.col("doc_id").alias("id"), "tokens", "sketch").dropDuplicates(["id"]))
     join = _Join(documents, classes)
 
     roots = F.explode(F.array(*[F.lit(t) for t in range(TREES)]))
     nodes = _sized(_branch(classes.withColumn("tree", roots).withColumn("node", F.xxhash64("tree"))))
     small = [nodes.filter(F.col("size") <= SMALL_NODE)]
-    while not (large := nodes.filter(F.col("size") > SMALL_NODE)).isEmpty():
-        hubs = large.groupBy("node").agg(F.min("id").alias("hub"))
-        star = large.join(hubs, "node").filter("id != hub").select(F.col("hub").alias("a"), F.col("id").alias("b"))
-        join.confirm(star)
-        nodes = _sized(_branch(join.members(large.select("node", "id"))))
+    level = 0
+    while not (large := nodes.filter(F.col("size") > SMALL_NODE).select("node", "id")).isEmpty():
+        level += 1
+        if level > SPLIT_LEVELS:  # a node that doesn't part holds near copies: join them through one of them
+            hubs = large.groupBy("node").agg(F.min("id").alias("b"))
+            star = stage(large.join(hubs, "node").filter("id != b").select(F.col("id").alias("a"), "b").distinct())
+            join.add(_confirmed(star, join.sets_of(star)))
+            large = join.unjoined(large)
+        nodes = _sized(_branch(large.select("node", "id").join(classes.select("id", "tokens"), "id")))
         small.append(nodes.filter(F.col("size") <= SMALL_NODE))
     leaves = small[0]
     for more in small[1:]:
         leaves = leaves.unionByName(more)
-    for all_pairs in (False, True):
-        members = join.members(leaves.select("node", "id")).select("node", "id", "component", "tokens")
-        join.confirm(members.groupBy("node").applyInArrow(_closest_all if all_pairs else _closest_one, "a long, b long"))
+    sketches = classes.select("id", "sketch")
+    members = join.unjoined(leaves.select("node", "id")).join(sketches, "id").select("node", "id", "component", "sketch")
+    pairs = members.groupBy("node").applyInArrow(_closest, "a long, b long")
+    pairs = stage(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    sets = join.sets_of(pairs)
+    join.add(_confirmed(pairs, sets))
+    partnered = sets.select("id")  # no other class has a similar partner in any node
+    members = join.unjoined(leaves.select("node", "id").join(partnered, "id", "left_semi")).join(sketches, "id")
+    groups = members.select("node", "id", "component", "sketch").groupBy("node").applyInArrow(_unsettled, "node long, id long").distinct()
+    compared = groups.join(join.components, "id", "left").withColumn("component", F.coalesce("component", "id")).join(sets, "id")
+    join.add(compared.select("node", "id", "component", "set").groupBy("node").applyInArrow(_compare_sets, "a long, b long"))
 
     found = signed.select("doc_id", *digest).join(same_set, digest, "left")
-    if join.components is not None:
-        found = found.join(join.components, "id", "left")
-        component = F.coalesce("component", "id", "doc_id")
-    else:
-        component = F.coalesce("id", "doc_id")
+    found = found.join(join.components, "id", "left")
+    component = F.coalesce("component", "id", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
