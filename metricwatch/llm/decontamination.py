@@ -97,9 +97,16 @@ def build_index(items: pa.Table) -> Index | None:
     )
 
 
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) != 0]
+
+
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    distinct, which = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(which, values, len(distinct))
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    at = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[at], np.add.reduceat(values[order], at) if len(at) else np.zeros(0)
 
 
 def retrieve(index: Index, hashes: np.ndarray, first: np.ndarray, least: float = LEAST_SCORE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -113,8 +120,11 @@ def retrieve(index: Index, hashes: np.ndarray, first: np.ndarray, least: float =
     steps = np.concatenate([[0], np.cumsum(np.diff(first) // STEP_WORDS + 2)])
     step = steps[text] + 1 + (known - first[text]) // STEP_WORDS
     n = len(index.terms)
-    pairs = np.unique(step * n + term[known])
-    pairs = np.unique(np.concatenate([pairs, pairs - n]))  # a passage holds its own step and the next
+    pairs = _distinct(step * n + term[known])
+    step, term = pairs // n, pairs % n
+    bound = np.bincount(step, index.most[term], steps[-1] + 2)
+    hopeful = bound[:-1] + bound[1:] >= least  # a passage holds its own step and the next
+    pairs = _distinct(np.concatenate([pairs[hopeful[step]], pairs[hopeful[step - 1]] - n]))
     passage, term = pairs // n, pairs % n
 
     def narrow(keep: np.ndarray) -> None:
