@@ -19,16 +19,25 @@ def _kept_whole(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality rules accept."""
-    measured = stage(quality_rules.text_measures(_kept_whole(documents, "text")).drop("text"))
-    return quality_rules.judge(measured).filter("kept").select(f"{_ROW}.*")
+    """Documents that the quality rules accept. The verdict depends on the text alone, so equal texts share it."""
+    key = F.struct(F.xxhash64(F.coalesce("text", F.lit(""))), F.coalesce(F.length("text"), F.lit(0)))
+    measured = stage(quality_rules.text_measures(documents.select("text", key.alias("key"))).drop("text"))
+    rejected = quality_rules.judge(measured).filter(~F.col("kept")).select("key").distinct()
+    return _kept_whole(documents, key.alias("key")).join(rejected, "key", "left_anti").select(f"{_ROW}.*")
 
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, and every document without a group."""
-    rows = stage(_kept_whole(documents, "text").withColumn("doc_id", F.monotonically_increasing_id()))
-    groups = near_duplicates.similarity_components(rows)
-    return rows.join(groups.filter("kept").select("doc_id"), "doc_id", "left_semi").select(f"{_ROW}.*")
+    """One document of each near-duplicate group, and every document without a group.
+
+    Rows that repeat an id are one document, of which one row stays; rows without an id stay.
+    """
+    groups = stage(near_duplicates.similarity_components(documents).select("doc_id", "kept"))
+    kept = documents.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    repeated = stage(groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    return kept.select(*documents.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
