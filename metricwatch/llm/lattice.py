@@ -10,6 +10,7 @@ bytes are scored in parts of that length.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,10 +21,12 @@ from pyspark.sql import functions as F
 from metricwatch.llm.text_arrays import flat_bytes, prefix_hashes, ragged_positions, slices, span_hashes, words
 
 MARK = "▁".encode()
-LONGEST_PIECE = 12
+LONGEST_PIECE = 9
 LONGEST_WORD = 240
 STRAY = 1e-4  # share of probability kept for single bytes
 _CACHED_WORDS = 400_000
+#: Scores of words under the model in use, kept by each Python worker; a worker serves many tasks.
+_cache: dict[str, dict[int, list[float]]] = {}
 
 
 def vocabulary(path: str) -> tuple[list[bytes], np.ndarray]:
@@ -53,7 +56,7 @@ class Lattice:
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
         self.logp = np.log(weights / weights.sum(axis=0) * (1 - STRAY)).reshape(len(pieces), -1)
-        self.cache: dict[int, np.ndarray] = {}
+        self.name = uuid.uuid4().hex
 
     def _edges(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """For each byte and length, the piece that ends there, or -1."""
@@ -117,14 +120,15 @@ class Lattice:
         starts, ends, first = words(raw, offsets)
         hashes = span_hashes(prefix_hashes(raw, lower=True), starts, ends)
         distinct, at, which = np.unique(hashes, return_index=True, return_inverse=True)
-        if len(self.cache) > _CACHED_WORDS:
-            self.cache.clear()
+        if self.name not in _cache or len(_cache[self.name]) > _CACHED_WORDS:
+            _cache.clear()
+        known = _cache.setdefault(self.name, {})
         keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.cache]
+        new = [i for i, h in enumerate(keys) if h not in known]
         for a in range(0, len(new), 50_000):
             part = new[a : a + 50_000]
-            self.cache.update(zip([keys[i] for i in part], self.score_spans(raw, starts[at[part]], ends[at[part]])))
-        scores = np.array([self.cache[h] for h in keys]).reshape(len(keys), self.logp.shape[1])
+            known.update(zip([keys[i] for i in part], self.score_spans(raw, starts[at[part]], ends[at[part]]).tolist()))
+        scores = np.array([known[h] for h in keys]).reshape(len(keys), self.logp.shape[1])
         return distinct, which, first, scores
 
     def score_spans(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

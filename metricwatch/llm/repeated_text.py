@@ -2,7 +2,7 @@
 
 A byte goes if some 50-byte string over it also starts in a document with a smaller id.
 
-Every 50-byte window has an anchor: the smallest hash of the 12-byte strings in it. Equal
+Every 50-byte window has an anchor: the smallest hash of the 26-byte strings in it. Equal
 windows have equal anchors, and neighbouring windows mostly share theirs, so a text is a short
 list of stretches with one anchor each. Anchors found in a single document rule out its
 windows. The rest is grouped by anchor, each group's windows are sorted, and the smallest
@@ -27,9 +27,9 @@ from metricwatch.llm.text_arrays import flat_bytes, prefix_hashes, ragged_positi
 from metricwatch.session import ship_package
 
 WINDOW = 50
-GRAM = 12
+GRAM = 26
 BITS = 1 << 27
-GROUP_TEXT_BYTES = 12 << 20
+GROUP_TEXT_BYTES = 3 << 20
 
 
 def stretches(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
