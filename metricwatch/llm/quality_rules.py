@@ -36,13 +36,13 @@ class Rule:
 
 
 RULES = (
-    Rule("symbols", "n_symbols / word_chars", 0.01, 0.08),
-    Rule("symbol_words", "n_symbol_runs / n_words", 0.02, 0.25),
+    Rule("symbols", "n_symbols / greatest(word_chars, 1)", 0.01, 0.08),
+    Rule("symbol_words", "n_symbol_runs / greatest(n_words, 1)", 0.02, 0.25),
     Rule("capitals", "n_capitals / greatest(n_letters, 1)", 0.15, 0.5),
-    Rule("exclamations", "n_exclamations / n_words", 0.02, 0.25),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.1, 0.4),
+    Rule("exclamations", "n_exclamations / greatest(n_words, 1)", 0.02, 0.25),
+    Rule("repeated_words", "n_repeat_words / greatest(n_words, 1)", 0.1, 0.4),
     Rule("repeated_lines", "n_dup_lines / greatest(n_lines, 1)", 0.05, 0.3),
-    Rule("word_length", "abs(ln(word_chars / n_words / 6))", 0.7, 1.2),
+    Rule("word_length", "abs(ln(greatest(word_chars, 1) / greatest(n_words, 1) / 6))", 0.7, 1.2),
 )
 
 
@@ -113,7 +113,7 @@ def votes(rules: tuple[Rule, ...] = RULES) -> Column:
     """Array of the rules' votes on a row of measures; a text without words gets no vote."""
     return F.array(
         *[
-            F.when(F.expr(f"n_words = 0 or isnull({r.measure})"), 0)
+            F.when(F.col("n_words") == 0, 0)
             .when(F.expr(r.measure) <= r.good, 1)
             .when(F.expr(r.measure) >= r.bad, -1)
             .otherwise(0)
