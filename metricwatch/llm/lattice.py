@@ -24,7 +24,7 @@ MARK = "▁".encode()
 LONGEST_PIECE = 9
 LONGEST_WORD = 240
 STRAY = 1e-4  # share of probability kept for single bytes
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 800_000
 #: Scores of words under the model in use, kept by each Python worker; a worker serves many tasks.
 _cache: dict[str, dict[int, list[float]]] = {}
 

@@ -61,7 +61,7 @@ def score_documents(documents: DataFrame, training: Column, vocabulary: str) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice, common, common_n = model.value
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, max_bytes=3 << 20):
                 found, which, first, scores = lattice.text_words(part.column("text"))
                 seen = np.zeros(len(found), dtype=np.int64)
                 if len(common) and len(found):
