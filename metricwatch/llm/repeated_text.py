@@ -2,11 +2,16 @@
 
 A byte goes if some 50-byte string over it also starts in a document with a smaller id.
 
-Every 50-byte window has an anchor: the smallest hash of the 26-byte strings in it. Equal
+Texts equal to an earlier document's go whole (if they hold a window at all), and only the first of
+equal texts is compared with others.
+
+Every 50-byte window has an anchor: the smallest hash of the 20-byte strings in it. Equal
 windows have equal anchors, and neighbouring windows mostly share theirs, so a text is a short
 list of stretches with one anchor each. Anchors found in a single document rule out its
-windows. The rest is grouped by anchor, each group's windows are sorted, and the smallest
-document id among equal windows decides. Repeats come back as runs, not as single bytes.
+windows. Of the rest, each task first settles the repeats among its own texts, so a passage that
+very many documents share leaves a task about once. What is open is grouped by anchor, each group's
+windows are sorted, and the smallest document id among equal windows decides. Repeats come back as
+runs, not as single bytes.
 
 Anchors that several documents share are sent to all tasks as a bit set of fixed size. In a
 larger corpus it lets more windows through for comparison, which doesn't change the result.
@@ -20,14 +25,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricwatch.llm.text_arrays import flat_bytes, prefix_hashes, ragged_positions, slices, span_hashes
-from metricwatch.session import ship_package
+from metricwatch.session import ship_package, stage
 
 WINDOW = 50
-GRAM = 26
+GRAM = 20
 BITS = 1 << 27
 GROUP_TEXT_BYTES = 3 << 20
 
@@ -60,37 +66,54 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), part.column("doc").take(pa.array(text))], ["anchor", "doc"])
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """Byte runs of each document whose windows also stand in an earlier one."""
-    table = table.combine_chunks()
-    doc, begin = table.column("doc").to_numpy(), table.column("start").to_numpy()
-    data = table.column("bytes").to_pylist()
-    sizes = np.fromiter(map(len, data), np.int64, len(data))
-    raw = np.frombuffer(b"".join(data), np.uint8)
-    first = np.cumsum(sizes) - sizes
-    stretch = np.repeat(np.arange(len(data)), sizes - WINDOW + 1)
-    at = ragged_positions(first, sizes - WINDOW + 1)
+def _consecutive(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index of the first and of the last entry of each run of consecutive numbers."""
+    new = np.append(True, np.diff(at) != 1)[: len(at)]
+    return np.flatnonzero(new), np.flatnonzero(np.append(new[1:], True)[: len(at)])
+
+
+def _later_windows(raw: np.ndarray, sizes: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For byte strings laid end to end: start and string of each window, and whether a smaller document has it too."""
+    at = ragged_positions(np.cumsum(sizes) - sizes, sizes - WINDOW + 1)
+    own = np.repeat(np.arange(len(sizes)), sizes - WINDOW + 1)
+    if not len(at):
+        return at, own, np.zeros(0, dtype=bool)
     hashes = span_hashes(prefix_hashes(raw), at, at + WINDOW)
     order = np.argsort(hashes)
     head = np.flatnonzero(np.append(True, np.diff(hashes[order]) != 0))
-    earliest = np.minimum.reduceat(doc[stretch[order]], head)
+    earliest = np.minimum.reduceat(doc[own[order]], head)
     again = np.zeros(len(at), dtype=bool)
-    again[order] = np.repeat(earliest, np.diff(np.append(head, len(at)))) < doc[stretch[order]]
-    hit = np.flatnonzero(again)
-    new = np.append(True, (np.diff(hit) != 1) | (np.diff(stretch[hit]) != 0))[: len(hit)]
-    run, last = hit[new], hit[np.append(new[1:], True)[: len(hit)]]
-    own = stretch[run]
-    offset = begin[own] - first[own]
-    return pa.table({"doc": doc[own], "key": table.column("key").to_numpy()[own], "start": at[run] + offset, "end": at[last] + offset + WINDOW})
+    again[order] = np.repeat(earliest, np.diff(np.append(head, len(at)))) < doc[own[order]]
+    return at, own, again
+
+
+def _repeats(table: pa.Table) -> pa.Table:
+    """Byte runs of each document whose windows also stand in an earlier one, with the runs settled before."""
+    table = table.combine_chunks()
+    sizes = np.asarray(pc.binary_length(table.column("bytes")), dtype=np.int64)
+    settled = table.filter(pa.array(sizes == 0)).select(["doc", "key", "start", "end"])
+    table, sizes = table.filter(pa.array(sizes > 0)), sizes[sizes > 0]
+    raw = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
+    at, own, again = _later_windows(raw, sizes, table.column("doc").to_numpy())
+    at, own = at[again], own[again]
+    first, last = _consecutive(at)
+    own = own[first]
+    offset = table.column("start").to_numpy()[own] - (np.cumsum(sizes) - sizes)[own]
+    found = table.select(["doc", "key"]).take(pa.array(own))
+    found = found.append_column("start", pa.array(at[first] + offset)).append_column("end", pa.array(at[last] + offset + WINDOW))
+    return pa.concat_tables([settled, found])
 
 
 def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: list[list] = [[], [], [], [], []]
-        for text, runs in zip(batch.column("text"), batch.column("runs")):
+        for text, copy, runs in zip(batch.column("text"), batch.column("copy"), batch.column("runs")):
             data = (text.as_py() or "").encode()
+            found = [(r["start"], r["end"]) for r in runs.as_py() or ()]
+            if copy.as_py() and len(data) >= WINDOW:
+                found = [(0, len(data))]
             kept, at, spans, removed = [], 0, 0, 0
-            for start, end in sorted((r["start"], r["end"]) for r in runs.as_py() or ()):
+            for start, end in sorted(found):
                 if start > at or not spans:
                     kept.append(data[at:start])
                     spans, at = spans + 1, start
@@ -120,8 +143,12 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).withColumn("key", F.xxhash64("text"))
-    anchors = rows.select("doc", "text").mapInArrow(_anchors, "anchor long, doc long")
+    ).withColumns({"key": F.xxhash64("text"), "n_bytes": F.octet_length("text")})
+    equal = rows.groupBy("key", "n_bytes").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    equal = stage(equal.filter("first < last").drop("last"))
+    rows = rows.join(equal, ["key", "n_bytes"], "left").withColumn("copy", F.coalesce(F.col("first") < F.col("doc"), F.lit(False)))
+    firsts = rows.filter(~F.col("copy"))
+    anchors = firsts.select("doc", "text").mapInArrow(_anchors, "anchor long, doc long")
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b")
     placed = shared.select(F.pmod("anchor", F.lit(BITS)).alias("bit"))
     mask = F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")
@@ -139,24 +166,38 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                 keep = (known.value[place // 32] >> (place % 32).astype(np.uint32)) & np.uint32(1) == 1
                 text, start, n, anchor = text[keep], start[keep], n[keep], anchor[keep]
                 sizes = n + WINDOW - 1
-                bounds = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
                 data = raw[ragged_positions(start, sizes)]
+                at, own, again = _later_windows(data, sizes, part.column("doc").to_numpy()[text])
+                place = at + (start - np.cumsum(sizes) + sizes)[own]
+                done, done_text = place[again], text[own[again]]
+                a, b = _consecutive(done)
+                left, left_place, left_own = at[~again], place[~again], own[~again]
+                c, d = _consecutive(left)
+                # settled runs carry no bytes and are dealt by their text, open ones by their anchor
+                of = np.concatenate([done_text[a], text[left_own[c]]])
+                begin = np.concatenate([done[a], left_place[c]])
+                end = np.concatenate([done[b], left_place[d]]) + WINDOW
+                lengths = left[d] - left[c] + WINDOW
+                bounds = np.concatenate([np.zeros(len(a) + 1, np.int64), np.cumsum(lengths)]).astype(np.int32)
+                key = part.column("key").to_numpy()[of]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(anchor.view(np.int64)),
-                        *[part.column(c).take(pa.array(text)) for c in ("doc", "key")],
-                        pa.array(start - offsets[text]),
-                        pa.Array.from_buffers(pa.binary(), len(text), [None, pa.py_buffer(bounds), pa.py_buffer(data)]),
+                        pa.array(np.concatenate([key[: len(a)], anchor.view(np.int64)[left_own[c]]])),
+                        pa.array(part.column("doc").to_numpy()[of]),
+                        pa.array(key),
+                        pa.array(begin - offsets[of]),
+                        pa.array(end - offsets[of]),
+                        pa.Array.from_buffers(pa.binary(), len(of), [None, pa.py_buffer(bounds), pa.py_buffer(data[ragged_positions(left[c], lengths)])]),
                     ],
-                    ["anchor", "doc", "key", "start", "bytes"],
+                    ["anchor", "doc", "key", "start", "end", "bytes"],
                 )
 
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    size = rows.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     group = F.pmod(F.xxhash64("anchor"), F.lit(max(1, math.ceil(size / GROUP_TEXT_BYTES)))).alias("group")
-    found = rows.select("doc", "key", "text").mapInArrow(compared, "anchor long, doc long, key long, start long, bytes binary")
-    runs = found.select(group, "doc", "key", "start", "bytes").groupBy("group").applyInArrow(_repeats, "doc long, key long, start long, end long")
+    found = firsts.select("doc", "key", "text").mapInArrow(compared, "anchor long, doc long, key long, start long, end long, bytes binary")
+    runs = found.select(group, "doc", "key", "start", "end", "bytes").groupBy("group").applyInArrow(_repeats, "doc long, key long, start long, end long")
     per_text = runs.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    cleaned = rows.join(per_text, ["doc", "key"], "left").select("doc_id", "text", "runs")
+    cleaned = rows.join(per_text, ["doc", "key"], "left").select("doc_id", "text", "copy", "runs")
     return cleaned.mapInArrow(_clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
