@@ -197,7 +197,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     found = firsts.select("doc", "key", "text").mapInArrow(compared, "anchor long, doc long, key long, start long, end long, bytes binary")
     runs = found.select(group, "doc", "key", "start", "end", "bytes").groupBy("group").applyInArrow(_repeats, "doc long, key long, start long, end long")
     per_text = runs.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    cleaned = rows.join(per_text, ["doc", "key"], "left").select("doc_id", "text", "copy", "runs")
+    cleaned = firsts.join(per_text, ["doc", "key"], "left").select("doc_id", "text", "copy", "runs")
+    copies = rows.filter("copy").select("doc_id", "text", "copy")
+    cleaned = cleaned.unionByName(copies, allowMissingColumns=True)
     return cleaned.mapInArrow(_clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 
 
