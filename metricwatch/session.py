@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import tempfile
@@ -78,6 +79,18 @@ def stage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The folder of ``job`` for one data folder, the same in every run: a restarted job goes on from what it finds there."""
+    digest = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{jobs_root(spark)}/{job}/{digest}"
+
+
+def jobs_root(spark: SparkSession) -> str:
+    """Parent of all stable job folders. ``setCheckpointDir`` adds a folder of its own for each session, which is left out here."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(configured or shared_dir(spark)).rstrip('/')}/metricwatch"
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh output folder for one run of ``job`` inside the shared folder."""
     return f"{shared_dir(spark)}/metricwatch/{job}/{uuid.uuid4().hex}"

@@ -1,160 +1,22 @@
-"""Alert rule evaluation as a stream: one state machine per instance over its scraped samples.
+"""Alert transitions over a stream of scraped samples.
 
-Each instance keeps only what the next evaluations need: counter samples of the last five
-minutes, the latest gauge values, the first sample time and, per rule, since when the
-condition holds and whether it fired. Minutes strictly before the newest sample are final
-and are evaluated; late samples (at or before the last evaluated minute) are ignored.
+New samples are appended to a table, each exactly once. The alert rules are then evaluated over
+that table by the same code as in the batch job, so late samples count and both always agree.
 """
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from metricwatch.operators.alerting import ALERT_RULES
-from metricwatch.operators.telemetry import LATENCY_BOUNDS
-from metricwatch.session import configure_session, run_dir
-from metricwatch.streaming.sources import run_to_end, table_stream
-
-MINUTE = 60_000_000
-WINDOW = 300_000_000
-BUCKETS = "api_latency_seconds_bucket"
-COUNTERS = {BUCKETS, "api_request_count_total", "api_error_count_total"}
-GAUGES = {"drift_score", "prediction_anomaly_rate"}
-OUTPUT_SCHEMA = "alertname string, instance string, at timestamp, state string"
-
-
-def _le(labels: str) -> float:
-    text = labels.split('le="', 1)[1].split('"', 1)[0] if 'le="' in labels else ""
-    return math.inf if text == "+Inf" else float(text)
-
-
-def _increase(samples: list[tuple[int, float]], t: int) -> float | None:
-    inside = [v for ts, v in samples if t - WINDOW < ts <= t]
-    if len(inside) < 2:
-        return None
-    total = 0.0
-    for prev, cur in zip(inside, inside[1:]):
-        total += cur - prev if cur >= prev else cur
-    return total
-
-
-def _p95(buckets: dict[str, list[tuple[int, float]]], t: int) -> float | None:
-    if len(buckets) != len(LATENCY_BOUNDS):
-        return None
-    ordered = sorted(buckets.items(), key=lambda kv: _le(kv[0]))
-    counts = [_increase(s, t) for _, s in ordered]
-    if any(c is None for c in counts) or counts[-1] <= 0:
-        return None
-    rank = 0.95 * counts[-1]
-    for i, c in enumerate(counts):
-        if c >= rank:
-            upper = LATENCY_BOUNDS[i]
-            if math.isinf(upper):
-                return LATENCY_BOUNDS[-2]
-            lower = 0.0 if i == 0 else LATENCY_BOUNDS[i - 1]
-            c_lo = 0.0 if i == 0 else counts[i - 1]
-            return lower + (upper - lower) * (rank - c_lo) / (c - c_lo)
-    return None
-
-
-def _latest(samples: list[tuple[int, float]], t: int) -> float | None:
-    best = None
-    for ts, v in samples:
-        if ts <= t and (best is None or ts >= best[0]):
-            best = (ts, v)
-    return None if best is None else best[1]
-
-
-def _evaluate(instance, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    st = json.loads(state.get[0]) if state.exists else {"series": {}, "first": None, "last_eval": None, "newest": None, "rules": {}}
-    batch = pd.concat(list(batches), ignore_index=True)
-    ts = (batch["scraped_at"].astype("int64") // 1000).to_numpy() if len(batch) else np.zeros(0, dtype=np.int64)
-    series: dict[str, list] = st["series"]
-    for t, metric, labels, value in zip(ts.tolist(), batch["metric"], batch["labels"], batch["value"].astype(float)):
-        if st["last_eval"] is not None and t <= st["last_eval"]:
-            continue  # late: that minute is already final
-        st["first"] = t if st["first"] is None else min(st["first"], t)
-        st["newest"] = t if st["newest"] is None else max(st["newest"], t)
-        if metric in COUNTERS or metric in GAUGES:
-            series.setdefault(f"{metric}|{labels}", []).append([t, value])
-    for s in series.values():
-        s.sort()
-
-    out = []
-    name = instance[0]
-    start = st["last_eval"] + MINUTE if st["last_eval"] is not None else -(-st["first"] // MINUTE) * MINUTE if st["first"] is not None else None
-    if start is not None:
-        t = start
-        while t < st["newest"]:
-            buckets = {k.split("|", 1)[1]: v for k, v in series.items() if k.startswith(BUCKETS + "|")}
-            req = series.get("api_request_count_total|", [])
-            err = series.get("api_error_count_total|", [])
-            rate = _latest(series.get("prediction_anomaly_rate|", []), t)
-            drift = _latest(series.get("drift_score|", []), t)
-            p95 = _p95(buckets, t)
-            r_inc, e_inc = _increase(req, t), _increase(err, t)
-            ratio = None if r_inc is None or e_inc is None else (e_inc / 300.0) / max(r_inc / 300.0, 1.0)
-            active = {
-                "HighAnomalyRate": rate is not None and rate > 0.2,
-                "PredictionApiLatencyHigh": p95 is not None and p95 > 1.0,
-                "PredictionApiErrorRateHigh": ratio is not None and ratio > 0.05,
-                "DataDriftDetected": drift is not None and drift > 0.2,
-            }
-            for rule in ALERT_RULES:
-                rs = st["rules"].setdefault(rule.name, {"since": None, "fired": False})
-                if active[rule.name]:
-                    if rs["since"] is None:
-                        rs["since"] = t
-                        out.append((rule.name, name, t, "pending"))
-                    if not rs["fired"] and t - rs["since"] >= rule.hold_minutes * MINUTE:
-                        rs["fired"] = True
-                        out.append((rule.name, name, t, "firing"))
-                else:
-                    if rs["fired"]:
-                        out.append((rule.name, name, t, "resolved"))
-                    rs["since"], rs["fired"] = None, False
-            st["last_eval"] = t
-            t += MINUTE
-    # keep counter samples a window deep and each gauge's latest value at or before the last minute
-    horizon = (st["last_eval"] or 0) - WINDOW
-    for key, s in list(series.items()):
-        if key.split("|", 1)[0] in GAUGES:
-            done = [p for p in s if st["last_eval"] is not None and p[0] <= st["last_eval"]]
-            series[key] = done[-1:] + [p for p in s if st["last_eval"] is None or p[0] > st["last_eval"]]
-        else:
-            series[key] = [p for p in s if p[0] > horizon]
-    state.update((json.dumps(st),))
-    frame = pd.DataFrame(out, columns=["alertname", "instance", "at", "state"])
-    frame["at"] = pd.to_datetime(frame["at"], unit="us", utc=True)
-    yield frame
-
 
-def alert_transition_stream(samples: DataFrame) -> DataFrame:
-    return samples.groupBy("instance").applyInPandasWithState(
-        _evaluate, OUTPUT_SCHEMA, "blob string", "append", GroupStateTimeout.NoTimeout
-    )
+from metricwatch.operators.alerting import transitions
+from metricwatch.plans.service import alert_episodes
+from metricwatch.session import configure_session, job_dir
+from metricwatch.streaming.sources import land, table_stream
 
 
 def stream_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Pending, firing and resolved transitions of the four rules over the sample stream."""
+    """Pending, firing and resolved transitions of the four rules over all samples that have arrived."""
     configure_session(spark)
-    out_dir = out_dir or run_dir(spark, "stream_alerts")
+    out_dir = out_dir or job_dir(spark, "stream_alerts", data_dir)
     samples = table_stream(spark, data_dir, "metric_samples").select("scraped_at", "instance", "metric", "labels", "value")
-    q = (
-        alert_transition_stream(samples)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/checkpoints/alerts")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(f"{out_dir}/transitions")
-    )
-    run_to_end(q)
-    return spark.read.parquet(f"{out_dir}/transitions")
+    return transitions(alert_episodes(land(samples, out_dir, "samples")))

@@ -1,59 +1,45 @@
-"""Rolling anomaly share of the last 100 predictions, kept as keyed streaming state."""
+"""Rolling anomaly share of the last 100 predictions over the prediction log stream."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from metricwatch.functions.parsing import normalized_label
-from metricwatch.session import configure_session, run_dir
+from metricwatch.plans.predictions import rolling_anomaly_rate_frame
+from metricwatch.session import configure_session, job_dir
 from metricwatch.streaming.sources import run_to_end, table_stream
 
 WINDOW = 100
 
 
-def _roll(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State is the last 99 flags as a string of 0/1; rows of a batch are taken in log_id order."""
-    tail = state.get[0] if state.exists else ""
-    batch = pd.concat(list(batches), ignore_index=True).sort_values("log_id")
-    flags = np.array([int(c) for c in tail] + batch["_a"].astype(int).tolist(), dtype=np.int64)
-    sums = np.cumsum(flags)
-    n_tail = len(tail)
-    idx = np.arange(n_tail, len(flags))
-    start = np.maximum(idx - (WINDOW - 1), 0)
-    before = np.where(start > 0, sums[start - 1], 0)
-    rate = (sums[idx] - before) / (idx - start + 1)
-    state.update(("".join(str(int(f)) for f in flags[-(WINDOW - 1):]),))
-    yield pd.DataFrame({"log_id": batch["log_id"].to_numpy(), "anomaly_rate": rate})
-
-
-def rolling_rate_stream(predictions: DataFrame, key: str | None = None) -> DataFrame:
-    """Rolling anomaly share per key (one global key by default); only log_id and a flag pass."""
-    flags = predictions.select(
-        (F.col(key) if key else F.lit("all")).alias("_k"),
-        "log_id",
-        F.coalesce(normalized_label("prediction") == "anomaly", F.lit(False)).cast("int").alias("_a"),
-    )
-    return flags.groupBy("_k").applyInPandasWithState(
-        _roll, "log_id long, anomaly_rate double", "tail string", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def stream_anomaly_rate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The anomaly share after each log row.
+
+    Each micro-batch is computed by the distributed batch operator over its rows and the 99
+    before them, which the previous micro-batch left. A repeated micro-batch overwrites its output.
+    """
     configure_session(spark)
-    out_dir = out_dir or run_dir(spark, "stream_anomaly_rate")
-    rates = rolling_rate_stream(table_stream(spark, data_dir, "prediction_log"))
-    q = (
-        rates.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out_dir}/checkpoints/rate")
-        .outputMode("append")
+    out_dir = out_dir or job_dir(spark, "stream_anomaly_rate", data_dir)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        if batch_id:
+            earlier = batch.sparkSession.read.parquet(f"{out_dir}/last_rows/batch={batch_id - 1}")
+            rows = rows.unionByName(earlier)
+        rates = rolling_anomaly_rate_frame(rows, WINDOW)
+        if batch_id:
+            rates = rates.join(F.broadcast(earlier.select("log_id")), "log_id", "left_anti")
+        rates.write.mode("overwrite").parquet(f"{out_dir}/rates/batch={batch_id}")
+        last = rows.orderBy(F.col("log_id").desc()).limit(WINDOW - 1)
+        last.write.mode("overwrite").parquet(f"{out_dir}/last_rows/batch={batch_id}")
+
+    query = (
+        table_stream(spark, data_dir, "prediction_log")
+        .select("log_id", "prediction")
+        .writeStream.option("checkpointLocation", f"{out_dir}/checkpoints/rates")
+        .foreachBatch(store)
         .trigger(availableNow=True)
-        .start(f"{out_dir}/rate")
+        .start()
     )
-    run_to_end(q)
-    return spark.read.parquet(f"{out_dir}/rate")
+    run_to_end(query)
+    return spark.read.parquet(f"{out_dir}/rates").select("log_id", "anomaly_rate")

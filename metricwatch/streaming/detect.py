@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricwatch.operators.admission import admit_and_score
 from metricwatch.plans.requests import SCORED_REQUEST_COLUMNS
 from metricwatch.schema import LOG_COLUMNS
-from metricwatch.session import configure_session, run_dir
+from metricwatch.session import configure_session, job_dir
 from metricwatch.streaming.sources import run_to_end, table_stream
 
 SINK_COLUMNS = SCORED_REQUEST_COLUMNS + [c for c in LOG_COLUMNS if c not in SCORED_REQUEST_COLUMNS and c != "timestamp"]
@@ -42,6 +42,6 @@ def read_detect_output(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_detect(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the request stream to its end (resuming from the checkpoint) and return all output."""
     configure_session(spark)
-    out_dir = out_dir or run_dir(spark, "stream_detect")
+    out_dir = out_dir or job_dir(spark, "stream_detect", data_dir)
     run_to_end(*start_detect(table_stream(spark, data_dir, "detect_requests"), out_dir))
     return read_detect_output(spark, out_dir)
