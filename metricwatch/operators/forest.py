@@ -1,7 +1,8 @@
 """Isolation forest on Spark (Liu, Ting and Zhou, 2008).
 
 * Sampling: each tree takes min(256, n) rows without replacement, chosen by the smallest
-  seeded hash of the row, so the same seed gives the same forest under any partitioning.
+  seeded hash of the row's identity, so the same seed gives the same forest under any
+  partitioning, and rows with equal values are drawn independently of each other.
   When the table holds enough rows, a pool of trees x 256 rows with the smallest hashes is
   dealt out to the trees; otherwise every tree ranks all rows by its own hash.
 * Growing: ``groupBy("tree").applyInPandas`` builds each tree from its (at most 256) rows into
@@ -43,7 +44,13 @@ def row_hash(seed: int, *cols: str) -> F.Column:
 
 
 def tree_samples(
-    scaled: DataFrame, n_rows: int, n_trees: int = 150, sample_size: int = 256, seed: int = 42, features: list[str] = FEATURES
+    scaled: DataFrame,
+    n_rows: int,
+    n_trees: int = 150,
+    sample_size: int = 256,
+    seed: int = 42,
+    features: list[str] = FEATURES,
+    identity: list[str] = [],
 ) -> DataFrame:
     """Rows for each tree: ``tree`` + the feature columns, min(sample_size, n) rows per tree.
 
@@ -52,12 +59,21 @@ def tree_samples(
     rows, tree ``t`` takes the psi ranks starting at ``t * psi``, wrapping around: every
     tree still gets psi distinct rows drawn uniformly, and the output has trees x psi rows
     whatever the table size.
+
+    ``identity`` names columns that tell rows apart. Without them, equal rows are numbered.
+    A hash limit leaves only slightly more rows than wanted before they are put in order.
     """
     psi = min(sample_size, n_rows)
-    h = row_hash(seed, *features)
-    h2 = F.xxhash64(F.lit(seed + 1), *[F.col(c) for c in features])
+    if not identity:
+        scaled = scaled.groupBy(*features).agg(F.count(F.lit(1)).alias("_n"))
+        scaled = scaled.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+        identity = ["_copy"]
+    h = row_hash(seed, *identity, *features)
+    h2 = row_hash(seed + 1, *identity, *features)
     if n_rows >= n_trees * psi:
-        pool = scaled.select(*features, h.alias("_h"), h2.alias("_h2"))
+        wanted = n_trees * psi
+        limit = (wanted + 12 * math.isqrt(wanted) + 200) * 2**64 // n_rows - 2**63
+        pool = scaled.select(*features, h.alias("_h"), h2.alias("_h2")).filter(F.col("_h") <= F.lit(min(limit, 2**63 - 1)))
         pool = pool.orderBy("_h", "_h2", *features).limit(n_trees * psi)
         w = Window.orderBy("_h", "_h2", *features)  # over the bounded pool only
         dealt = pool.withColumn("_r", F.row_number().over(w) - 1)

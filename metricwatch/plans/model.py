@@ -56,7 +56,7 @@ def train_forest(
     scaled = scaled_columns(features.select(*keep, *[f for f in FEATURES if f not in keep]), scaler).transform(stage)
     n = scaled.count()
     psi = min(sample_size, n)
-    samples = tree_samples(scaled, n, n_trees, sample_size, seed)
+    samples = tree_samples(scaled, n, n_trees, sample_size, seed, identity=[c for c in keep if c == "line_id"])
     # the node table has at most trees x (2 * 256 - 1) rows: bounded, so it may reach the driver
     nodes = fit_nodes(samples, seed, sample_size=psi).toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
     arrays = ForestArrays(nodes, FEATURES, psi)

@@ -53,7 +53,7 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, group_column: str = ENTITY) -> DataFrame:
-    """Parity of anomaly and high-risk rates across segments; saves the report with segment detail."""
+    """Parity of anomaly and high-risk rates across segments; saves the report, and the segments as rows beside it."""
     log = prediction_log(spark, data_dir)
     out_dir = out_dir or run_dir(spark, "parity_report")
     segments = audit.segment_metrics(log, group_column).transform(stage)
@@ -62,10 +62,8 @@ def parity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
         "rows", "anomaly_rate", "high_risk_rate", "anomaly_gap", "anomaly_ratio", "high_risk_gap",
         "high_risk_ratio", "segments", "small_segments", "alert",
     )
-    detail = segments.groupBy().agg(
-        F.sort_array(F.collect_list(F.struct("segment", "rows", "anomaly_rate", "high_risk_rate", "mean_score"))).alias("segment_detail")
-    )
-    write_report(summary.crossJoin(detail), f"{out_dir}/parity_report")
+    write_report(summary, f"{out_dir}/parity_report")
+    segments.write.mode("overwrite").json(f"{out_dir}/parity_segments")
     return summary
 
 

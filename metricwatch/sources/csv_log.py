@@ -38,7 +38,8 @@ def _typed(parsed: F.Column, names: list[str]) -> list[F.Column]:
         elif name in BASE_METRICS or name == "anomaly_score":
             out.append(c.try_cast("double").alias(name))
         else:
-            out.append(c.alias(name))
+            # the CSV reader gives null for an empty field
+            out.append(F.coalesce(c, F.lit("")).alias(name))
     return out
 
 

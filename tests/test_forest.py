@@ -63,3 +63,14 @@ def test_small_table_samples_every_row_per_tree(spark):
     s = tree_samples(small, 100, n_trees=5, sample_size=256, seed=1)
     counts = {r["tree"]: r["count"] for r in s.groupBy("tree").count().collect()}
     assert counts == {t: 100 for t in range(5)}
+
+
+def test_equal_rows_are_sampled_by_their_share(spark):
+    # Made-up table: half of the rows are one repeated row.
+    n = 20_000
+    rows = spark.range(n).select("id", *[F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.rand(i)).alias(f) for i, f in enumerate(FEATURES)])
+    for identity in ([], ["id"]):
+        samples = tree_samples(rows, n, n_trees=20, sample_size=256, seed=3, identity=identity).toPandas()
+        share = (samples[FEATURES[0]] == 0.0).groupby(samples["tree"]).agg(["mean", "size"])
+        assert len(share) == 20 and (share["size"] == 256).all()
+        assert share["mean"].between(0.3, 0.7).all()
