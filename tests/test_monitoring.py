@@ -1,4 +1,4 @@
-"""Reference scenarios for evaluation, parity, drift, registry, alerts and log parsing."""
+"""Small scenarios for evaluation, parity, drift, registry, alerts and log parsing."""
 
 import numpy as np
 import pytest
@@ -21,16 +21,17 @@ def test_confusion_metrics_balanced(spark):
 
 
 def test_parity_gap(spark):
-    log = spark.createDataFrame(
-        [("a", "anomaly", "high", -0.7), ("a", "normal", "low", 0.1), ("b", "normal", "low", 0.2), ("b", "normal", "low", 0.3)],
-        "server_id string, prediction string, risk_level string, anomaly_score double",
-    )
+    rows = [("db-north", "anomaly", "high", s) for s in (-0.8, -0.6, -0.4)] + [("db-north", "normal", "low", 0.2)]
+    rows += [("web-south", "anomaly", "medium", -0.5), ("web-south", "normal", "low", 0.1)]
+    log = spark.createDataFrame(rows, "server_id string, prediction string, risk_level string, anomaly_score double")
     seg = audit.segment_metrics(log)
     means = {r["segment"]: r["mean_score"] for r in seg.collect()}
-    assert means == {"a": pytest.approx(-0.3), "b": pytest.approx(0.25)}
+    assert means == {"db-north": pytest.approx(-0.4), "web-south": pytest.approx(-0.2)}
     overall = log.agg(*audit.rate_aggregates()).drop("mean_score")
     row = audit.parity_summary(seg, overall).first()
-    assert row["anomaly_gap"] == 0.5 and row["anomaly_ratio"] == 0.0 and row["alert"] and row["anomaly_rate"] == 0.25
+    # 3 of 4 against 1 of 2
+    assert row["anomaly_gap"] == pytest.approx(0.25) and row["anomaly_ratio"] == pytest.approx(2 / 3, abs=1e-6)
+    assert row["alert"] and row["anomaly_rate"] == pytest.approx(4 / 6, abs=1e-6)
 
 
 def _psi(ref, cur):
@@ -65,16 +66,17 @@ def test_numeric_psi_counts_bins_only_the_current_side_fills(spark):
     assert got == pytest.approx(_psi(ref, cur), abs=1e-6)
 
 
-def test_output_drift_scenario(spark):
-    rows = [(i + 1, f"2026-01-01 00:{i:02d}:00", "normal", 0.2) for i in range(10)]
-    rows += [(i + 11, f"2026-01-01 00:{i + 10:02d}:00", "anomaly", -0.6) for i in range(10)]
-    log = spark.createDataFrame(rows, "log_id long, ts string, prediction string, anomaly_score double").withColumn(
-        "timestamp", F.col("ts").cast("timestamp")
+def test_output_drift_between_halves(spark):
+    # anomalies go from 1 of 7 to 5 of 7, so the index is (4/7) ln 5 + (4/7) ln 3
+    classes = "nnnannn" + "aanaana"
+    rows = [(3 * i, i, "anomaly" if c == "a" else "normal", -0.45 if c == "a" else 0.25) for i, c in enumerate(classes)]
+    log = spark.createDataFrame(rows, "log_id long, minute int, prediction string, anomaly_score double").select(
+        "log_id", "prediction", "anomaly_score", F.timestamp_seconds(F.col("minute") * 60).alias("timestamp")
     )
-    row = prediction_drift_frame(log.drop("ts")).first()
-    assert row["class_psi"] == pytest.approx(27.631023, abs=1e-6)
-    assert row["score_shift"] == pytest.approx(0.8, abs=1e-9)
-    assert row["drift"] and row["baseline_rows"] == 10 and row["current_rows"] == 10
+    row = prediction_drift_frame(log).first()
+    assert row["class_psi"] == pytest.approx(4 / 7 * np.log(15), abs=1e-4)
+    assert row["score_shift"] == pytest.approx(0.4, abs=1e-6)
+    assert row["drift"] and row["baseline_rows"] == 7 and row["current_rows"] == 7
 
 
 def test_categorical_psi_one_side_category(spark):

@@ -36,13 +36,13 @@ def test_reading_time_formats(spark):
 @pytest.mark.parametrize(
     "payload,score,prediction,risk",
     [
-        ((92.5, 88.1, 420, 0.27, 1600, 2400), -0.782333, "anomaly", "high"),
-        ((42, 55, 150, 0.015, 220, 360), -0.012, "normal", "low"),
-        ((58, 62, 180, 0.025, 260, 430), -0.02, "normal", "low"),
-        ((94, 91, 520, 0.32, 1700, 2600), -0.931556, "anomaly", "high"),
-        ((88, 84, 470, 0.24, 1350, 2100), -0.566444, "anomaly", "high"),
-        ((42, 58, 180, 0.02, 260, 420), -0.016, "normal", "low"),
-        ((96, 91, 720, 0.31, 1700, 2600), -0.943556, "anomaly", "high"),
+        ((80, 85, 0, 0, 700, 1200), 0.0, "normal", "low"),  # every metric at its comfort level
+        ((100, 85, 3, 0.125, 0, 0), -0.3, "normal", "low"),
+        ((100, 100, 3, 0, 0, 0), -0.4, "anomaly", "medium"),
+        ((0, 0, 0, 9, 0, 0), -0.4, "anomaly", "medium"),  # the error term stops at 2
+        ((90, 0, 0, 0.25, 700, 2400), -0.5, "anomaly", "medium"),
+        ((0, 0, 0, 0.5, 1600, 0), -0.6, "anomaly", "high"),
+        ((100, 100, 0, 1, 1600, 2400), -1.0, "anomaly", "high"),  # the score stops at -1
     ],
 )
 def test_heuristic_scores(spark, payload, score, prediction, risk):
