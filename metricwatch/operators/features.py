@@ -31,7 +31,7 @@ def with_rolling_means(
     Time gaps are ignored. The window runs per (key, time bucket) with the two rows before
     each bucket carried in, so one very large server still spreads over many tasks.
     """
-    bucketed = with_time_buckets(df, [key], order_cols[0], target_rows=target_rows, min_width_seconds=1)
+    bucketed = with_time_buckets(df, [key], order_cols[0], target_rows=target_rows)
     d = with_previous_rows(bucketed, [key], order_cols, metrics, 2)
     h1, h2 = F.col("_has_prev1"), F.col("_has_prev2")
     n = F.lit(1.0) + h1.cast("double") + h2.cast("double")

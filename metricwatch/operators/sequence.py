@@ -1,9 +1,10 @@
 """Ordered operations that stay parallel when one key holds a large share of the rows.
 
-A plain ``Window.partitionBy(key)`` puts every row of a key in one task. Here each key's
-time line is cut into buckets sized from the key's own row count, the window runs per
+A plain ``Window.partitionBy(key)`` puts every row of a key in one task. Here the time line
+of each long key is cut into buckets of about equal row count, the window runs per
 ``(key, bucket)``, and the few rows a bucket needs from earlier buckets (the last rows
 before it, or the last non-null value) are carried in through a small per-bucket table.
+Tables without a long key carry no bucket column, and a plain window is enough.
 Global orders (a position in the whole table) use range partitioning plus per-partition
 offsets instead of an unpartitioned window.
 """
@@ -17,31 +18,32 @@ from metricwatch.operators.keys import join_null_safe
 from metricwatch.session import stage
 
 BUCKET = "_bucket"
+MAX_BUCKETS = 1024
 
 
-def with_time_buckets(
-    df: DataFrame,
-    key_cols: list[str],
-    time_col: str,
-    target_rows: int = 200_000,
-    min_width_seconds: int = 60,
-) -> DataFrame:
-    """Add ``_bucket``: equal-width time buckets per key holding about ``target_rows`` rows.
+def with_time_buckets(df: DataFrame, key_cols: list[str], time_col: str, target_rows: int = 200_000) -> DataFrame:
+    """Add ``_bucket`` where some key has more than ``target_rows`` rows; else return ``df`` as it is.
 
-    A key with few rows gets one bucket; a key with a third of all rows gets many.
+    The cuts are quantiles of the key's own times, so a stray time far from the others
+    changes nothing. A key gets at most ``MAX_BUCKETS`` buckets; beyond that they grow.
+    Equal times share a bucket. Quantile sketches depend on the order in which tasks finish,
+    so the cuts are written once and every use of the result reads the same ones.
     """
     t = F.unix_micros(F.col(time_col).cast("timestamp"))
-    stats = df.groupBy(*key_cols).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1")
+    grid = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
+    sizes = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(t, grid, 10 * MAX_BUCKETS).alias("_q"))
+    wanted = F.least(F.ceil(F.col("_n") / target_rows), F.lit(MAX_BUCKETS)).cast("int")
+    cuts = F.transform(F.sequence(F.lit(1), wanted - 1), lambda i: F.get("_q", F.floor(i * MAX_BUCKETS / wanted).cast("int") - 1))
+    cuts = sizes.filter(F.col("_n") > target_rows).select(*key_cols, F.array_distinct(cuts).alias("_cuts")).transform(stage)
+    if cuts.isEmpty():
+        return df
+    # binary search: the number of cuts at or before the row's time, found from its highest bit down
+    steps = F.array(*[F.lit(1 << bit) for bit in reversed(range(MAX_BUCKETS.bit_length()))])
+    passed = F.aggregate(
+        steps, F.lit(0), lambda found, step: F.when(F.get("_cuts", found + step - 1) <= F.col("_t"), found + step).otherwise(found)
     )
-    width = F.greatest(
-        F.lit(float(min_width_seconds) * 1e6),
-        F.ceil((F.col("_t1") - F.col("_t0") + 1).cast("double") * target_rows / F.col("_n")).cast("double"),
-    )
-    stats = stats.select(*key_cols, "_t0", width.alias("_width"))
-    out = join_null_safe(df, stats, key_cols, "left")
-    bucket = F.floor((t - F.col("_t0")).cast("double") / F.col("_width")).cast("long")
-    return out.withColumn(BUCKET, F.coalesce(bucket, F.lit(-1).cast("long"))).drop("_t0", "_width")
+    out = join_null_safe(df.withColumn("_t", t), cuts, key_cols, "left")
+    return out.withColumn(BUCKET, F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(passed)).drop("_t", "_cuts")
 
 
 def with_previous_rows(
@@ -53,9 +55,13 @@ def with_previous_rows(
 ) -> DataFrame:
     """Add ``_prev{j}_{c}`` and ``_has_prev{j}`` for j = 1..k: the j-th preceding row of the key.
 
-    ``df`` must carry ``_bucket`` (see :func:`with_time_buckets`); rows are ordered by
-    ``order_cols`` within a key, and the bucket must be non-decreasing in that order.
+    ``df`` comes from :func:`with_time_buckets`; rows are ordered by ``order_cols`` within a
+    key, and the bucket must be non-decreasing in that order.
     """
+    if BUCKET not in df.columns:
+        w = Window.partitionBy(*key_cols).orderBy(*order_cols)
+        prev = {f"_prev{j}_{c}": F.lag(c, j).over(w) for j in range(1, k + 1) for c in value_cols}
+        return df.withColumns(prev | {f"_has_prev{j}": F.row_number().over(w) > j for j in range(1, k + 1)})
     part = key_cols + [BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols)
     whole = Window.partitionBy(*part)
@@ -95,8 +101,7 @@ def with_previous_rows(
         prev[f"_has_prev{j}"] = F.coalesce(has.otherwise(F.lit(False)), F.lit(False))
         for c in value_cols:
             prev[f"_prev{j}_{c}"] = vals[c]
-    keep = [c for c in df.columns]
-    return d.select(*keep, *[v.alias(n) for n, v in prev.items()])
+    return d.select(*df.columns, *[v.alias(n) for n, v in prev.items()])
 
 
 def forward_fill(
@@ -108,10 +113,12 @@ def forward_fill(
 ) -> DataFrame:
     """Add ``out_col``: the last non-null ``value_col`` at or before each row of the key.
 
-    ``df`` must carry ``_bucket``. This is an as-of lookup that stays parallel per key.
+    ``df`` comes from :func:`with_time_buckets`. This is an as-of lookup that stays parallel per key.
     """
-    part = key_cols + [BUCKET]
+    part = key_cols + [c for c in df.columns if c == BUCKET]
     w = Window.partitionBy(*part).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if BUCKET not in df.columns:
+        return df.withColumn(out_col, F.last(value_col, ignorenulls=True).over(w))
     d = df.withColumn("_ff_in", F.last(value_col, ignorenulls=True).over(w))
     order_key = F.struct(*order_cols)
     summary = df.groupBy(*part).agg(
@@ -125,13 +132,15 @@ def forward_fill(
     return d.withColumn(out_col, F.coalesce(F.col("_ff_in"), F.col("_ff_carry"))).drop("_ff_in", "_ff_carry")
 
 
-def with_key_index(df: DataFrame, key_cols: list[str], order_cols: list[str], index_col: str = "_kidx") -> DataFrame:
+def with_key_index(df: DataFrame, key_cols: list[str], order_cols: list[str], index_col: str = "_kidx", target_rows: int = 200_000) -> DataFrame:
     """Add ``index_col``: the 1-based position of each row within its key, in ``order_cols``.
 
     Rows are numbered per (key, time bucket) and shifted by the sizes of the key's earlier
     buckets, so a key with a large share of the rows is still numbered by many tasks.
     """
-    bucketed = with_time_buckets(df, key_cols, order_cols[0])
+    bucketed = with_time_buckets(df, key_cols, order_cols[0], target_rows)
+    if BUCKET not in bucketed.columns:
+        return bucketed.withColumn(index_col, F.row_number().over(Window.partitionBy(*key_cols).orderBy(*order_cols)).cast("long"))
     sizes = bucketed.groupBy(*key_cols, BUCKET).agg(F.count(F.lit(1)).alias("_bn"))
     before = Window.partitionBy(*key_cols).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.select(*key_cols, BUCKET, F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_boff"))

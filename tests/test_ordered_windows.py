@@ -34,9 +34,9 @@ def test_rolling_means_with_many_buckets(spark):
 def test_forward_fill_and_key_index(spark):
     df, pdf = _readings(spark)
     df = df.withColumn("v", F.when(F.col("x") > 0.8, F.col("id")))
-    b = with_time_buckets(df, ["k"], "ts", target_rows=5, min_width_seconds=1)
+    b = with_time_buckets(df, ["k"], "ts", target_rows=5)
     got = forward_fill(b, ["k"], ["ts", "id"], "v", "ff").select("id", "ff").toPandas()
-    idx = with_key_index(df, ["k"], ["ts", "id"], "pos").select("id", "pos").toPandas()
+    idx = with_key_index(df, ["k"], ["ts", "id"], "pos", target_rows=9).select("id", "pos").toPandas()
     pdf = pdf.sort_values(["ts", "id"])
     pdf["v"] = np.where(pdf["x"] > 0.8, pdf["id"], np.nan)
     pdf["want"] = pdf.groupby("k")["v"].ffill()
@@ -46,6 +46,17 @@ def test_forward_fill_and_key_index(spark):
     assert (m["pos_want"] == m["pos"]).all()
 
 
+def test_a_stray_time_leaves_buckets_even(spark):
+    # one reading a second, and one dated far in the future
+    times = F.when(F.col("id") == 4999, F.lit("9999-01-01").cast("timestamp")).otherwise(F.timestamp_seconds(F.col("id") + 10**9))
+    df = spark.range(5000).select("id", F.lit("s").alias("k"), times.alias("ts"), (F.col("id") % 7).cast("double").alias("x"))
+    sizes = [r["count"] for r in with_time_buckets(df, ["k"], "ts", target_rows=250).groupBy("_bucket").count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 300
+    assert "_bucket" not in with_time_buckets(df, ["k"], "ts", target_rows=5000).columns
+    split, whole = (with_rolling_means(df, ["ts", "id"], key="k", metrics=["x"], target_rows=n).select("id", "x_roll_mean_3") for n in (250, 5000))
+    assert split.exceptAll(whole).isEmpty() and whole.count() == 5000
+
+
 def test_global_index_and_rolling_rate(spark):
     rows = [(i * 3 + 1, "anomaly" if (i * 7) % 5 == 0 else "normal") for i in range(250)]
     rows.append((10_000, " ANOMALY "))
