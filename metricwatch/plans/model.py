@@ -2,130 +2,71 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricwatch.functions.scoring import heuristic_prediction, heuristic_score, risk_level
 from metricwatch.operators import registry
 from metricwatch.operators.admission import admit_and_score
+from metricwatch.operators.drift import unpivot_features
+from metricwatch.operators.explain import forest_impacts, top_impacts
 from metricwatch.operators.features import point_feature_columns
-from metricwatch.operators.forest import ForestArrays, average_path_length, fit_nodes, raw_scores, scaled_columns, tree_samples
+from metricwatch.operators.forest import average_path_length, raw_scores, scaled_columns
+from metricwatch.operators.quantiles import grouped_medians
 from metricwatch.operators.shap import LeafPaths, shap_impacts
-from metricwatch.operators.quantiles import grouped_quantiles
-from metricwatch.operators.sequence import BUCKET, forward_fill, with_time_buckets
 from metricwatch.plans import metrics as metric_jobs
 from metricwatch.plans.drift import feature_drift_frame
-from metricwatch.schema import FEATURES, HIGH_RISK_CUTOFF, HEURISTIC_VERSION, LABEL
-from metricwatch.session import configure_session, run_dir, stage
+from metricwatch.plans.forests import (
+    contamination,
+    fit_and_save,
+    load_forest,
+    models_dir,
+    newest_model,
+    save_forest,
+    saved_models,
+    score_rows,
+    train_forest,
+    training_features,
+    version_forest,
+)
+from metricwatch.schema import FEATURES, HEURISTIC_VERSION, LABEL
+from metricwatch.session import configure_session, job_dir, run_dir, stage
 from metricwatch.sources.reports import write_report, write_table
-from metricwatch.sources.tables import read_table
-
-N_TREES = 150
-SAMPLE_SIZE = 256
-SEED = 42
-
-
-@dataclass
-class TrainedForest:
-    scaler: DataFrame
-    nodes: pd.DataFrame
-    arrays: ForestArrays
-    offset: float
-    rows: int
-    sample_size: int
-    contamination: float
-    training_scores: DataFrame  # keep columns + raw_score + mean_path
-
-
-def train_forest(
-    features: DataFrame,
-    contamination: float,
-    keep: list[str] = [],
-    n_trees: int = N_TREES,
-    sample_size: int = SAMPLE_SIZE,
-    seed: int = SEED,
-) -> TrainedForest:
-    """Standardize, sample, grow the trees, score the training rows and set the offset."""
-    spark = features.sparkSession
-    scaler = metric_jobs.scaler_statistics(features).transform(stage)
-    scaled = scaled_columns(features.select(*keep, *[f for f in FEATURES if f not in keep]), scaler).transform(stage)
-    n = scaled.count()
-    psi = min(sample_size, n)
-    samples = tree_samples(scaled, n, n_trees, sample_size, seed, identity=[c for c in keep if c == "line_id"])
-    # the node table has at most trees x (2 * 256 - 1) rows: bounded, so it may reach the driver
-    nodes = fit_nodes(samples, seed, sample_size=psi).toPandas().sort_values(["tree", "node"]).reset_index(drop=True)
-    arrays = ForestArrays(nodes, FEATURES, psi)
-    bc = spark.sparkContext.broadcast(arrays)
-    scores = raw_scores(scaled, bc, keep).transform(stage)
-    q = grouped_quantiles(scores.withColumn("_all", F.lit(1)), ["_all"], "raw_score", [contamination]).first()
-    offset = float(q["quantile"]) if q else 0.0
-    return TrainedForest(scaler, nodes, arrays, offset, n, psi, contamination, scores)
-
-
-def forest_outputs(scores: DataFrame, offset: float, version: str) -> DataFrame:
-    """Score, class, risk and version from raw scores (class on the unrounded score)."""
-    s = F.col("raw_score") - F.lit(offset)
-    pred = F.when(s < 0, F.lit("anomaly")).otherwise(F.lit("normal"))
-    risk = F.when(pred == "normal", F.lit("low")).when(s <= HIGH_RISK_CUTOFF, F.lit("high")).otherwise(F.lit("medium"))
-    return scores.withColumns(
-        {"anomaly_score": F.round(s, 6) + F.lit(0.0), "prediction": pred, "risk_level": risk, "model_version": F.lit(version)}
-    )
+from metricwatch.sources.tables import read_table, read_written
 
+EVENT_SCHEMA = (
+    "event_seq long, event_time timestamp, version string, stage string, "
+    "metrics struct<precision:double, recall:double, f1_score:double, false_positive_rate:double>, training_rows long"
+)
 
-def _training_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    configure_session(spark)
-    clean = metric_jobs.clean_metrics_frame(spark, data_dir)
-    features = metric_jobs.feature_rows(clean).select(*metric_jobs.FEATURE_TABLE_COLUMNS).transform(stage)
-    return clean, features
 
+def registry_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The registry: the events of the data folder and those that training runs appended since."""
+    appended = read_written(spark, job_dir(spark, "registry", data_dir), EVENT_SCHEMA)
+    return read_table(spark, data_dir, "model_events").unionByName(appended, allowMissingColumns=True)
 
-def _contamination(clean: DataFrame) -> float:
-    return float(metric_jobs.contamination_of(clean).first()["contamination"])
 
+def next_version(spark: SparkSession, data_dir: str) -> str:
+    return f"v{registry_events(spark, data_dir).select('version').distinct().count() + 1}"
 
-def forest_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit 150 isolation trees on the standardized training features; saves the node table."""
-    out_dir = out_dir or run_dir(spark, "forest_fit")
-    clean, features = _training_features(spark, data_dir)
-    forest = train_forest(features, _contamination(clean), keep=["line_id"])
-    nodes = spark.createDataFrame(forest.nodes, "tree int, node int, feature string, threshold double, size long, depth int")
-    write_table(nodes.withColumn("model_version", F.lit(_next_version(spark, data_dir))), f"{out_dir}/nodes")
-    return spark.read.parquet(f"{out_dir}/nodes").drop("model_version")
 
+def newest_forest(spark: SparkSession, data_dir: str):
+    """The newest saved forest; one is fitted first if there is none."""
+    configure_session(spark)
+    return load_forest(spark, models_dir(spark, data_dir), newest_model(spark, data_dir, next_version))
 
-def forest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decision offset and the share of training rows it flags."""
-    clean, features = _training_features(spark, data_dir)
-    forest = train_forest(features, _contamination(clean), keep=["line_id"])
-    share = forest.training_scores.agg(F.avg((F.col("raw_score") - F.lit(forest.offset) < 0).cast("double"))).first()[0]
-    return spark.createDataFrame([(forest.offset, float(share))], "offset double, flagged_share double")
 
+def forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit 150 isolation trees on the standardized training features, save the forest and return its nodes."""
+    configure_session(spark)
+    model = fit_and_save(spark, data_dir, next_version(spark, data_dir))
+    return spark.read.parquet(f"{models_dir(spark, data_dir)}/{model['model_id']}/nodes")
 
-def _next_version(spark: SparkSession, data_dir: str) -> str:
-    events = read_table(spark, data_dir, "model_events")
-    return f"v{events.select('version').distinct().count() + 1}"
-
-
-def save_model(forest: TrainedForest, path: str, version: str, metrics: dict, params: dict) -> None:
-    """Model folder: scaler statistics, tree nodes, feature order, parameters, metrics, rows."""
-    spark = forest.scaler.sparkSession
-    write_table(forest.scaler, f"{path}/scaler")
-    write_table(spark.createDataFrame(forest.nodes, "tree int, node int, feature string, threshold double, size long, depth int"), f"{path}/nodes")
-    meta = {
-        "version": version,
-        "features": FEATURES,
-        "params": params,
-        "metrics": metrics,
-        "offset": forest.offset,
-        "sample_size": forest.sample_size,
-        "training_rows": forest.rows,
-    }
-    write_report(spark.createDataFrame([(json.dumps(meta),)], "model string"), f"{path}/model")
+
+def forest_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The decision offset of the newest saved forest and the share of training rows it flags."""
+    forest = newest_forest(spark, data_dir)
+    return spark.createDataFrame([(forest.offset, forest.flagged_share)], "offset double, flagged_share double")
 
 
 def training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, threshold: float = 0.2) -> DataFrame:
@@ -133,23 +74,21 @@ def training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     configure_session(spark)
     out_dir = out_dir or run_dir(spark, "training_job")
     metric_jobs.metric_quality_report(spark, data_dir, out_dir=out_dir)
-    clean, features = _training_features(spark, data_dir)
+    clean, features = training_features(spark, data_dir)
     write_table(clean.withColumn("date", F.to_date("timestamp")), f"{out_dir}/clean", partition_by=["date"])
     write_table(features.withColumn("date", F.to_date("timestamp")), f"{out_dir}/features", partition_by=["date"])
 
-    contamination = _contamination(clean)
-    forest = train_forest(features, contamination, keep=["line_id", LABEL])
+    forest = train_forest(features, contamination(clean), keep=["line_id", LABEL])
     scored = forest.training_scores.withColumn("_flag", F.col("raw_score") - F.lit(forest.offset) < 0)
     quality = metric_jobs.confusion_metrics(scored.groupBy(), F.col(LABEL) == 1, F.col("_flag")).first()
-    share = scored.agg(F.avg(F.col("_flag").cast("double"))).first()[0]
 
-    events = read_table(spark, data_dir, "model_events")
+    events = registry_events(spark, data_dir).transform(stage)
     incumbent = registry.production_version(events)
     inc_metrics = None
     if incumbent is not None:
         row = registry.candidate_metrics(events).filter(F.col("version") == incumbent).first()
         inc_metrics = row["metrics"] if row else None
-    version = f"v{events.select('version').distinct().count() + 1}"
+    forest.version = version = f"v{events.select('version').distinct().count() + 1}"
     inc_f1 = (inc_metrics["f1_score"] if inc_metrics else None) or 0.0
     passed = incumbent is None or (
         (quality["f1_score"] or 0.0) > inc_f1
@@ -157,31 +96,24 @@ def training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         and (quality["false_positive_rate"] if quality["false_positive_rate"] is not None else 1.0) <= registry.MAX_FALSE_POSITIVE_RATE
     )
 
-    refs = read_table(spark, data_dir, "reference_features")
-    ref_version = incumbent
-    drift = feature_drift_frame(refs.filter(F.col("model_version") == ref_version), features, threshold).transform(stage)
+    drift = feature_drift_frame(version_features(spark, data_dir, incumbent), features, threshold).transform(stage)
     write_report(drift, f"{out_dir}/drift_report")
     max_psi = drift.agg(F.max("psi")).first()[0]
 
     metrics = {k: quality[k] for k in ("precision", "recall", "f1_score", "false_positive_rate")}
-    params = {"n_estimators": N_TREES, "max_samples": SAMPLE_SIZE, "contamination": contamination, "random_state": SEED}
-    save_model(forest, f"{out_dir}/models/{version}", version, metrics, params)
-    write_table(features.select(F.lit(version).alias("model_version"), *FEATURES), f"{out_dir}/models/{version}/reference_features")
+    save_forest(forest, features, models_dir(spark, data_dir), "training run", version if passed else None, metrics)
     last = events.agg(F.max("event_seq")).first()[0] or 0
-    stage_events = [(last + 1, version, "Candidate", metrics, forest.rows)]
-    stage_events.append((last + 2, version, "Production" if passed else "Rejected", None, None))
-    appended = spark.createDataFrame(
-        stage_events,
-        "event_seq long, version string, stage string, metrics struct<precision:double, recall:double, f1_score:double, false_positive_rate:double>, training_rows long",
-    ).withColumn("event_time", F.current_timestamp())
-    write_table(events.unionByName(appended), f"{out_dir}/model_events")
+    appended = [(last + 1, None, version, "Candidate", metrics, forest.rows)]
+    appended.append((last + 2, None, version, "Production" if passed else "Rejected", None, None))
+    appended = spark.createDataFrame(appended, EVENT_SCHEMA).withColumn("event_time", F.current_timestamp())
+    write_table(appended.coalesce(1), job_dir(spark, "registry", data_dir), mode="append")
 
     return spark.createDataFrame(
         [
             (
                 forest.rows,
-                contamination,
-                float(share),
+                forest.contamination,
+                forest.flagged_share,
                 quality["precision"],
                 quality["recall"],
                 quality["f1_score"],
@@ -196,16 +128,62 @@ def training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     )
 
 
+def version_features(spark: SparkSession, data_dir: str, version: str | None) -> DataFrame:
+    """Training features of a version: those of the data folder, else those saved with its forest."""
+    stored = read_table(spark, data_dir, "reference_features").filter(F.col("model_version") == version)
+    root = models_dir(spark, data_dir)
+    model = saved_models(spark, root).filter((F.col("registered_version") == version) & (F.col("origin") == "training run")).first()
+    if model is None or not stored.isEmpty():
+        return stored
+    return spark.read.parquet(f"{root}/{model['model_id']}/reference_features")
+
+
+def model_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished training run with its parameters, metrics and registered version; trains once if there is none."""
+    configure_session(spark)
+    finished = F.col("origin") == "training run"
+    if saved_models(spark, models_dir(spark, data_dir)).filter(finished).isEmpty():
+        training_job(spark, data_dir)
+    return saved_models(spark, models_dir(spark, data_dir)).filter(finished).select(
+        F.col("model_id").alias("run_id"),
+        "trained_at",
+        F.lit("IsolationForest").alias("model_type"),
+        "n_estimators",
+        "random_state",
+        "contamination",
+        "training_rows",
+        "precision",
+        "recall",
+        "f1_score",
+        "false_positive_rate",
+        F.round("anomaly_rate", 6).alias("anomaly_rate"),
+        "registered_version",
+    )
+
+
 def forest_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every logged request's point features with a forest trained on the metric table."""
-    clean, features = _training_features(spark, data_dir)
-    forest = train_forest(features, _contamination(clean), keep=["line_id"])
-    version = _next_version(spark, data_dir)
+    """Score every logged request's point features with the newest saved forest."""
+    forest = newest_forest(spark, data_dir)
     log = point_feature_columns(read_table(spark, data_dir, "prediction_log"))
-    scaled = scaled_columns(log.select("log_id", *FEATURES), forest.scaler)
-    bc = spark.sparkContext.broadcast(forest.arrays)
-    out = forest_outputs(raw_scores(scaled, bc, ["log_id"]), forest.offset, version)
-    return out.select("log_id", "anomaly_score", "prediction", "risk_level", "model_version")
+    return score_rows(log, forest, ["log_id"]).select("log_id", "anomaly_score", "prediction", "risk_level", "model_version")
+
+
+def forest_explain_predictions(spark: SparkSession, data_dir: str, top_n: int = 8) -> DataFrame:
+    """Top features of each logged request by the change of its forest score at the feature's training median."""
+    configure_session(spark)
+    root = models_dir(spark, data_dir)
+    model = newest_model(spark, data_dir, next_version)
+    forest = load_forest(spark, root, model)
+    trained_on = spark.read.parquet(f"{root}/{model['model_id']}/reference_features")
+    medians = grouped_medians(unpivot_features(trained_on, FEATURES, []), ["feature"], "value")
+    log = point_feature_columns(read_table(spark, data_dir, "prediction_log")).select("log_id", *FEATURES)
+    explained = top_impacts(forest_impacts(log, medians, forest), ["log_id", "anomaly_score"], top_n)
+    report = explained.select(
+        "log_id", "rank", "feature", F.round("value", 6).alias("value"), F.round("impact", 6).alias("impact"), "direction", "anomaly_score"
+    )
+    path = f"{run_dir(spark, 'forest_explain_predictions')}/report"
+    write_table(report, path)
+    return spark.read.parquet(path)
 
 
 def registry_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,56 +199,49 @@ def promotion_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.promotion_gate(read_table(spark, data_dir, "model_events"))
 
 
-def version_forests(spark: SparkSession, data_dir: str, versions: list[str]) -> dict[str, TrainedForest]:
-    """A forest per model version, trained on that version's stored training features.
+def versions_at(requests: DataFrame, events: DataFrame, time_col: str) -> DataFrame:
+    """Add ``production_version``: the one in force after the latest event at or before each row's time.
 
-    The stored reference carries no labels, so the offset uses the default 5% contamination.
+    The registry holds a few events per training run, so its changes of version enter the
+    plan as literals and no row has to move.
     """
-    refs = read_table(spark, data_dir, "reference_features")
-    return {v: train_forest(refs.filter(F.col("model_version") == v).select(*FEATURES), 0.05) for v in versions}
-
-
-def versions_at(requests: DataFrame, events: DataFrame, time_col: str) -> DataFrame:
-    """The production version in force at each row's time (as of the latest event at or before it)."""
-    state = registry.registry_state(events).select(
-        F.col("event_time").alias(time_col), F.col("production_version").alias("_v"), F.lit(0).alias("_req")
-    )
-    rows = requests.withColumns({"_v": F.lit(None).cast("string"), "_req": F.lit(1)})
-    both = rows.unionByName(state, allowMissingColumns=True).withColumn("_key", F.lit(1))
-    both = with_time_buckets(both, ["_key"], time_col)
-    filled = forward_fill(both, ["_key"], [time_col, "_req"], "_v", "production_version")
-    return filled.filter(F.col("_req") == 1).drop("_v", "_req", "_key", BUCKET)
+    state = registry.registry_state(events).filter(F.col("event_time").isNotNull()).orderBy("event_time", "event_seq")
+    changes = []
+    for at, version in state.select(F.unix_micros("event_time"), "production_version").collect():
+        if version != (changes[-1][1] if changes else None):
+            changes.append((at, version))
+    if not changes:
+        return requests.withColumn("production_version", F.lit(None).cast("string"))
+    known = F.array(*[F.struct(F.lit(at).alias("at"), F.lit(v).cast("string").alias("version")) for at, v in changes])
+    passed = F.filter(known, lambda change: change["at"] <= F.unix_micros(F.col(time_col)))
+    return requests.withColumn("production_version", F.try_element_at(passed, F.lit(-1))["version"])
+
+
+def score_by_version(accepted: DataFrame, forest_of) -> DataFrame:
+    """Score each row with the forest of its ``production_version``, or by the rule where ``forest_of`` gives none."""
+    keep = ["request_id", "received_at"]
+    versions = [r[0] for r in accepted.select("production_version").distinct().collect()]  # at most the registry's versions
+    forests = {v: forest_of(v) for v in versions if v is not None}
+    forests = {v: forest for v, forest in forests.items() if forest is not None}
+    by_rule = F.col("production_version").isNull() | ~F.col("production_version").isin(*forests)
+    result = accepted.filter(by_rule).select(*keep, F.lit(HEURISTIC_VERSION).alias("model_version"), "anomaly_score", "prediction", "risk_level")
+    for version, forest in forests.items():
+        rows = point_feature_columns(accepted.filter(F.col("production_version") == version).select(*keep, *FEATURES[:6]))
+        result = result.unionByName(score_rows(rows, forest, keep))
+    return result
 
 
 def score_with_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score accepted requests with the version in production at arrival, else the rule."""
+    """Score accepted requests with the saved forest in production at arrival, else by the rule."""
     configure_session(spark)
     requests = admit_and_score(read_table(spark, data_dir, "detect_requests")).filter("accepted")
-    events = read_table(spark, data_dir, "model_events")
-    with_version = versions_at(requests, events, "received_at").transform(stage)
-    needed = [r[0] for r in with_version.select("production_version").distinct().collect() if r[0] is not None]
-    forests = version_forests(spark, data_dir, needed)
-    parts = [
-        with_version.filter(F.col("production_version").isNull()).select(
-            "request_id", "received_at", F.lit(HEURISTIC_VERSION).alias("model_version"), "anomaly_score", "prediction", "risk_level"
-        )
-    ]
-    for v, forest in forests.items():
-        rows = point_feature_columns(with_version.filter(F.col("production_version") == v).select("request_id", "received_at", *FEATURES[:6]))
-        scaled = scaled_columns(rows.select("request_id", "received_at", *FEATURES), forest.scaler)
-        bc = spark.sparkContext.broadcast(forest.arrays)
-        out = forest_outputs(raw_scores(scaled, bc, ["request_id", "received_at"]), forest.offset, v)
-        parts.append(out.select("request_id", "received_at", "model_version", "anomaly_score", "prediction", "risk_level"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    with_version = versions_at(requests, registry_events(spark, data_dir), "received_at").transform(stage)
+    return score_by_version(with_version, lambda version: version_forest(spark, data_dir, version))
 
 
 def tree_shap_impacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Negated TreeSHAP values, in path-length units, of each log row the trained forest flags."""
-    clean, features = _training_features(spark, data_dir)
-    forest = train_forest(features, _contamination(clean), keep=["line_id"])
+    """Negated TreeSHAP values, in path-length units, of each log row the newest saved forest flags."""
+    forest = newest_forest(spark, data_dir)
     log = point_feature_columns(read_table(spark, data_dir, "prediction_log"))
     scaled = scaled_columns(log.select("log_id", *FEATURES), forest.scaler)
     bc = spark.sparkContext.broadcast(forest.arrays)
