@@ -24,14 +24,35 @@ def _clean_values(df: DataFrame, group_cols: list[str], value_col: str) -> DataF
     return df.select(*group_cols, v.alias("_v")).filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
 
 
-def decile_edges(reference: DataFrame, group_cols: list[str], approximate: bool = False, accuracy: int = 10_000) -> DataFrame:
+SKETCH_STEPS = 2_000
+
+
+def approximate_quantiles(values: DataFrame, group_cols: list[str], probabilities: list[float]) -> DataFrame:
+    """Interpolated quantiles of ``_v`` per group from one mergeable sketch: group_cols + ``quantile``.
+
+    Like the exact form, each lies between the values of two neighbouring ranks. The ranks
+    are exact in groups of up to ``SKETCH_STEPS`` values, and at most 0.1% off beyond.
+    """
+    steps = ", ".join(f"{i / SKETCH_STEPS}D" for i in range(SKETCH_STEPS + 1))
+    sketch = F.expr(f"percentile_approx(_v, array({steps}), {10 * SKETCH_STEPS})")
+    n = F.col("_n")
+
+    def at_rank(rank: F.Column) -> F.Column:
+        return F.get("_q", F.round((rank - 0.5) / n * SKETCH_STEPS).cast("int"))
+
+    def quantile(p: float) -> F.Column:
+        position = F.lit(p) * (n - 1) + 1
+        below = F.floor(position)
+        return at_rank(below) + (position - below) * (at_rank(F.least(below + 1, n)) - at_rank(below))
+
+    sketched = values.groupBy(*group_cols).agg(F.count("_v").alias("_n"), sketch.alias("_q"))
+    return sketched.select(*group_cols, F.explode(F.array(*[quantile(p) for p in probabilities])).alias("quantile"))
+
+
+def decile_edges(reference: DataFrame, group_cols: list[str], approximate: bool = False) -> DataFrame:
     """Per group: ``_edges``, the sorted distinct reference deciles rounded to 9 decimals."""
     grid = decile_grid()
-    if approximate:
-        q = reference.groupBy(*group_cols).agg(F.percentile_approx("_v", grid, accuracy).alias("_q"))
-        q = q.select(*group_cols, F.explode("_q").alias("quantile"))
-    else:
-        q = grouped_quantiles(reference, group_cols, "_v", grid)
+    q = approximate_quantiles(reference, group_cols, grid) if approximate else grouped_quantiles(reference, group_cols, "_v", grid)
     return q.groupBy(*group_cols).agg(F.array_sort(F.array_distinct(F.collect_list(F.round("quantile", 9)))).alias("_edges"))
 
 

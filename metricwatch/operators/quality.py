@@ -90,6 +90,13 @@ def quality_report(raw: DataFrame) -> DataFrame:
     return checks.crossJoin(F.broadcast(rows)).crossJoin(F.broadcast(verdict))
 
 
+def structure_checks(raw: DataFrame) -> DataFrame:
+    """Errors of the table as a whole: each required column that is absent, and a table without rows."""
+    required = [TIME, ENTITY, *BASE_METRICS]
+    absent = [("missing_column", c, "error", 0 if c in raw.columns else 1) for c in required]
+    return raw.sparkSession.createDataFrame([*absent, ("empty_table", "", "error", int(raw.isEmpty()))], REPORT_SCHEMA)
+
+
 class DataQualityError(ValueError):
     """Raised by a strict run when a quality check reports errors."""
 

@@ -30,8 +30,9 @@ def with_time_buckets(df: DataFrame, key_cols: list[str], time_col: str, target_
     so the cuts are written once and every use of the result reads the same ones.
     """
     t = F.unix_micros(F.col(time_col).cast("timestamp"))
-    grid = [i / MAX_BUCKETS for i in range(1, MAX_BUCKETS)]
-    sizes = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(t, grid, 10 * MAX_BUCKETS).alias("_q"))
+    grid = ", ".join(f"{i / MAX_BUCKETS}D" for i in range(1, MAX_BUCKETS))
+    quantiles = F.expr(f"percentile_approx(_t, array({grid}), {10 * MAX_BUCKETS})")
+    sizes = df.select(*key_cols, t.alias("_t")).groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"), quantiles.alias("_q"))
     wanted = F.least(F.ceil(F.col("_n") / target_rows), F.lit(MAX_BUCKETS)).cast("int")
     cuts = F.transform(F.sequence(F.lit(1), wanted - 1), lambda i: F.get("_q", F.floor(i * MAX_BUCKETS / wanted).cast("int") - 1))
     cuts = sizes.filter(F.col("_n") > target_rows).select(*key_cols, F.array_distinct(cuts).alias("_cuts")).transform(stage)

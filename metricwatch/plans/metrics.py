@@ -9,11 +9,11 @@ from metricwatch.functions.parsing import reading_time
 from metricwatch.functions.scoring import with_heuristic_scores
 from metricwatch.operators.cleaning import CLEAN_COLUMNS, clean_readings
 from metricwatch.operators.features import feature_rows
-from metricwatch.operators.quality import enforce_quality, quality_report
+from metricwatch.operators.quality import enforce_quality, quality_checks, quality_report, structure_checks
 from metricwatch.operators.sequence import BUCKET, forward_fill, with_time_buckets
 from metricwatch.schema import BASE_METRICS, ENTITY, FEATURES, LABEL, RAW_COLUMNS, TIME
-from metricwatch.session import configure_session, run_dir, stage
-from metricwatch.sources.reports import write_report, write_table
+from metricwatch.session import configure_session, job_dir, run_dir, stage
+from metricwatch.sources.reports import replace_table, write_report, write_table
 from metricwatch.sources.tables import read_table
 
 FEATURE_TABLE_COLUMNS = CLEAN_COLUMNS + FEATURES[6:]
@@ -53,28 +53,49 @@ def clean_metrics_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repair-mode cleaning: records the quality report, then writes the clean table by date."""
+    """Repair-mode cleaning: records the quality report, then replaces the clean table, partitioned by date."""
     configure_session(spark)
-    out_dir = out_dir or run_dir(spark, "clean_metrics")
     metric_quality_report(spark, data_dir, out_dir=out_dir, strict=False)
     clean = clean_metrics_frame(spark, data_dir).withColumn("date", F.to_date(TIME))
-    write_table(clean, f"{out_dir}/clean", partition_by=["date"])
-    return spark.read.parquet(f"{out_dir}/clean").select(*CLEAN_COLUMNS)
+    return replace_table(clean, out_dir or job_dir(spark, "clean_metrics", data_dir), ["date"]).select(*CLEAN_COLUMNS)
 
 
-def feature_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_rows(clean_metrics_frame(spark, data_dir)).select(*FEATURE_TABLE_COLUMNS)
+def clean_metrics_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the clean table only if no error check fails. One row says what was found and written.
+
+    The quality report, with the checks of the table's structure, is saved in either case.
+    """
+    configure_session(spark)
+    out_dir = out_dir or job_dir(spark, "clean_metrics", data_dir)
+    raw = read_table(spark, data_dir, "metric_readings")
+    report = replace_table(structure_checks(raw).unionByName(quality_checks(raw)), f"{out_dir}/strict_report")
+    failing = report.filter("violations > 0").collect()  # a few dozen checks at most
+    per_column = {"missing_column", "numeric", "finite", "missing", "below_min", "above_max"}
+    names = {
+        severity: sorted(f"{r['check']}:{r['column']}" if r["check"] in per_column else r["check"] for r in failing if r["severity"] == severity)
+        for severity in ("error", "warning")
+    }
+    cleaned = 0
+    if not names["error"]:
+        clean = clean_metrics_frame(spark, data_dir).withColumn("date", F.to_date(TIME))
+        cleaned = replace_table(clean, out_dir, ["date"]).count()
+    return spark.createDataFrame(
+        [(not names["error"], raw.count(), names["error"], names["warning"], cleaned)],
+        "valid boolean, rows bigint, errors array<string>, warnings array<string>, cleaned_rows bigint",
+    )
 
 
 def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The 14 model features per clean reading; writes the table and the feature order."""
+    """The 14 model features per clean reading; replaces the feature table and writes the feature order."""
     configure_session(spark)
-    out_dir = out_dir or run_dir(spark, "feature_table")
     features = feature_table_frame(spark, data_dir).withColumn("date", F.to_date(TIME))
-    write_table(features, f"{out_dir}/features", partition_by=["date"])
     order = spark.createDataFrame([(i + 1, f) for i, f in enumerate(FEATURES)], "position int, feature string")
-    write_report(order, f"{out_dir}/feature_order")
-    return spark.read.parquet(f"{out_dir}/features").select(*FEATURE_TABLE_COLUMNS)
+    write_report(order, f"{out_dir or run_dir(spark, 'feature_table')}/feature_order")
+    return replace_table(features, out_dir or job_dir(spark, "feature_table", data_dir), ["date"]).select(*FEATURE_TABLE_COLUMNS)
+
+
+def feature_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_rows(clean_metrics_frame(spark, data_dir)).select(*FEATURE_TABLE_COLUMNS)
 
 
 def server_anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from metricwatch.sources.tables import read_written
 
 
 def write_report(report: DataFrame, path: str) -> None:
@@ -16,3 +21,22 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Make ``df`` the content of a table and return it as written.
+
+    The rows go to a folder of their own, which then becomes the current one. A run that
+    stops halfway leaves the earlier content in place, and so do readers that are under way.
+    """
+    spark, folder = df.sparkSession, uuid.uuid4().hex
+    write_table(df, f"{table_dir}/contents/{folder}", partition_by)
+    entry = spark.createDataFrame([(folder,)], "folder string").withColumn("written_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").json(f"{table_dir}/log")
+    return spark.read.parquet(f"{table_dir}/contents/{folder}")
+
+
+def current_table(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The content that :func:`replace_table` wrote last, or None before the first."""
+    newest = read_written(spark, f"{table_dir}/log", "folder string, written_at timestamp", "json").orderBy(F.col("written_at").desc()).first()
+    return spark.read.parquet(f"{table_dir}/contents/{newest['folder']}") if newest else None

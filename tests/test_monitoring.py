@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from metricwatch.operators import audit, registry
 from metricwatch.operators.alerting import condition_islands, firing_episodes, rules_table, transitions
 from metricwatch.operators.counters import windowed_increase
-from metricwatch.operators.drift import categorical_psi, numeric_psi, numeric_psi_by_reference
+from metricwatch.operators.drift import categorical_psi, decile_edges, numeric_psi, numeric_psi_by_reference
 from metricwatch.plans.drift import prediction_drift_frame
 from metricwatch.plans.metrics import confusion_metrics
 from metricwatch.sources.csv_log import line_kinds, parse_log_lines
@@ -66,6 +66,16 @@ def test_numeric_psi_counts_bins_only_the_current_side_fills(spark):
     assert got == pytest.approx(_psi(ref, cur), abs=1e-6)
 
 
+def test_approximate_deciles_interpolate_like_exact_ones(spark):
+    rng = np.random.default_rng(8)
+    rows = [("wide", float(v)) for v in rng.exponential(5, 997)] + [("gaps", float(v)) for v in [0, 0, 0, 1, 50, 51, 900]] + [("one", 3.0)]
+    df = spark.createDataFrame(rows, "g string, _v double")
+    exact, sketched = ({r["g"]: r["_edges"] for r in decile_edges(df, ["g"], approximate=a).collect()} for a in (False, True))
+    assert sorted(exact) == ["gaps", "one", "wide"]
+    for g in exact:
+        assert sketched[g] == pytest.approx(exact[g], abs=1e-8)
+
+
 def test_output_drift_between_halves(spark):
     # anomalies go from 1 of 7 to 5 of 7, so the index is (4/7) ln 5 + (4/7) ln 3
     classes = "nnnannn" + "aanaana"

@@ -1,7 +1,12 @@
 """Quality checks fire on dirty input; cleaning repairs it."""
 
+from pyspark.sql import functions as F
+
 from metricwatch.operators.cleaning import clean_readings
 from metricwatch.operators.quality import quality_report
+from metricwatch.plans.metrics import clean_metrics_strict
+from metricwatch.schema import RAW_COLUMNS
+from metricwatch.sources.reports import current_table
 
 RAW = "line_id long, source_file string, timestamp string, server_id string, cpu_usage string, memory_usage string, request_count string, error_rate string, avg_latency_ms string, p95_latency_ms string, is_anomaly string"
 
@@ -67,3 +72,25 @@ def test_clean_repairs(spark):
     assert clean[2]["memory_usage"] == 100.0  # clipped
     assert clean[3]["request_count"] == 125.0  # infinity -> null -> median of 120 and 130
     assert clean[2]["is_anomaly"] == 1 and clean[3]["is_anomaly"] == 0
+
+
+def test_strict_cleaning_stops_on_errors_and_keeps_the_earlier_table(spark, tmp_path):
+    def land(name, rows, columns=RAW_COLUMNS):
+        texts = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))
+        texts.withColumn("line_id", F.monotonically_increasing_id()).write.parquet(f"{tmp_path}/{name}/metric_readings.parquet")
+        return f"{tmp_path}/{name}"
+
+    def value(column, second):
+        return {"timestamp": f"2026-03-01 00:00:{second:02d}", "server_id": "s1", "is_anomaly": "0", "error_rate": "0.1"}.get(column, "20")
+
+    good = [tuple(value(c, i) for c in RAW_COLUMNS) for i in range(3)]
+    out = f"{tmp_path}/out"
+    row = clean_metrics_strict(spark, land("good", good + good[:1]), out).first()
+    assert (row["valid"], row["rows"], row["errors"], row["warnings"], row["cleaned_rows"]) == (True, 4, [], ["duplicate_events", "duplicate_rows"], 3)
+    bad = [tuple("-5" if c == "cpu_usage" else v for c, v in zip(RAW_COLUMNS, good[0]))]
+    row = clean_metrics_strict(spark, land("bad", bad), out).first()
+    assert (row["valid"], row["errors"], row["cleaned_rows"]) == (False, ["below_min:cpu_usage"], 0)
+    short = [c for c in RAW_COLUMNS if c != "memory_usage"]
+    row = clean_metrics_strict(spark, land("short", [], short), out).first()
+    assert (row["valid"], row["rows"], row["errors"]) == (False, 0, ["empty_table", "missing_column:memory_usage"])
+    assert current_table(spark, out).count() == 3
