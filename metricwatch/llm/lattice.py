@@ -3,8 +3,7 @@
 Pieces never cross words (each word starts with the vocabulary's word mark), so a text's log
 probability is a sum over words, and each distinct word is computed once. The recursion runs
 in log space over all distinct words of a batch at the same time. Any byte can also stand
-alone at a small probability, so every text has a finite score. Words over ``LONGEST_WORD``
-bytes are scored in parts of that length.
+alone at a small probability, so every text has a finite score.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from metricwatch.llm.text_arrays import flat_bytes, prefix_hashes, ragged_positions, slices, span_hashes, words
 
 MARK = "▁".encode()
-LONGEST_PIECE = 9
-LONGEST_WORD = 240
 STRAY = 1e-4  # share of probability kept for single bytes
 _CACHED_WORDS = 800_000
+_SCORED_BYTES = 1 << 18  # about so many bytes of words are scored together
 #: Scores of words under the model in use, kept by each Python worker; a worker serves many tasks.
 _cache: dict[str, dict[int, list[float]]] = {}
 
@@ -38,81 +37,103 @@ def vocabulary(path: str) -> tuple[list[bytes], np.ndarray]:
     pieces = [model.id_to_piece(i).encode() for i in usable]
     scores = np.array([model.get_score(i) for i in usable])
     rank = np.argsort(np.argsort(-scores, kind="stable"), kind="stable")
-    keep = np.array([len(p) <= LONGEST_PIECE for p in pieces])
-    return [p for p, k in zip(pieces, keep) if k], (1.0 / (rank + 10.0))[keep]
+    return pieces, 1.0 / (rank + 10.0)
 
 
 def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+class _Paths(NamedTuple):
+    """Pieces found in words, by the distance of their last byte from the start of its part."""
+
+    before: np.ndarray
+    last: np.ndarray
+    piece: np.ndarray
+    bounds: np.ndarray
+    total: np.ndarray
+    closes: np.ndarray  # whether a part ends with the byte
+
+
 class Lattice:
     """Log probabilities (natural) of words under one or more piece distributions, one per column of ``weights``."""
 
     def __init__(self, pieces: list[bytes], weights: np.ndarray):
         data = np.frombuffer(b"".join(pieces), np.uint8)
-        ends = np.cumsum([len(p) for p in pieces])
-        hashes = span_hashes(prefix_hashes(data), np.concatenate([[0], ends[:-1]]), ends)
+        sizes = np.array([len(p) for p in pieces])
+        ends = np.cumsum(sizes)
+        hashes = span_hashes(prefix_hashes(data), ends - sizes, ends)
+        self.lengths = np.unique(sizes).tolist()
         self.order = np.argsort(hashes)
         self.hashes = hashes[self.order]
-        self.logp = np.log(weights / weights.sum(axis=0) * (1 - STRAY)).reshape(len(pieces), -1)
+        self.likely = np.zeros(1 << 20, dtype=bool)  # by the hash's first 20 bits: most byte ranges are no piece
+        self.likely[hashes >> np.uint64(44)] = True
+        logp = np.log(weights / weights.sum(axis=0) * (1 - STRAY)).reshape(len(pieces), -1)
+        self.logp = np.vstack([logp, np.full((1, logp.shape[1]), np.log(STRAY / 256))])  # the last row is any single byte
         self.name = uuid.uuid4().hex
 
-    def _edges(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """For each byte and length, the piece that ends there, or -1."""
+    def _found(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """First byte, last byte and number of every piece in the words, and of every single byte."""
         prefix = prefix_hashes(data)
-        first = np.repeat(starts, ends - starts)
         at = np.arange(len(data))
-        found = np.full((LONGEST_PIECE, len(data)), -1, dtype=np.int32)
-        for n in range(1, LONGEST_PIECE + 1):
-            fits = np.flatnonzero(at - n + 1 >= first)
-            hashes = span_hashes(prefix, fits - n + 1, fits + 1)
-            place = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            hit = self.hashes[place] == hashes
-            found[n - 1, fits[hit]] = self.order[place[hit]]
-        return found
-
-    def _forward(self, edges: np.ndarray, starts: np.ndarray, ends: np.ndarray, backward: bool = False) -> np.ndarray:
-        """Log probability of everything before (or after) each gap between bytes, per distribution.
-
-        The gap before byte i of word w is i + w, so every word has one gap more than bytes.
+        left = np.repeat(ends, ends - starts) - at
+        begin, last, piece = [at], [at], [np.full(len(data), len(self.logp) - 1)]
+        for n in self.lengths:
+            at = at[left[at] >= n]
+            hashes = span_hashes(prefix, at, at + n)
+            likely = np.flatnonzero(self.likely[hashes >> np.uint64(44)])
+            place = np.minimum(np.searchsorted(self.hashes, hashes[likely]), len(self.hashes) - 1)
+            hit = self.hashes[place] == hashes[likely]
+            begin.append(at[likely[hit]])
+            last.append(begin[-1] + n - 1)
+            piece.append(self.order[place[hit]])
+        return np.concatenate(begin), np.concatenate(last), np.concatenate(piece)
+
+    def _forward(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> _Paths:
+        """Sum over all segmentations, for all words at once.
+
+        Where no piece spans the gap between two bytes, every segmentation has a cut. The parts
+        on both sides are then independent, and their log probabilities add up.
         """
-        stray = np.log(STRAY / 256)
-        sizes, gap = ends - starts, starts + np.arange(len(starts))
-        total = np.full((int(ends[-1]) + len(starts), self.logp.shape[1]), -np.inf)
-        total[gap + (sizes if backward else 0)] = 0.0
-        by_size = np.argsort(-sizes, kind="stable")
-        longest = sizes[by_size]
-        for step in range(1, int(longest[0]) + 1):
-            live = by_size[: np.searchsorted(-longest, -step, side="right")]
-            place = gap[live] + (sizes[live] - step if backward else step)
-            best = total[place + (1 if backward else -1)] + stray
-            for n in range(1, min(step, LONGEST_PIECE) + 1):
-                piece = edges[n - 1, starts[live] + (sizes[live] - step + n - 1 if backward else step - 1)]
-                hit = np.flatnonzero(piece >= 0)
-                if len(hit):
-                    other = total[place[hit] + (n if backward else -n)] + self.logp[piece[hit]]
-                    best[hit] = np.logaddexp(best[hit], other)
-            total[place] = best
-        return total
+        n = len(data)
+        begin, last, piece = self._found(data, starts, ends)
+        spanning = np.cumsum(np.bincount(begin + 1, minlength=n + 1) - np.bincount(last + 1, minlength=n + 1))[:n]
+        first = np.maximum.accumulate(np.where(spanning == 0, np.arange(n), 0))
+        step = np.arange(n) - first
+        order = np.argsort(step[last] * n + last)
+        begin, last, piece = begin[order], last[order], piece[order]
+        before = np.where(begin == first[begin], n, begin - 1)
+        groups = np.flatnonzero(np.diff(last, prepend=-1))  # pieces with the same last byte
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(step))])
+        edges = np.append(groups, len(last))
+        total = np.zeros((n + 1, self.logp.shape[1]))  # up to and with each byte, from its part's start; then the start itself
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+            own = slice(edges[a], edges[b])
+            at = groups[a:b] - edges[a]
+            each = total[before[own]] + self.logp[piece[own]]
+            most = np.maximum.reduceat(each, at)
+            each -= np.repeat(most, np.diff(edges[a : b + 1]), axis=0)
+            total[last[groups[a:b]]] = most + np.log(np.add.reduceat(np.exp(each), at))
+        return _Paths(before, last, piece, edges[bounds], total, np.append(spanning[1:] == 0, True))
 
     def score(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Log probability of each word, given as byte ranges that follow each other without gaps."""
-        return self._forward(self._edges(data, starts, ends), starts, ends)[ends + np.arange(len(ends))]
+        if not len(starts):
+            return np.zeros((0, self.logp.shape[1]))
+        paths = self._forward(data, starts, ends)
+        return np.add.reduceat(np.where(paths.closes[:, None], paths.total[:-1], 0.0), starts)
 
     def expected(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece over words that stand ``counts`` times (first distribution)."""
-        edges = self._edges(data, starts, ends)
-        before, after = self._forward(edges, starts, ends)[:, 0], self._forward(edges, starts, ends, backward=True)[:, 0]
-        word = np.repeat(np.arange(len(starts)), ends - starts)
-        whole = before[ends + np.arange(len(ends))][word]
-        out = np.zeros(len(self.logp))
-        for n in range(1, LONGEST_PIECE + 1):
-            at = np.flatnonzero(edges[n - 1] >= 0)
-            piece, end = edges[n - 1, at], at + word[at] + 1
-            used = np.exp(before[end - n] + self.logp[piece, 0] + after[end] - whole[at])
-            out += np.bincount(piece, used * counts[word[at]], len(out))
-        return out
+        if not len(starts):
+            return np.zeros(len(self.logp) - 1)
+        before, last, piece, bounds, total, closes = self._forward(data, starts, ends)
+        used = np.exp(total[before, 0] + self.logp[piece, 0] - total[last, 0])
+        cuts = np.append(np.where(closes, np.repeat(counts, ends - starts), 0.0), 0.0)  # expected cuts after each byte
+        for a, b in zip(bounds[-2::-1].tolist(), bounds[:0:-1].tolist()):
+            used[a:b] *= cuts[last[a:b]]
+            np.add.at(cuts, before[a:b], used[a:b])
+        return np.bincount(piece, used, len(self.logp))[:-1]
 
     def text_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct word hashes, each word's place among them, each text's first word, and distinct words' scores."""
@@ -125,21 +146,19 @@ class Lattice:
         known = _cache.setdefault(self.name, {})
         keys = distinct.tolist()
         new = [i for i, h in enumerate(keys) if h not in known]
-        for a in range(0, len(new), 50_000):
-            part = new[a : a + 50_000]
-            known.update(zip([keys[i] for i in part], self.score_spans(raw, starts[at[part]], ends[at[part]]).tolist()))
+        new = np.array(new, dtype=np.int64)
+        sizes = np.cumsum(ends[at[new]] - starts[at[new]] + len(MARK))
+        for part in np.split(new, np.flatnonzero(np.diff(sizes // _SCORED_BYTES)) + 1):
+            known.update(zip(distinct[part].tolist(), self.score_spans(raw, starts[at[part]], ends[at[part]]).tolist()))
         scores = np.array([known[h] for h in keys]).reshape(len(keys), self.logp.shape[1])
         return distinct, which, first, scores
 
     def score_spans(self, raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        data, begin, stop, word = marked(raw, starts, ends)
-        out = np.zeros((len(starts), self.logp.shape[1]))
-        np.add.at(out, word, self.score(data, begin, stop))
-        return out
+        return self.score(*marked(raw, starts, ends))
 
 
-def marked(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased (A-Z) copies of words with the word mark in front, cut into parts: bytes, starts, ends, word."""
+def marked(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased (A-Z) copies of words with the word mark in front: bytes, starts, ends."""
     sizes = ends - starts + len(MARK)
     data = np.empty(int(sizes.sum()), dtype=np.uint8)
     begin = np.cumsum(sizes) - sizes
@@ -148,10 +167,7 @@ def marked(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.nd
     letters = raw[ragged_positions(starts, ends - starts)]
     letters = np.where((letters >= 65) & (letters <= 90), letters + 32, letters)
     data[ragged_positions(begin + len(MARK), ends - starts)] = letters
-    parts = -(-sizes // LONGEST_WORD)
-    word = np.repeat(np.arange(len(starts)), parts)
-    at = begin[word] + ragged_positions(np.zeros(len(starts), np.int64), parts) * LONGEST_WORD
-    return data, at, np.minimum(at + LONGEST_WORD, (begin + sizes)[word]), word
+    return data, begin, begin + sizes
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -192,8 +208,7 @@ def learn(counts: DataFrame, path: str) -> tuple[list[str | None], Lattice]:
             for lang in langs.unique():
                 rows = batch if lang.as_py() is None else batch.filter(pa.compute.equal(langs, lang))
                 raw, offsets = flat_bytes(rows.column("word"))
-                data, begin, stop, word = marked(raw, offsets[:-1], offsets[1:])
-                used = start.value.expected(data, begin, stop, rows.column("n").to_numpy()[word])
+                used = start.value.expected(*marked(raw, offsets[:-1], offsets[1:]), rows.column("n").to_numpy())
                 sums[lang.as_py()] = sums.get(lang.as_py(), 0) + used
         for lang, used in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), pa.string()), pa.array(np.arange(len(used))), pa.array(used)], ["lang", "piece", "used"])

@@ -163,6 +163,24 @@ def test_lattice_sums_over_all_segmentations():
     assert got == pytest.approx(p[0] * p[1] * p[2] + p[0] * p[3] + p[4] * p[2], rel=1e-3)
 
 
+def test_lattice_keeps_long_pieces_and_long_words():
+    pieces, weights = lattice.vocabulary(lattice.default_vocabulary())
+    model = lattice.Lattice(pieces, weights)
+    chance = {p: x for p, x in zip(pieces, model.logp[:, 0])}
+    texts = ["through", "because", "которые", "internationalization", "中文没有空格的文本" * 12, "abc-" * 90]
+    raw = np.frombuffer("".join(texts).encode(), np.uint8)
+    ends = np.cumsum([len(t.encode()) for t in texts])
+    got = model.score_spans(raw, np.concatenate([[0], ends[:-1]]), ends)[:, 0]
+    for text, score in zip(texts, got):
+        word = lattice.MARK + text.encode()
+        total = [0.0]
+        for end in range(1, len(word) + 1):
+            ways = [total[a] + chance[word[a:end]] for a in range(end) if word[a:end] in chance]
+            total.append(np.logaddexp.reduce([total[-1] + np.log(lattice.STRAY / 256), *ways]))
+        assert score == pytest.approx(total[-1], rel=1e-9)
+    assert "▁through".encode() in chance
+
+
 def test_language_and_likelihood(spark):
     texts = {"en": "the cat sat on the mat with that thing", "de": "der hund und die katze ist nicht schön"}
     rows = [(i, " ".join(random.Random(i).sample(t.split(), 6)), lang) for i in range(40) for lang, t in texts.items()]
