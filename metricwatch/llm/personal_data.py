@@ -69,9 +69,16 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _context(text: str, start: int) -> str:
-    """The two words before a position, in lower case; nothing across a line break."""
-    before = text[max(0, start - 60) : start].rpartition("\n")[2].lower().split()
-    return " ".join(before[-2:]) if len(before) >= 2 else ""
+    """The two words before a position, in lower case, as far as the 60 characters before it hold them.
+
+    Nothing is taken across a line break: it stands in for each word that the line lacks.
+    """
+    while start and text[start - 1] in " \t":
+        start -= 1
+    begin = max(0, start - 60)
+    _, line_break, before = text[begin:start].rpartition("\n")
+    found = before.lower().split()[-2:]
+    return " ".join([*["\n"] * (2 - len(found) if line_break or not begin else 0), *found])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

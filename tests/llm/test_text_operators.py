@@ -147,6 +147,14 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert got[99] == "context:19:26" and got[100] == "" and got[3].startswith("email:")
 
 
+def test_one_label_and_line_start_are_contexts(spark):
+    # Made-up people: a label alone on its line, and lines that start with the identifier.
+    rows = [(i, f"hello\nContact: u{i}@mail.example\nv{i}@mail.example") for i in range(40)]
+    rows += [(98, "Contact: QX-99817"), (99, "some words\nZX-44710 left")]
+    got = {x.doc_id: x.s for x in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", personal_data.span_list(F.col("spans")).alias("s")).collect()}
+    assert got[98] == "context:9:17" and got[99] == "context:11:19"
+
+
 def test_benchmark_leaks(spark):
     items = [(i, prose(100 + i, 30), prose(200 + i, 4)) for i in range(40)] + [(40, None, "")]
     leaked = prose(5, 200) + " " + items[7][1].upper() + "\n" + items[7][2] + " " + prose(6, 200)
