@@ -4,8 +4,9 @@ Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbe
 a bootstrap: the words before a seed form a context pattern, and other identifier-like strings
 (those with a digit) in the same contexts are candidates. Patterns and strings score each other
 for a few rounds, as two joins over their distinct pairs: a pattern is as good as the share of
-its strings believed to be personal, a string as good as its patterns. What high-confidence
-patterns introduce is then reported too.
+its strings believed to be personal, a string as good as its best pattern. Strings found this way
+bring in new patterns in the next round, as seeds do in the first. What high-confidence patterns
+introduce is then reported too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from metricwatch.session import ship_package, stage
 KINDS = ("email", "ip", "card", "phone", "context")
 ROUNDS = 3
 CONFIDENT = 0.8
-LEAST_SEEDS = 3
+LEAST_KNOWN = 3
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match that starts inside a run of digits would have started with the run, hence the look-behind.
 _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
@@ -113,14 +114,21 @@ def confident_contexts(scanned: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """
     occurrences = scanned.select(F.explode(F.concat("base", "others")).alias("x")).select("x.context", "x.value", (F.col("x.kind") < 4).alias("seed"))
     pairs = stage(occurrences.filter("context != ''").groupBy("context", "value").agg(F.max("seed").alias("seed")))
-    useful = pairs.groupBy("context").agg(F.count_if("seed").alias("n")).filter(F.col("n") >= LEAST_SEEDS).select("context")
-    graph = stage(pairs.join(useful, "context", "left_semi"))
-    belief = graph.select("context", "value", F.col("seed").cast("double").alias("belief"))
+    belief = pairs.filter("seed").select("value", F.lit(1.0).alias("belief")).distinct()
     for _ in range(rounds):
-        patterns = belief.groupBy("context").agg((F.sum("belief") / (F.count(F.lit(1)) + 0.5)).alias("confidence"))
-        values = graph.join(patterns, "context").groupBy("value").agg(F.max("seed").alias("seed"), F.max("confidence").alias("confidence"))
-        belief = stage(graph.select("context", "value").join(values.select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("confidence")).alias("belief")), "value"))
-    return belief.groupBy("context").agg((F.sum("belief") / (F.count(F.lit(1)) + 0.5)).alias("c")).filter(F.col("c") >= CONFIDENT).select("context")
+        scored = pairs.join(_patterns(pairs, belief), "context", "left")
+        found = scored.groupBy("value").agg(F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("confidence"))).alias("belief"))
+        belief = stage(found.filter("belief is not null"))
+    return _patterns(pairs, belief).filter(F.col("confidence") >= CONFIDENT).select("context")
+
+
+def _patterns(pairs: DataFrame, belief: DataFrame) -> DataFrame:
+    """``context, confidence`` of all contexts that hold enough strings believed to be personal."""
+    believed = F.coalesce("belief", F.lit(0.0))
+    contexts = pairs.join(belief, "value", "left").groupBy("context").agg(
+        (F.sum(believed) / (F.count(F.lit(1)) + 0.5)).alias("confidence"), F.count_if(believed >= CONFIDENT).alias("n")
+    )
+    return contexts.filter(F.col("n") >= LEAST_KNOWN).select("context", "confidence")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -155,6 +155,15 @@ def test_one_label_and_line_start_are_contexts(spark):
     assert got[98] == "context:9:17" and got[99] == "context:11:19"
 
 
+def test_found_identifiers_reveal_new_contexts(spark):
+    # Made-up people: account numbers found beside addresses also stand in a context without any address.
+    rows = [(i, f"the account holder u{i}@mail.example wrote") for i in range(60)]
+    rows += [(100 + i, f"the account holder ZX-4471{i} wrote") for i in range(8)] + [(200 + i, f"see passport number ZX-4471{i} here") for i in range(8)]
+    rows += [(300, "see passport number QQ-90817 here"), (301, "see the chapter QQ-90818 here")]
+    got = {x.doc_id: x.s for x in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", personal_data.span_list(F.col("spans")).alias("s")).collect()}
+    assert got[300] == "context:20:28" and got[301] == ""
+
+
 def test_benchmark_leaks(spark):
     items = [(i, prose(100 + i, 30), prose(200 + i, 4)) for i in range(40)] + [(40, None, "")]
     leaked = prose(5, 200) + " " + items[7][1].upper() + "\n" + items[7][2] + " " + prose(6, 200)
