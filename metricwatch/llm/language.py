@@ -24,10 +24,11 @@ UNKNOWN = "und"
 
 
 def fit_languages(labelled: DataFrame, vocabulary: str, per_language: int = TRAIN_PER_LANGUAGE) -> tuple[list[str], Lattice | None]:
-    """Learn from about ``per_language`` documents of each non-null ``lang``, chosen by a hash of their text."""
+    """Learn from about ``per_language`` distinct texts of each non-null ``lang``, chosen by their hash."""
     labelled = labelled.filter("lang is not null and text is not null").select("lang", "text")
-    sizes = labelled.groupBy("lang").count().select("lang", (F.lit(float(per_language)) / F.col("count")).alias("share"))
-    chosen = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < 1_000_003 * F.col("share"))
+    place = F.xxhash64("text")
+    sizes = labelled.groupBy("lang").agg(F.count_distinct(place).alias("n")).select("lang", (F.lit(float(per_language)) / F.col("n")).alias("share"))
+    chosen = labelled.join(F.broadcast(sizes), "lang").filter(F.pmod(place, F.lit(1_000_003)) < 1_000_003 * F.col("share")).select("lang", "text").distinct()
     counts = stage(word_counts(chosen))
     if counts.isEmpty():
         return [], None

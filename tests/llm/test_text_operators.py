@@ -209,6 +209,13 @@ def test_language_and_likelihood(spark):
     assert {x.doc_id: x.n_tokens for x in scored if x.doc_id >= 90} == {90: 1, 91: 2}
 
 
+def test_languages_with_few_distinct_texts_are_learned(spark):
+    texts = {"en": "the cat sat on the mat", "de": "der hund und die katze", "fr": "le chat est dans la maison", "es": "el perro come en la casa"}
+    copies = spark.createDataFrame([(t, lang) for lang, t in texts.items() for _ in range(200)], "text string, lang string")
+    names, _ = language.fit_languages(copies, lattice.default_vocabulary(), per_language=5)
+    assert names == sorted(texts)
+
+
 def test_word_offsets_in_slices():
     texts = pa.array(["a  b", None, "", "c"])
     from metricwatch.llm.text_arrays import flat_bytes, words
