@@ -1,10 +1,10 @@
 """Find benchmark items in training text: BM25 retrieval with block-max pruning, then an overlap check.
 
-The items form a small inverted index. Every passage of every document is a query against it.
-Weights are scaled so that an item's own text scores 1, and all items above a threshold are
-retrieved. A passage is scored in three steps, each only where the bound before it allows a
+The items form a small inverted index, long ones in parts that fit into a passage. Every passage of
+every document is a query against it. Weights are scaled so that a part's own text scores 1, and all
+parts above a threshold are retrieved. A passage is scored in three steps, each only where the bound before it allows a
 hit: the sum of its terms' largest weights, the same sum per block of items, and the real
-scores. Retrieved items are then compared with the document word for word.
+scores. The whole items of retrieved parts are then compared with the document word for word.
 
 The index is broadcast in parts of bounded size, and each part is matched with all documents.
 """
@@ -28,7 +28,7 @@ STEP_WORDS = 64  # a passage is two steps long, and passages overlap by one
 LEAST_SCORE = 0.5
 LEAST_OVERLAP = 0.75
 SHINGLE_WORDS = 5
-BLOCK_ITEMS = 16
+BLOCK_PARTS = 16
 PART_BYTES = 8 << 20
 K1, B = 1.2, 0.75
 LEAKS = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("score", T.DoubleType()), T.StructField("overlap", T.DoubleType())]))
@@ -48,15 +48,16 @@ def shingles(hashes: np.ndarray) -> set[bytes]:
 
 @dataclass
 class Index:
-    """Postings sorted by term, with each term's largest weight over all items and per block of items."""
+    """Postings of item parts sorted by term, with each term's largest weight over all parts and per block of parts."""
 
     item_ids: list
     questions: list
     answers: list
+    item_of: np.ndarray  # the item that each part belongs to
     terms: np.ndarray
     most: np.ndarray
     first: np.ndarray
-    item: np.ndarray
+    part: np.ndarray
     weight: np.ndarray
     block_first: np.ndarray
     block: np.ndarray
@@ -68,32 +69,34 @@ def build_index(items: pa.Table) -> Index | None:
     items = items.combine_chunks()
     column = lambda name: items.column(name).combine_chunks() if isinstance(items.column(name), pa.ChunkedArray) else items.column(name)
     (q, q_at), (a, a_at) = _word_hashes(column("question")), _word_hashes(column("answer"))
-    ids, questions, answers, counts = [], [], [], []
+    ids, questions, answers, item_of, parts = [], [], [], [], []
     for i, item_id in enumerate(items.column("item_id").to_pylist()):
         question, answer = q[q_at[i] : q_at[i + 1]], a[a_at[i] : a_at[i + 1]]
         if len(question) + len(answer):
             ids.append(item_id)
             questions.append(np.concatenate([question, answer]))
             answers.append(set(answer.tolist()))
-            counts.append(np.unique(questions[-1], return_counts=True))
+            parts += np.array_split(questions[-1], math.ceil(len(questions[-1]) / STEP_WORDS))
+            item_of += [len(ids) - 1] * (len(parts) - len(item_of))
     if not ids:
         return None
+    counts = [np.unique(x, return_counts=True) for x in parts]
     term = np.concatenate([t for t, _ in counts])
     times = np.concatenate([n for _, n in counts]).astype(float)
-    item = np.repeat(np.arange(len(ids)), [len(t) for t, _ in counts])
+    part = np.repeat(np.arange(len(parts)), [len(t) for t, _ in counts])
     terms, which, shared = np.unique(term, return_inverse=True, return_counts=True)
-    rarity = np.log(1 + (len(ids) - shared + 0.5) / (shared + 0.5))[which]
-    sizes = np.array([len(x) for x in questions], dtype=float)
-    weight = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[item] / sizes.mean()))
-    weight /= np.bincount(item, weight)[item]
-    order = np.lexsort((item, which))
-    which, item, weight = which[order], item[order], weight[order]
-    blocks, at = np.unique(which * (len(ids) // BLOCK_ITEMS + 1) + item // BLOCK_ITEMS, return_index=True)
+    rarity = np.log(1 + (len(parts) - shared + 0.5) / (shared + 0.5))[which]
+    sizes = np.array([len(x) for x in parts], dtype=float)
+    weight = rarity * times * (K1 + 1) / (times + K1 * (1 - B + B * sizes[part] / sizes.mean()))
+    weight /= np.bincount(part, weight)[part]
+    order = np.lexsort((part, which))
+    which, part, weight = which[order], part[order], weight[order]
+    blocks, at = np.unique(which * (len(parts) // BLOCK_PARTS + 1) + part // BLOCK_PARTS, return_index=True)
     bounds = np.arange(len(terms) + 1)
     first = np.searchsorted(which, bounds)
     return Index(
-        ids, questions, answers, terms, np.maximum.reduceat(weight, first[:-1]), first, item, weight,
-        np.searchsorted(which[at], bounds), item[at] // BLOCK_ITEMS, np.maximum.reduceat(weight, at),
+        ids, questions, answers, np.array(item_of), terms, np.maximum.reduceat(weight, first[:-1]), first, part, weight,
+        np.searchsorted(which[at], bounds), part[at] // BLOCK_PARTS, np.maximum.reduceat(weight, at),
     )
 
 
@@ -110,7 +113,7 @@ def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def retrieve(index: Index, hashes: np.ndarray, first: np.ndarray, least: float = LEAST_SCORE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start word, item and score of every passage and item that score ``least`` or more.
+    """Start word, item part and score of every passage and part that score ``least`` or more.
 
     ``first`` gives each text's first word; a passage never crosses texts.
     """
@@ -133,7 +136,7 @@ def retrieve(index: Index, hashes: np.ndarray, first: np.ndarray, least: float =
 
     bound = np.bincount(passage, index.most[term], steps[-1] + 1)
     narrow(bound[passage] >= least)
-    n_blocks = len(index.item_ids) // BLOCK_ITEMS + 1
+    n_blocks = len(index.item_of) // BLOCK_PARTS + 1
     sizes = np.diff(index.block_first)[term]
     at = ragged_positions(index.block_first[term], sizes)
     open_blocks, bound = _sum_by(np.repeat(passage, sizes) * n_blocks + index.block[at], index.block_most[at])
@@ -141,13 +144,13 @@ def retrieve(index: Index, hashes: np.ndarray, first: np.ndarray, least: float =
     narrow(np.isin(passage, open_blocks // n_blocks))
     sizes = np.diff(index.first)[term]
     at = ragged_positions(index.first[term], sizes)
-    passage, item = np.repeat(passage, sizes), index.item[at]
-    inside = np.isin(passage * n_blocks + item // BLOCK_ITEMS, open_blocks)
-    hits, score = _sum_by(passage[inside] * len(index.item_ids) + item[inside], index.weight[at][inside])
+    passage, part = np.repeat(passage, sizes), index.part[at]
+    inside = np.isin(passage * n_blocks + part // BLOCK_PARTS, open_blocks)
+    hits, score = _sum_by(passage[inside] * len(index.item_of) + part[inside], index.weight[at][inside])
     hits, score = hits[score >= least - 1e-9], score[score >= least - 1e-9]
-    passage, item = hits // len(index.item_ids), hits % len(index.item_ids)
+    passage, part = hits // len(index.item_of), hits % len(index.item_of)
     text = np.searchsorted(steps, passage, side="right") - 1
-    return first[text] + np.maximum(passage - steps[text] - 1, 0) * STEP_WORDS, item, score
+    return first[text] + np.maximum(passage - steps[text] - 1, 0) * STEP_WORDS, part, score
 
 
 def find_leaks(index: Index, texts: pa.Array) -> list[list[dict]]:
@@ -155,7 +158,8 @@ def find_leaks(index: Index, texts: pa.Array) -> list[list[dict]]:
     hashes, first = _word_hashes(texts)
     found: list[dict] = [{} for _ in range(len(texts))]
     if len(hashes):
-        for start, item, score in zip(*(x.tolist() for x in retrieve(index, hashes, first))):
+        for start, part, score in zip(*(x.tolist() for x in retrieve(index, hashes, first))):
+            item = int(index.item_of[part])
             text = int(np.searchsorted(first, start, side="right")) - 1
             asked = index.questions[item]
             near = hashes[max(first[text], start - len(asked)) : min(first[text + 1], start + 2 * STEP_WORDS + len(asked))]

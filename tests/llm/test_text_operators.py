@@ -172,6 +172,13 @@ def test_benchmark_leaks(spark):
     assert {x.doc_id: [y.item_id for y in x.leaks] for x in found.collect()} == {1: [7], 2: [], 3: [], 4: []}
 
 
+def test_long_benchmark_items_are_found(spark):
+    items = spark.createDataFrame([(1, prose(11, 400), prose(12, 5)), (2, prose(13, 300), prose(14, 5))], "item_id long, question string, answer string")
+    copy, half = f"{prose(15, 150)} {prose(11, 400)} {prose(12, 5)} {prose(16, 90)}", prose(13, 150)
+    found = decontamination.with_leaks(spark.createDataFrame([(1, copy), (2, half)], "doc_id long, text string"), items).collect()
+    assert {x.doc_id: [(y.item_id, y.overlap) for y in x.leaks] for x in found} == {1: [(1, 1.0)], 2: []}
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces, weights = ["▁".encode(), b"a", b"b", b"ab", "▁a".encode()], np.array([1.0, 2, 3, 4, 5])
     p = weights / weights.sum() * (1 - lattice.STRAY)
