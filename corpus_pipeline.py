@@ -29,15 +29,17 @@ def drop_low_quality(spark: SparkSession, documents: DataFrame, data_dir: str) -
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """One document of each near-duplicate group, and every document without a group.
 
-    Rows that repeat an id are one document, of which one row stays; rows without an id stay.
+    Rows that repeat an id and its text are one document, of which one row stays; rows without an id stay.
     """
-    groups = stage(near_duplicates.similarity_components(documents).select("doc_id", "kept"))
-    kept = documents.join(groups.filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
-    repeated = stage(groups.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"))
+    key = ["doc_id", "text_key"]
+    groups = stage(near_duplicates.similarity_components(documents).select(*key, "kept"))
+    rows = _kept_whole(documents, "doc_id", near_duplicates.text_key().alias("text_key"))
+    kept = rows.join(groups.filter(~F.col("kept")).select(*key), key, "left_anti")
+    repeated = stage(groups.filter("doc_id is not null").groupBy(*key).count().filter("count > 1").select(*key))
     if not repeated.isEmpty():
-        again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        kept = kept.join(repeated, "doc_id", "left_anti").unionByName(again)
-    return kept.select(*documents.columns)
+        again = kept.join(repeated, key, "left_semi").dropDuplicates(key)
+        kept = kept.join(repeated, key, "left_anti").unionByName(again)
+    return kept.select(f"{_ROW}.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:

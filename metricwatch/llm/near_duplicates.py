@@ -87,13 +87,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id"),
+                    part.column("text_key"),
                     pa.array(np.diff(at)),
                     _signed(sums[0]),
                     _signed(sums[1]),
                     _binary(tokens.ravel(), np.arange(len(part) + 1) * TOKENS),
                     _binary(tokens.astype(np.uint8).ravel(), np.arange(len(part) + 1) * TOKENS),
                 ],
-                ["doc_id", "n_shingles", "digest_a", "digest_b", "tokens", "sketch"],
+                ["doc_id", "text_key", "n_shingles", "digest_a", "digest_b", "tokens", "sketch"],
             )
 
 
@@ -101,7 +102,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             sets, at = shingle_sets(part.column("text"))
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), _binary(sets, at)], ["id", "set"])
+            yield pa.RecordBatch.from_arrays([part.column("id"), _binary(sets, at)], ["id", "set"])
 
 
 def _token(position: Column) -> Column:
@@ -226,10 +227,10 @@ def flat_sizes(column: pa.Array) -> np.ndarray:
 
 
 class _Join:
-    """One similarity join: signatures of the classes and the links found so far."""
+    """One similarity join: a document of each class and the links found so far."""
 
-    def __init__(self, documents: DataFrame, classes: DataFrame):
-        self.documents, self.classes, self.links = documents, classes, []
+    def __init__(self, documents: DataFrame, named: DataFrame):
+        self.documents, self.named, self.links = documents, named, []
         self.components: DataFrame | None = None
 
     def unjoined(self, nodes: DataFrame) -> DataFrame:
@@ -242,8 +243,8 @@ class _Join:
 
     def sets_of(self, pairs: DataFrame) -> DataFrame:
         """Full shingle sets of all classes named in the pairs."""
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        rows = self.documents.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
+        wanted = self.named.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+        rows = self.documents.join(wanted, ["doc_id", "text_key"]).select("id", "text")
         return stage(rows.mapInArrow(_sets, "id long, set binary").dropDuplicates(["id"]))
 
     def add(self, links: DataFrame) -> None:
@@ -267,22 +268,30 @@ def _sized(nodes: DataFrame) -> DataFrame:
     return stage(nodes.join(nodes.groupBy("node").agg(F.count(F.lit(1)).alias("size")).filter("size > 1"), "node"))
 
 
+def text_key() -> Column:
+    """Tells rows that repeat an id apart by their text."""
+    return F.xxhash64(F.col("text").cast("string"))
+
+
 def similarity_components(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of documents with ``doc_id, text``.
+    """``doc_id, text_key, n_shingles, component_id, kept`` for every row of documents with ``doc_id, text``.
 
     Texts are similar if at least 75 % of the union of their shingles is common to both. A text
     under five words is one shingle; a null text or one without words has none and is similar
-    to nothing. Ids that repeat with different texts are linked by all their texts; rows without an
-    id join only the component of an equal text, and are kept.
+    to nothing. A component is named by its smallest id, and one id and text of it is kept. Different
+    texts under one id are separate documents, each in the component of its own text. Rows without
+    an id join only the component of an equal text, and are kept.
     """
     spark = documents.sparkSession
     ship_package(spark)
-    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stage(documents.mapInArrow(_signatures, "doc_id long, n_shingles long, digest_a long, digest_b long, tokens binary, sketch binary"))
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), text_key().alias("text_key"))
+    signed = stage(documents.mapInArrow(_signatures, "doc_id long, text_key long, n_shingles long, digest_a long, digest_b long, tokens binary, sketch binary"))
     digest = ["digest_a", "digest_b", "n_shingles"]
-    same_set = stage(signed.filter("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("id")))
-    classes = stage(signed.join(same_set.withColumnRenamed("id", "doc_id"), [*digest, "doc_id"], "left_semi").select(F.col("doc_id").alias("id"), "tokens", "sketch").dropDuplicates(["id"]))
-    join = _Join(documents, classes)
+    least = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "text_key")))
+    same_set = stage(signed.filter("n_shingles > 0").groupBy(*digest).agg(least.alias("least")).withColumn("id", F.monotonically_increasing_id()))
+    named = same_set.filter("least is not null").select("id", "least.*")
+    classes = stage(signed.join(named, ["doc_id", "text_key"]).select("id", "tokens", "sketch").dropDuplicates(["id"]))
+    join = _Join(documents, named)
 
     roots = F.explode(F.array(*[F.lit(t) for t in range(TREES)]))
     nodes = _sized(_branch(classes.withColumn("tree", roots).withColumn("node", F.xxhash64("tree"))))
@@ -312,12 +321,14 @@ def similarity_components(documents: DataFrame) -> DataFrame:
     compared = groups.join(join.components, "id", "left").withColumn("component", F.coalesce("component", "id")).join(sets, "id")
     join.add(compared.select("node", "id", "component", "set").groupBy("node").applyInArrow(_compare_sets, "a long, b long"))
 
-    found = signed.select("doc_id", *digest).join(same_set, digest, "left")
-    found = found.join(join.components, "id", "left")
-    component = F.coalesce("component", "id", "doc_id")
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    grouped = same_set.join(join.components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    first = grouped.groupBy("component").agg(F.min("least").alias("first"))
+    grouped = stage(grouped.join(first, "component").select(*digest, "first"))
+    found = signed.select("doc_id", "text_key", *digest).join(grouped, digest, "left")
+    kept = F.col("doc_id").isNull() | F.col("first").isNull() | (F.struct("doc_id", "text_key") == F.col("first"))
+    return found.select("doc_id", "text_key", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"), kept.alias("kept"))
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether it is the one to keep."""
-    return similarity_components(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return similarity_components(spark.read.parquet(f"{data_dir}/documents.parquet")).drop("text_key")

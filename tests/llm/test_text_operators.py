@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from metricwatch.llm import (
     decontamination,
     language,
@@ -76,6 +77,16 @@ def test_near_duplicates(documents, rows):
     assert near_duplicates.similarity_components(documents.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id(spark):
+    a, b = prose(31, 100), prose(32, 100)
+    rows = [(1, a), (1, b), (1, b), (5, b + " more"), (6, a + " more"), (7, prose(33, 50)), (7, prose(34, 50))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.similarity_components(documents).collect()
+    assert sorted((x.doc_id, x.component_id, x.kept) for x in got) == [(1, 1, True)] * 3 + [(5, 1, False), (6, 1, False)] + [(7, 7, True)] * 2
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert sorted(map(tuple, kept)) == sorted([rows[0], rows[1], rows[5], rows[6]])
+
+
 def test_repeated_passages(documents, rows):
     first, marks = {}, []
     ordered = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
