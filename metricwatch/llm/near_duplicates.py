@@ -33,7 +33,7 @@ TOKENS = 96
 TREES = 14
 SMALL_NODE = 2000
 SPLIT_LEVELS = 3
-LEAST_ESTIMATE = 0.58
+LEAST_ESTIMATE = 0.5  # over five standard deviations below the similarity sought
 _ODD = mix64(np.arange(7, 7 + 2 * TOKENS, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 

@@ -87,6 +87,14 @@ def test_different_texts_under_one_id(spark):
     assert sorted(map(tuple, kept)) == sorted([rows[0], rows[1], rows[5], rows[6]])
 
 
+def test_low_estimates_are_compared():
+    tokens = np.zeros((2, near_duplicates.TOKENS), dtype=np.uint8)
+    tokens[1, :44] = 1  # 52 of 96 alike, as happens to a few pairs at similarity 0.75
+    node = pa.table({"id": [3, 8], "component": [3, 8], "sketch": [x.tobytes() for x in tokens]})
+    assert near_duplicates._closest(node).to_pylist()[0] == {"a": 3, "b": 8}
+    assert near_duplicates._unsettled(node).column("id").to_pylist() == [3, 8]
+
+
 def test_repeated_passages(documents, rows):
     first, marks = {}, []
     ordered = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
