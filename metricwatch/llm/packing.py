@@ -4,7 +4,7 @@ Each piece goes where the squared counts of open sequences per remaining gap bec
 (a new sequence is one of the choices). That keeps gaps of every size available, so few
 sequences end up partly filled.
 
-Pieces are dealt at random, by a hash of document and piece, to groups of bounded size, and
+Pieces are dealt at random, by a hash of document, piece and row, to groups of bounded size, and
 each group fills its own sequences. A group holds tens of thousands of pieces, so the few
 sequences left open at its end cost well under one percent.
 """
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.text_arrays import SPACE as _SPACE
 from metricwatch.llm.text_arrays import flat_bytes, prefix_hashes, ragged_positions, slices, span_hashes, words
-from metricwatch.session import ship_package
+from metricwatch.session import ship_package, stage
 
 CAPACITY = 2048
 END_ID = 0
@@ -188,7 +188,9 @@ def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
         base = table.column("group")[0].as_py() << 32
         return table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence + base)).append_column("offset", pa.array(offset))
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "start"), F.lit(groups)))
+    # The row number spreads rows without an id or with the same one. It is written first, so that a repeated task sees the same.
+    rows = stage(pieces.withColumn("_row", F.monotonically_increasing_id()))
+    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "_row"), F.lit(groups))).drop("_row")
     return dealt.groupBy("group").applyInArrow(run, f"{schema}, sequence_id long, offset long")
 
 

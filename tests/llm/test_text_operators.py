@@ -130,6 +130,12 @@ def test_packing_is_gapless_and_exact(documents, rows):
         assert ids == [*encoder.encode(text or "", add_special_tokens=False).ids, 0]
 
 
+def test_rows_without_id_are_packed_in_all_groups(spark):
+    pieces = spark.range(400).selectExpr("cast(null as long) as doc_id", "0 as piece", "0L as start", "5L as length")
+    groups = [x.sequence_id >> 32 for x in packing.pack(pieces, 4, 64).collect()]
+    assert len(groups) == 400 and all(60 < groups.count(g) < 140 for g in range(4))
+
+
 def test_secrets(spark):
     # Made-up credentials: one held by six owners, one by a single owner.
     live, copied = "Zk3" + "aB9" * 8, "AKIA" + "Q7" * 8
