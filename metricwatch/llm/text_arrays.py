@@ -74,6 +74,13 @@ def prefix_hashes(raw: np.ndarray, lower: bool = False) -> np.ndarray:
     return out
 
 
+def running_hashes(values: np.ndarray) -> np.ndarray:
+    """Running hash of a sequence of 64-bit values, for ``span_hashes`` over ranges of them."""
+    out = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power_table(_BASE, len(values)), out=out[1:])
+    return out
+
+
 def span_hashes(prefix: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Position-independent hash of each byte range [start, end)."""
     back = _power_table(_INVERSE, len(prefix))
