@@ -41,15 +41,15 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def _byte_ends(text: str, spans: list[tuple[int, int]], pieces: list[bytes]) -> np.ndarray:
-    """Byte position at which each token ends, from its character span or, inside a character, its decoded bytes."""
-    at = np.array(spans, dtype=np.int64).reshape(-1, 2)
-    sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    if not text.isascii():
-        width = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
-        at = np.append(0, np.cumsum(width))[at]
-    whole = np.diff(at, axis=1)[:, 0] == sizes
-    return np.where(whole, at[:, 1], np.cumsum(sizes))
+def _byte_ends(raw: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Byte position at which each token ends, from the character where it ends.
+
+    Tokens that end at the same character are parts of it: their decoded bytes (``sizes``) place them.
+    """
+    at = np.append(np.flatnonzero(raw & 0xC0 != 0x80), len(raw))[ends]
+    shared = np.append(np.diff(at) == 0, False)
+    shared[1:] |= shared[:-1]
+    return np.where(shared, np.cumsum(sizes), at)
 
 
 class _Pair:
@@ -72,22 +72,35 @@ class _Pair:
         ]
         self.known: dict[int, tuple] = {}
 
-    def encode(self, lines: list[str]) -> Iterator[tuple[list[int], np.ndarray, list[int], np.ndarray] | None]:
-        """Ids and byte ends of both tokenizers for lines that start with a blank; None if a line's bytes are not kept."""
+    def encode(self, lines: list[str]) -> tuple[list[bool], list[np.ndarray]]:
+        """For lines that start with a blank: whether both tokenizers keep all bytes of each, and the ids and byte ends of those laid end to end."""
         first = self.a.encode_batch(lines, add_special_tokens=False)
         second = self.b.encode([line[1:] for line in lines], return_type="offset_mapping", num_threads=1)
+        kept, text, at = [], [], 0
+        ids: tuple[list, list] = ([], [])
+        ends: tuple[list, list] = ([], [])
+        pieces: tuple[list, list] = ([], [])
         for line, x, y in zip(lines, first, second):
-            pieces_a, pieces_b = [self.bytes_a[i] for i in x.ids], [self.bytes_b[i] for i in y["ids"]]
-            data = line.encode()
-            if b"".join(pieces_a) != data or b"".join(pieces_b) != data:
-                yield None
-                continue
-            spans = [(a + 1 if k else 0, b + 1) for k, (a, b) in enumerate(y["offsets"])]  # the second doesn't count the first blank
-            yield x.ids, _byte_ends(line, x.offsets, pieces_a), y["ids"], _byte_ends(line, spans, pieces_b)
+            found = x.ids, y["ids"]
+            decoded = [self.bytes_a[i] for i in found[0]], [self.bytes_b[i] for i in found[1]]
+            kept.append(b"".join(decoded[0]) == b"".join(decoded[1]) == line.encode())
+            if kept[-1]:
+                for side, (offsets, start) in enumerate(((x.offsets, at), (y["offsets"], at + 1))):  # the second doesn't count the first blank
+                    ids[side].extend(found[side])
+                    pieces[side].extend(decoded[side])
+                    ends[side].extend([start + end for _, end in offsets])
+                text.append(line)
+                at += len(line)
+        raw = np.frombuffer("".join(text).encode(), np.uint8)
+        out = []
+        for side in (0, 1):
+            sizes = np.fromiter(map(len, pieces[side]), np.int64, len(pieces[side]))
+            out += [np.array(ids[side], np.int64), _byte_ends(raw, np.array(ends[side], np.int64), sizes)]
+        return kept, out
 
 
 def align(ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray, parts: np.ndarray) -> list[tuple]:
-    """For each part of a line (``parts``: their byte ends): token counts, number of groups, the groups as text, linked id pairs.
+    """For each part of the bytes (``parts``: their ends): token counts, number of groups, the groups as text, linked id pairs.
 
     Tokens overlap once for each stretch between neighbouring token ends of either side.
     """
@@ -111,29 +124,19 @@ def align(ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.n
     return out
 
 
-def _learn(pair: _Pair, keys: list[int], parts: list[str]) -> None:
-    """Encode and align new parts. Plain ones share lines: a blank, then text with no white space at either end."""
-    plain, single = [], []
-    for k, p in zip(keys, parts):
-        (single if p[1:2].isspace() or p[-1].isspace() else plain).append((k, p))
-    lines = [plain[i : i + LINE_PARTS] for i in range(0, len(plain), LINE_PARTS)] + [[x] for x in single]
-    again = []
-    for line, encoded in zip(lines, pair.encode(["".join(p for _, p in line) for line in lines])):
-        if encoded is None and len(line) > 1:
-            again += line
-        elif encoded is None:
-            pair.known[line[0][0]] = None
-        else:
-            ids_a, ends_a, ids_b, ends_b = encoded
-            bounds = np.cumsum([len(p.encode()) for _, p in line])
-            found = align(np.array(ids_a, np.int64), ends_a, np.array(ids_b, np.int64), ends_b, bounds)
-            pair.known.update(zip([k for k, _ in line], found))
-    for (k, p), encoded in zip(again, pair.encode([p for _, p in again]) if again else ()):
-        if encoded is None:
-            pair.known[k] = None
-        else:
-            ids_a, ends_a, ids_b, ends_b = encoded
-            pair.known[k] = align(np.array(ids_a, np.int64), ends_a, np.array(ids_b, np.int64), ends_b, np.array([len(p.encode())]))[0]
+def _learn(pair: _Pair, parts: list[tuple[int, str, int]]) -> None:
+    """Encode and align new parts (key, text, bytes). Plain ones share lines: a blank, then text with no white space at either end."""
+    plain = [x for x in parts if not (x[1][1:2].isspace() or x[1][-1].isspace())]
+    lines = [plain[i : i + LINE_PARTS] for i in range(0, len(plain), LINE_PARTS)]
+    lines += [[x] for x in parts if x[1][1:2].isspace() or x[1][-1].isspace()]
+    while lines:
+        kept, encoded = pair.encode(["".join(p for _, p, _ in line) for line in lines])
+        whole = [x for line, k in zip(lines, kept) if k for x in line]
+        found = align(*encoded, np.cumsum([n for *_, n in whole], dtype=np.int64))
+        pair.known.update(zip([key for key, *_ in whole], found))
+        broken = [line for line, k in zip(lines, kept) if not k]
+        pair.known.update((line[0][0], None) for line in broken if len(line) == 1)
+        lines = [[x] for line in broken if len(line) > 1 for x in line]
 
 
 def _cuts(raw: np.ndarray) -> np.ndarray:
@@ -168,8 +171,8 @@ def _slice(pair: _Pair, batch: pa.RecordBatch) -> pa.RecordBatch:
         pair.known.clear()
     new = [i for i, k in enumerate(keys) if k not in pair.known]
     if new:
-        whole = data.tobytes()
-        _learn(pair, [keys[i] for i in new], [whole[a:b].decode() for a, b in zip(starts[at[new]].tolist(), ends[at[new]].tolist())])
+        whole, a, b = data.tobytes(), starts[at[new]].tolist(), ends[at[new]].tolist()
+        _learn(pair, [(keys[i], whole[x:y].decode(), y - x) for i, x, y in zip(new, a, b)])
     found = [pair.known[k] for k in keys]
     broken = np.array([x is None for x in found], dtype=bool)
     sizes = np.array([(0, 0, 0, 0) if x is None else x[:4] for x in found], dtype=np.int64).reshape(-1, 4)
@@ -248,7 +251,7 @@ def tokenizer_alignment(documents: DataFrame, byte_level: str, pieces: str) -> D
     aligned = stage(aligned_texts(documents, byte_level, pieces).withColumn("row", F.monotonically_increasing_id()))
     counts = stage(pair_counts(aligned))
     links = aligned.select("row", F.explode(F.arrays_zip("pairs", "times")).alias("x")).select("row", F.col("x.pairs").alias("pair"), F.col("x.times").alias("n"))
-    sums = links.join(counts, "pair").groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("n"))).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum"))
+    sums = links.hint("merge").join(counts, "pair").groupBy("row").agg(F.sum(F.when(F.col("best"), F.col("n"))).alias("n_best"), F.sum(F.col("n") * F.col("count")).alias("count_sum"))
     zero = lambda c: F.coalesce(c, F.lit(0).cast("long")).alias(c)
     columns = ["doc_id", "n_a", "n_b", "n_groups", "n_links"]
     return aligned.drop("pairs", "times").join(sums, "row", "left").select(*columns, zero("n_best"), zero("count_sum"), "groups_sha256")
