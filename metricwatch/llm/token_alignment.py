@@ -7,13 +7,14 @@ linked in the corpus tells which id of one vocabulary corresponds best to one of
 * Positions come from the byte-level tokenizer's character offsets and the other's piece offsets. A
   token that is only part of a character has no position of its own there, so it takes the length of
   its decoded bytes.
-* Neither tokenizer joins a word with the blank before the next one. So a text is cut there, each
-  distinct cut is encoded and aligned once per task, and texts are put together from the results.
+* Neither tokenizer joins a word with the blank or line end before the next one. So texts are cut there,
+  each distinct part is encoded and aligned once in a while, and texts are put together from the results.
 * Links are counted by id pair in one aggregation, and the counts are joined back to the texts' own pairs.
 """
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 from collections.abc import Iterator
@@ -27,8 +28,9 @@ from metricwatch.llm.text_arrays import flat_bytes, prefix_hashes, ragged_positi
 from metricwatch.session import ship_package, stage
 
 LINE_PARTS = 64
-CACHED_PARTS = 250_000
-BLANK = 0x20
+CACHED_PARTS = 400_000
+BLANK, NEWLINE = 0x20, 0x0A
+LEAD = (None, " a", 2)  # a part that may stand before any other
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = True
 _ENCODERS: dict[tuple[str, str], "_Pair"] = {}
@@ -70,7 +72,9 @@ class _Pair:
             bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i) else self.b.id_to_piece(i).replace("▁", " ").encode()
             for i in range(self.b.get_piece_size())
         ]
-        self.known: dict[int, tuple] = {}
+        # A text may be cut before a blank or line end that no piece holds after another character.
+        self.marks = [m for m in (BLANK, NEWLINE) if not any(m in p.lstrip(b" ") for p in self.bytes_b if len(p) > 1)]
+        self.known: dict[int | None, tuple | None] = {}
 
     def encode(self, lines: list[str]) -> tuple[list[bool], list[np.ndarray]]:
         """For lines that start with a blank: whether both tokenizers keep all bytes of each, and the ids and byte ends of those laid end to end."""
@@ -125,26 +129,30 @@ def align(ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.n
 
 
 def _learn(pair: _Pair, parts: list[tuple[int, str, int]]) -> None:
-    """Encode and align new parts (key, text, bytes). Plain ones share lines: a blank, then text with no white space at either end."""
-    plain = [x for x in parts if not (x[1][1:2].isspace() or x[1][-1].isspace())]
-    lines = [plain[i : i + LINE_PARTS] for i in range(0, len(plain), LINE_PARTS)]
-    lines += [[x] for x in parts if x[1][1:2].isspace() or x[1][-1].isspace()]
+    """Encode and align new parts (key, text, bytes).
+
+    Parts share lines that start with a word of their own. Only a part with white space after its first
+    blank starts its line itself, and one that ends in white space has nothing after it.
+    """
+    shared = [x for x in parts if not (x[1][1:2].isspace() or x[1][-1].isspace())]
+    lines = [[LEAD, *shared[i : i + LINE_PARTS]] for i in range(0, len(shared), LINE_PARTS)]
+    lines += [[x] if x[1][1:2].isspace() else [LEAD, x] for x in parts if x[1][1:2].isspace() or x[1][-1].isspace()]
     while lines:
         kept, encoded = pair.encode(["".join(p for _, p, _ in line) for line in lines])
         whole = [x for line, k in zip(lines, kept) if k for x in line]
         found = align(*encoded, np.cumsum([n for *_, n in whole], dtype=np.int64))
         pair.known.update(zip([key for key, *_ in whole], found))
         broken = [line for line, k in zip(lines, kept) if not k]
-        pair.known.update((line[0][0], None) for line in broken if len(line) == 1)
-        lines = [[x] for line in broken if len(line) > 1 for x in line]
+        pair.known.update((line[-1][0], None) for line in broken if len(line) <= 2)
+        lines = [[LEAD, x] for line in broken if len(line) > 2 for x in line[1:]]
 
 
-def _cuts(raw: np.ndarray) -> np.ndarray:
-    """Blanks between two characters that are surely no white space. Both tokenizers start a token there."""
+def _cuts(raw: np.ndarray, marks: list[int]) -> np.ndarray:
+    """Blanks and line ends (``marks``) between two characters that are surely no white space. Both tokenizers start a token there."""
     if len(raw) < 3:
         return np.zeros(0, np.int64)
     padded = np.concatenate([np.full(3, BLANK, np.uint8), raw, np.full(3, BLANK, np.uint8)])
-    at = np.flatnonzero(raw == BLANK) + 3
+    at = np.flatnonzero(np.isin(raw, marks)) + 3
     a, b, c, d, e = (padded[at + k] for k in (-3, -2, -1, 1, 2))
     # White space beyond ASCII: C2 85, C2 A0, and characters that start with E1 9A, E2 80, E2 81 or E3 80.
     wide = lambda x, y: (x >= 0xE1) & (x <= 0xE3) & ((y == 0x9A) | (y == 0x80) | (y == 0x81))
@@ -160,7 +168,7 @@ def _slice(pair: _Pair, batch: pa.RecordBatch) -> pa.RecordBatch:
     data = np.full(len(raw) + len(batch), BLANK, dtype=np.uint8)
     data[np.arange(len(raw)) + np.repeat(np.arange(len(batch)) + 1, np.diff(offsets))] = raw
     offsets = offsets + np.arange(len(offsets))
-    inner = _cuts(data)
+    inner = _cuts(data, pair.marks)
     starts = np.union1d(inner[~np.isin(inner + 1, offsets)], offsets[filled])
     text_of = np.searchsorted(offsets, starts, side="right") - 1
     ends = np.append(starts[1:], offsets[-1])
@@ -172,7 +180,9 @@ def _slice(pair: _Pair, batch: pa.RecordBatch) -> pa.RecordBatch:
     new = [i for i, k in enumerate(keys) if k not in pair.known]
     if new:
         whole, a, b = data.tobytes(), starts[at[new]].tolist(), ends[at[new]].tolist()
+        gc.disable()  # the many small tuples made here hold no cycles to look for
         _learn(pair, [(keys[i], whole[x:y].decode(), y - x) for i, x, y in zip(new, a, b)])
+        gc.enable()
     found = [pair.known[k] for k in keys]
     broken = np.array([x is None for x in found], dtype=bool)
     sizes = np.array([(0, 0, 0, 0) if x is None else x[:4] for x in found], dtype=np.int64).reshape(-1, 4)
