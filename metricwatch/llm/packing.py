@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from metricwatch.llm.text_arrays import SPACE as _SPACE
 from metricwatch.llm.text_arrays import flat_bytes, prefix_hashes, ragged_positions, slices, span_hashes, words
-from metricwatch.session import ship_package, stage
+from metricwatch.session import ship_package
 
 CAPACITY = 2048
 END_ID = 0
@@ -120,15 +120,22 @@ def _pieces(batch: pa.RecordBatch, path: str, capacity: int) -> pa.RecordBatch:
     bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int64) * 4
     binary = pa.Array.from_buffers(pa.large_binary(), len(doc), [None, pa.py_buffer(bounds), pa.py_buffer(stream)])
     return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id").take(pa.array(doc)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), binary.cast(pa.binary())],
-        ["doc_id", "piece", "start", "length", "ids"],
+        [
+            *[batch.column(c).take(pa.array(doc)) for c in ("doc_id", "document")],
+            pa.array(piece, pa.int32()),
+            pa.array(start),
+            pa.array(length),
+            binary.cast(pa.binary()),
+        ],
+        ["doc_id", "document", "piece", "start", "length", "ids"],
     )
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """Token ids of every document, followed by an end id, cut into pieces of at most ``capacity``.
 
-    Returns ``doc_id, piece, start, length, ids`` (little-endian unsigned 32-bit). A null or
+    Returns ``doc_id, document, piece, start, length, ids`` (little-endian unsigned 32-bit); ``document``
+    numbers the rows, which should come from a table and not from a shuffle, so that a repeated task numbers them alike. A null or
     empty text is a piece that holds the end id alone. Only documents longer than the capacity
     are cut. Other input columns are ignored; repeated rows are separate documents.
     ``tokenizer`` is a tokenizer file found under that path on every machine.
@@ -140,8 +147,8 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY)
             for part in slices(batch):
                 yield _pieces(part, tokenizer, capacity)
 
-    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return columns.mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+    columns = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.monotonically_increasing_id().alias("document"))
+    return columns.mapInArrow(run, "doc_id long, document long, piece int, start long, length long, ids binary")
 
 
 def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -175,23 +182,22 @@ def fill_sequences(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
 
 def pack(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id, piece, length``; other columns pass through.
+    """Replace ``document`` by ``sequence_id`` and ``offset`` in pieces with ``document, piece, length``; other columns pass through.
 
     ``groups`` is the number of groups that fill their sequences independently. Offsets in a
-    sequence have no gaps, and no sequence exceeds ``capacity``.
+    sequence have no gaps, and no sequence exceeds ``capacity``. Pieces are dealt by the number of their
+    document, which spreads rows without an id or with the same one.
     """
     ship_package(pieces.sparkSession)
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema if f.name != "document")
 
-    def run(table: pa.Table) -> pa.Table:
+    def run(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        table = table.sort_by([("document", "ascending"), ("piece", "ascending")]).drop_columns(["document"])
         sequence, offset = fill_sequences(table.column("length").to_numpy(), capacity)
-        base = table.column("group")[0].as_py() << 32
-        return table.drop_columns(["group"]).append_column("sequence_id", pa.array(sequence + base)).append_column("offset", pa.array(offset))
+        return table.append_column("sequence_id", pa.array(sequence + (key[0].as_py() << 32))).append_column("offset", pa.array(offset))
 
-    # The row number spreads rows without an id or with the same one. It is written first, so that a repeated task sees the same.
-    rows = stage(pieces.withColumn("_row", F.monotonically_increasing_id()))
-    dealt = rows.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "_row"), F.lit(groups))).drop("_row")
-    return dealt.groupBy("group").applyInArrow(run, f"{schema}, sequence_id long, offset long")
+    group = F.pmod(F.xxhash64("document", "piece"), F.lit(groups))
+    return pieces.groupBy(group).applyInArrow(run, f"{schema}, sequence_id long, offset long")
 
 
 def group_count(documents: DataFrame) -> int:
@@ -204,5 +210,5 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer: str | None =
     """Where each piece of each document goes: one row per piece, with a checksum of its token ids."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    pieces = token_pieces(documents, tokenizer).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    pieces = token_pieces(documents, tokenizer).select("doc_id", "document", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
     return pack(pieces, group_count(documents))

@@ -131,7 +131,7 @@ def test_packing_is_gapless_and_exact(documents, rows):
 
 
 def test_rows_without_id_are_packed_in_all_groups(spark):
-    pieces = spark.range(400).selectExpr("cast(null as long) as doc_id", "0 as piece", "0L as start", "5L as length")
+    pieces = spark.range(400).selectExpr("cast(null as long) as doc_id", "id as document", "0 as piece", "0L as start", "5L as length")
     groups = [x.sequence_id >> 32 for x in packing.pack(pieces, 4, 64).collect()]
     assert len(groups) == 400 and all(60 < groups.count(g) < 140 for g in range(4))
 
