@@ -13,8 +13,9 @@ very many documents share leaves a task about once. What is open is grouped by a
 windows are sorted, and the smallest document id among equal windows decides. Repeats come back as
 runs, not as single bytes.
 
-Anchors that several documents share are sent to all tasks as a bit set of fixed size. In a
-larger corpus it lets more windows through for comparison, which doesn't change the result.
+Anchors that several documents share are sent to all tasks as a bit set, and so are the texts with
+repeats, since only these meet their runs in a join. Both sets are sized from the number of their members. They stop
+growing at 128 MB; beyond, they let more windows and texts through, which doesn't change the result.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ from metricwatch.session import ship_package, stage
 
 WINDOW = 50
 GRAM = 20
-BITS = 1 << 27
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
+BITS_EACH = 8
 GROUP_TEXT_BYTES = 3 << 20
 
 
@@ -130,6 +132,25 @@ def _clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+class _Members:
+    """A bit set of hashed numbers that every task holds. It may answer yes for others too, never no for a member."""
+
+    def __init__(self, numbers: DataFrame, column: str):
+        self.size = LEAST_BITS
+        while self.size < min(BITS_EACH * numbers.count(), MOST_BITS):
+            self.size *= 2
+        placed = numbers.select(F.pmod(column, F.lit(self.size)).alias("bit"))
+        mask = F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")
+        packed = placed.groupBy(F.expr("cast(bit div 32 as int)").alias("word")).agg(mask).toArrow()
+        bits = np.zeros(self.size // 32, dtype=np.uint32)
+        bits[packed.column("word").to_numpy()] = packed.column("bits").to_numpy().astype(np.uint32)
+        self.bits = numbers.sparkSession.sparkContext.broadcast(bits)
+
+    def holds(self, numbers: np.ndarray) -> np.ndarray:
+        place = numbers.view(np.int64) % self.size
+        return (self.bits.value[place // 32] >> (place % 32).astype(np.uint32)) & np.uint32(1) == 1
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` (the remaining bytes) for every row.
 
@@ -150,20 +171,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     firsts = rows.filter(~F.col("copy"))
     anchors = firsts.select("doc", "text").mapInArrow(_anchors, "anchor long, doc long")
     shared = anchors.groupBy("anchor").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).filter("a < b")
-    placed = shared.select(F.pmod("anchor", F.lit(BITS)).alias("bit"))
-    mask = F.expr("bit_or(shiftleft(1L, cast(bit % 32 as int)))").alias("bits")
-    packed = placed.groupBy(F.expr("cast(bit div 32 as int)").alias("word")).agg(mask).toArrow()
-    bits = np.zeros(BITS // 32, dtype=np.uint32)
-    bits[packed.column("word").to_numpy()] = packed.column("bits").to_numpy().astype(np.uint32)
-    known = spark.sparkContext.broadcast(bits)
+    known = _Members(stage(shared.select("anchor")), "anchor")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 raw, offsets = flat_bytes(part.column("text"))
                 text, start, n, anchor = stretches(raw, offsets)
-                place = (anchor.view(np.int64) % BITS).astype(np.int64)
-                keep = (known.value[place // 32] >> (place % 32).astype(np.uint32)) & np.uint32(1) == 1
+                keep = known.holds(anchor)
                 text, start, n, anchor = text[keep], start[keep], n[keep], anchor[keep]
                 sizes = n + WINDOW - 1
                 data = raw[ragged_positions(start, sizes)]
@@ -196,11 +211,26 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     group = F.pmod(F.xxhash64("anchor"), F.lit(max(1, math.ceil(size / GROUP_TEXT_BYTES)))).alias("group")
     found = firsts.select("doc", "key", "text").mapInArrow(compared, "anchor long, doc long, key long, start long, end long, bytes binary")
     runs = found.select(group, "doc", "key", "start", "end", "bytes").groupBy("group").applyInArrow(_repeats, "doc long, key long, start long, end long")
-    per_text = runs.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-    cleaned = firsts.join(per_text, ["doc", "key"], "left").select("doc_id", "text", "copy", "runs")
-    copies = rows.filter("copy").select("doc_id", "text", "copy")
-    cleaned = cleaned.unionByName(copies, allowMissingColumns=True)
-    return cleaned.mapInArrow(_clean, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
+    per_text = stage(runs.groupBy("doc", "key").agg(F.collect_list(F.struct("start", "end")).alias("runs")))
+    changed = _Members(per_text, "key")
+
+    def repeating(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(changed.holds(batch.column("key").to_numpy())))
+
+    def unchanged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Copies, which go whole, and first texts without repeats."""
+        for batch in batches:
+            copy = batch.column("copy").to_numpy(zero_copy_only=False)
+            yield batch.filter(pa.array(copy | ~changed.holds(batch.column("key").to_numpy())))
+
+    fields = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    some = firsts.select("doc_id", "doc", "key", "text", "copy").mapInArrow(repeating, "doc_id long, doc long, key long, text string, copy boolean")
+    some = some.join(per_text, ["doc", "key"], "left").select("doc_id", "text", "copy", "runs").mapInArrow(_clean, fields)
+    none = F.lit(None).cast("array<struct<start: long, end: long>>").alias("runs")
+    whole = rows.select("doc_id", "key", "text", "copy", none)
+    rest = whole.mapInArrow(lambda batches: _clean(unchanged(batches)), fields)
+    return some.unionByName(rest)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
