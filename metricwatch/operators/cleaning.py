@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricwatch.functions.parsing import label_value, metric_value, reading_time
@@ -13,7 +13,9 @@ CLEAN_COLUMNS = ["line_id", TIME, ENTITY, *BASE_METRICS, LABEL]
 
 
 def drop_keyless_rows(raw: DataFrame) -> DataFrame:
-    """Parse the reading time; drop rows without a parseable time or a server id."""
+    """Parse the reading time; drop rows without a parseable time or a server id. Unlabelled tables get the label 0."""
+    if LABEL not in raw.columns:
+        raw = raw.withColumn(LABEL, F.lit("0"))
     return raw.withColumn("_ts", reading_time(TIME)).filter(F.col("_ts").isNotNull() & F.col(ENTITY).isNotNull())
 
 
@@ -45,19 +47,24 @@ def metric_medians(typed: DataFrame) -> DataFrame:
     )
 
 
-def impute_and_clip(typed: DataFrame, medians: DataFrame) -> DataFrame:
-    """Fill nulls with the medians (taken before clipping), then clamp to the legal ranges."""
-    med = medians.first()  # one row of six medians: they enter the plan as literals
+def fill_and_clip(typed: DataFrame, fallback: dict[str, Column]) -> DataFrame:
+    """Fill null metrics with their fallback, then clamp to the legal ranges."""
     filled = {}
     for m in BASE_METRICS:
         lo, hi = METRIC_RANGES[m]
-        v = F.greatest(F.coalesce(F.col(m), F.lit(med[f"_med_{m}"]).cast("double")), F.lit(lo))
+        v = F.greatest(F.coalesce(F.col(m), fallback[m]), F.lit(lo))
         if hi is not None:
             v = F.least(v, F.lit(hi))
         filled[m] = v
     return typed.withColumns(filled)
 
 
+def impute_and_clip(typed: DataFrame, medians: DataFrame) -> DataFrame:
+    """Fill nulls with the medians (taken before clipping), then clamp to the legal ranges."""
+    med = medians.first()  # one row of six medians: they enter the plan as literals
+    return fill_and_clip(typed, {m: F.lit(med[f"_med_{m}"]).cast("double") for m in BASE_METRICS})
+
+
 def clean_readings(raw: DataFrame, stage=None) -> DataFrame:
     """Raw metric rows to one typed, deduplicated, imputed and clipped row per reading.
 

@@ -199,13 +199,16 @@ def evaluate_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return confusion_metrics(scored.rollup("date"), F.col(LABEL) == 1, F.col("prediction") == "anomaly")
 
 
-def confusion_metrics(grouped, actual: F.Column, predicted: F.Column) -> DataFrame:
-    """tp, fp, fn, tn and the derived rates (6 decimals, 0 on a zero denominator)."""
+def confusion_metrics(grouped, actual: F.Column, predicted: F.Column, *others: F.Column) -> DataFrame:
+    """tp, fp, fn, tn and the derived rates (6 decimals, 0 on a zero denominator), after the aggregates ``others``.
+
+    Rows of which ``actual`` is null count in none of them.
+    """
     tp = F.count_if(actual & predicted)
     fp = F.count_if(~actual & predicted)
     fn = F.count_if(actual & ~predicted)
     tn = F.count_if(~actual & ~predicted)
-    counted = grouped.agg(tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), tn.alias("tn"))
+    counted = grouped.agg(*others, tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), tn.alias("tn"))
 
     def ratio(num, den):
         return F.round(F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0)), 6)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from metricwatch.operators.admission import admit_and_score
 from metricwatch.plans.requests import SCORED_REQUEST_COLUMNS
@@ -33,9 +34,10 @@ def start_detect(requests: DataFrame, out_dir: str, available_now: bool = True):
     return sink(accepted, "accepted", "date"), sink(rejected, "quarantine")
 
 
-def read_detect_output(spark: SparkSession, out_dir: str) -> DataFrame:
-    accepted = spark.read.parquet(f"{out_dir}/accepted").select(*SCORED_REQUEST_COLUMNS)
-    rejected = spark.read.parquet(f"{out_dir}/quarantine").select(*SCORED_REQUEST_COLUMNS)
+def read_detect_output(spark: SparkSession, out_dir: str, schema: StructType) -> DataFrame:
+    """Accepted and rejected rows written so far; either may have none yet."""
+    accepted = spark.read.schema(schema).parquet(f"{out_dir}/accepted").select(*SCORED_REQUEST_COLUMNS)
+    rejected = spark.read.schema(schema).parquet(f"{out_dir}/quarantine").select(*SCORED_REQUEST_COLUMNS)
     return accepted.unionByName(rejected)
 
 
@@ -43,5 +45,6 @@ def stream_detect(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Score the request stream to its end (resuming from the checkpoint) and return all output."""
     configure_session(spark)
     out_dir = out_dir or job_dir(spark, "stream_detect", data_dir)
-    run_to_end(*start_detect(table_stream(spark, data_dir, "detect_requests"), out_dir))
-    return read_detect_output(spark, out_dir)
+    requests = table_stream(spark, data_dir, "detect_requests")
+    run_to_end(*start_detect(requests, out_dir))
+    return read_detect_output(spark, out_dir, admit_and_score(requests).select(*SINK_COLUMNS).schema)
