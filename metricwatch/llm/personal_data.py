@@ -11,6 +11,7 @@ introduce is then reported too.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 
@@ -29,7 +30,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*")
+# Words with a digit. A search starts only where a word does, and reads a word without digits once.
+_TOKEN = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*")
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -82,6 +84,11 @@ def _context(text: str, start: int) -> str:
     return " ".join([*["\n"] * (2 - len(found) if line_break or not begin else 0), *found])
 
 
+def _value(found: str) -> str:
+    """What stands for a string in counts: itself, or a digest if it is long."""
+    return found if len(found) <= 100 else hashlib.sha256(found.encode()).hexdigest()
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["base", "others"]
     spans = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32()), ("context", pa.string()), ("value", pa.string())]))
@@ -90,7 +97,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in batch.column("text"):
             text = text.as_py() or ""
             base = pattern_spans(text)
-            describe = lambda s, k, e: {"start": s, "kind": k, "end": e, "context": _context(text, s), "value": text[s:e][:100]}
+            describe = lambda s, k, e: {"start": s, "kind": k, "end": e, "context": _context(text, s), "value": _value(text[s:e])}
             columns[0].append([describe(*x) for x in base])
             others, k = [], 0
             for m in _TOKEN.finditer(text) if re.search("[0-9]", text) else ():

@@ -10,6 +10,8 @@ All work is DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,22 +20,25 @@ from metricwatch.session import stage
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
-MIXED = r"[A-Za-z0-9+/_=-]{24,}"
+# Whole tokens only, each matched once: the look-behind comes first, and nothing is given back.
+MIXED = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}+"
+MIXED_CLASSES = ("[0-9]", "[a-z]", "[A-Z]")
 KINDS = ("assign", "access", "hex", "mixed")
 EXAMPLE_OWNERS = 5
 REDACTED = "[secret]"
 
 
-def pattern_spans(text: Column, pattern: str, kind: int, value_group: int = 0, least: int = 1) -> Column:
+def pattern_spans(text: Column, pattern: str, kind: int, value_group: int = 0, least: int = 1, classes: tuple[str, ...] = ()) -> Column:
     """Every leftmost non-overlapping match as ``start, kind, end, value`` (code points, value hashed).
 
-    Matches whose ``value_group`` is shorter than ``least`` are dropped but still use up their text.
+    Matches whose ``value_group`` is shorter than ``least`` or lacks one of the ``classes`` are dropped but still use up their text.
     """
     gaps = F.split(text, pattern, -1)
+    size = lambda value: reduce(lambda n, c: F.when(value.rlike(c), n).otherwise(0), classes, F.length(value))
     found = F.zip_with(
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)),
-        lambda match, value: F.struct(F.length(match).alias("size"), F.length(value).alias("value_size"), F.xxhash64(value).alias("value")),
+        lambda match, value: F.struct(F.length(match).alias("size"), size(value).alias("value_size"), F.xxhash64(value).alias("value")),
     )
     spans = "array<struct<start:int,kind:int,end:int,value:bigint>>"
     measured = F.zip_with(F.transform(gaps, F.length), found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
@@ -55,7 +60,6 @@ def pattern_spans(text: Column, pattern: str, kind: int, value_group: int = 0, l
 def find_candidates(documents: DataFrame) -> DataFrame:
     """Null text counts as empty. Add ``base`` (named patterns) and ``mixed`` (long mixed tokens outside them) to every row."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    mixed = rf"(?=[A-Za-z0-9+/_=-]*[0-9])(?=[A-Za-z0-9+/_=-]*[a-z])(?=[A-Za-z0-9+/_=-]*[A-Z])(?<![A-Za-z0-9+/_=-]){MIXED}"
     found = documents.withColumn(
         "base",
         F.sort_array(
@@ -65,7 +69,7 @@ def find_candidates(documents: DataFrame) -> DataFrame:
                 pattern_spans(text, HEX, 2),
             )
         ),
-    ).withColumn("mixed", F.when(text.rlike(MIXED), pattern_spans(text, mixed, 3)).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,value:bigint>>")))
+    ).withColumn("mixed", pattern_spans(text, MIXED, 3, classes=MIXED_CLASSES))
     apart = lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
     return found.withColumn("mixed", F.filter("mixed", apart))
 
