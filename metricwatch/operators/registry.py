@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+EVENT_SCHEMA = (
+    "event_seq long, event_time timestamp, version string, stage string, "
+    "metrics struct<precision:double, recall:double, f1_score:double, false_positive_rate:double>, training_rows long"
+)
 MIN_RECALL = 0.75
 MAX_FALSE_POSITIVE_RATE = 0.1
 
@@ -66,3 +70,13 @@ def production_version(events: DataFrame) -> str | None:
     """The version in production after the last event (the registry is small)."""
     row = registry_state(events).orderBy(F.col("event_seq").desc()).select("production_version").first()
     return row[0] if row else None
+
+
+def version_stages(events: DataFrame) -> DataFrame:
+    """``version, stage`` after the last event: Production for the version in force, Archived for those that were before."""
+    current = production_version(events)
+    latest = events.groupBy("version").agg(
+        F.max_by("stage", "event_seq").alias("_latest"), F.max(F.col("stage") == "Production").alias("_served")
+    )
+    stage = F.when(F.col("version") == F.lit(current), F.lit("Production")).when(F.col("_served"), F.lit("Archived")).otherwise(F.col("_latest"))
+    return latest.select("version", stage.alias("stage"))

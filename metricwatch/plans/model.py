@@ -29,22 +29,11 @@ from metricwatch.plans.forests import (
     training_features,
     version_forest,
 )
+from metricwatch.plans.promotion import append_events, registry_events
 from metricwatch.schema import FEATURES, HEURISTIC_VERSION, LABEL
-from metricwatch.session import configure_session, job_dir, run_dir, stage
+from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources.reports import write_report, write_table
-from metricwatch.sources.tables import read_table, read_written
-
-EVENT_SCHEMA = (
-    "event_seq long, event_time timestamp, version string, stage string, "
-    "metrics struct<precision:double, recall:double, f1_score:double, false_positive_rate:double>, training_rows long"
-)
-
-
-def registry_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry: the events of the data folder and those that training runs appended since."""
-    appended = read_written(spark, job_dir(spark, "registry", data_dir), EVENT_SCHEMA)
-    return read_table(spark, data_dir, "model_events").unionByName(appended, allowMissingColumns=True)
-
+from metricwatch.sources.tables import read_table
 
 def next_version(spark: SparkSession, data_dir: str) -> str:
     return f"v{registry_events(spark, data_dir).select('version').distinct().count() + 1}"
@@ -105,8 +94,8 @@ def training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     last = events.agg(F.max("event_seq")).first()[0] or 0
     appended = [(last + 1, None, version, "Candidate", metrics, forest.rows)]
     appended.append((last + 2, None, version, "Production" if passed else "Rejected", None, None))
-    appended = spark.createDataFrame(appended, EVENT_SCHEMA).withColumn("event_time", F.current_timestamp())
-    write_table(appended.coalesce(1), job_dir(spark, "registry", data_dir), mode="append")
+    appended = spark.createDataFrame(appended, registry.EVENT_SCHEMA).withColumn("event_time", F.current_timestamp())
+    append_events(spark, data_dir, appended, last)
 
     return spark.createDataFrame(
         [

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from metricwatch.operators.explain import forest_impacts
 from metricwatch.operators.forest import raw_scores, scaled_columns
 from metricwatch.plans import forests, model
-from metricwatch.plans.model import EVENT_SCHEMA, versions_at
+from metricwatch.operators.registry import EVENT_SCHEMA
+from metricwatch.plans.model import versions_at
 from metricwatch.schema import FEATURES
 from metricwatch.streaming.reloading import score_arrivals
 
