@@ -8,11 +8,15 @@ halfway leaves a folder without that row, which no reader sees.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from metricwatch.operators.forest import NODE_SCHEMA, ForestArrays, fit_nodes, raw_scores, scaled_columns, tree_samples
 from metricwatch.operators.quantiles import grouped_quantiles
@@ -26,6 +30,8 @@ N_TREES = 150
 SAMPLE_SIZE = 256
 SEED = 42
 DEFAULT_CONTAMINATION = 0.05
+FORESTS_PER_PASS = 32  # a forest takes about 3 MB in each task
+_PRESENT = [f"_{f}" for f in FEATURES]
 
 # ``origin`` is "training run" for a run of the training job, "fit" for a forest fitted on its
 # own, and "version" for one fitted on the stored training features of a registered version.
@@ -94,6 +100,71 @@ def score_rows(rows: DataFrame, forest: TrainedForest, keep: list[str]) -> DataF
     return out.select(*keep, "model_version", "anomaly_score", "prediction", "risk_level")
 
 
+class ScaledForest:
+    """A forest with its scaler, ready to be sent to the tasks."""
+
+    def __init__(self, forest: TrainedForest):
+        stats = {r["feature"]: (r["mean"], r["scale"]) for r in forest.scaler.collect()}  # one row per feature
+        self.mean, self.scale = (np.array([stats[f][i] for f in FEATURES], dtype=float) for i in (0, 1))
+        self.arrays, self.offset = forest.arrays, forest.offset
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        """The unrounded score of each row, less the offset: an anomaly if below 0."""
+        return self.arrays.raw_score((features - self.mean) / self.scale) - self.offset
+
+
+def _present_features() -> list[F.Column]:
+    return [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f"_{f}") for f in FEATURES]
+
+
+def flagged_by(rows: DataFrame, forests: dict[str, TrainedForest], keep: list[str]) -> DataFrame:
+    """``keep`` with one row per version: ``model_version`` and ``flagged``. Missing features count as 0.
+
+    ``rows`` is read once for every ``FORESTS_PER_PASS`` versions, so it should be a written table if there are more.
+    """
+    spark, versions = rows.sparkSession, sorted(forests)
+    slim = rows.select(*keep, *_present_features())
+    schema = T.StructType([*slim.select(*keep).schema.fields, T.StructField("_flags", T.ArrayType(T.BooleanType()))])
+    passes = []
+    for start in range(0, len(versions), FORESTS_PER_PASS):
+        names = versions[start : start + FORESTS_PER_PASS]
+        sent = spark.sparkContext.broadcast([ScaledForest(forests[v]) for v in names])
+
+        def judge(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                x = batch[_PRESENT].to_numpy(dtype=float)
+                yield batch[keep].assign(_flags=list(np.column_stack([forest.scores(x) < 0 for forest in sent.value])))
+
+        judged = slim.mapInPandas(judge, schema)
+        named = F.arrays_zip(F.array(*[F.lit(v) for v in names]).alias("model_version"), F.col("_flags").alias("flagged"))
+        passes.append(judged.select(*keep, F.inline(named)))
+    return reduce(DataFrame.unionByName, passes)
+
+
+def scored_by_own_version(rows: DataFrame, forests: dict[str, TrainedForest], version_col: str, keep: list[str]) -> DataFrame:
+    """``keep`` with the score, class and risk that the forest of the row's own version gives.
+
+    Rows whose version has no forest are left out. ``rows`` is read once for every ``FORESTS_PER_PASS`` versions.
+    """
+    spark, versions = rows.sparkSession, sorted(forests)
+    kept = rows.select(*keep, F.col(version_col).alias("_version"))
+    schema = T.StructType([*kept.schema.fields, T.StructField("raw_score", T.DoubleType())])
+    passes = []
+    for start in range(0, len(versions), FORESTS_PER_PASS):
+        names = versions[start : start + FORESTS_PER_PASS]
+        sent = spark.sparkContext.broadcast({v: ScaledForest(forests[v]) for v in names})
+
+        def score(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for version, part in batch.groupby("_version"):
+                    yield part[[*keep, "_version"]].assign(raw_score=sent.value[version].scores(part[_PRESENT].to_numpy(dtype=float)))
+
+        own = rows.filter(F.col(version_col).isin(names)).select(*keep, F.col(version_col).alias("_version"), *_present_features())
+        passes.append(own.mapInPandas(score, schema))
+    scored = forest_outputs(reduce(DataFrame.unionByName, passes), 0.0, "").withColumn("model_version", F.col("_version"))
+    return scored.select(*keep, "model_version", "anomaly_score", "prediction", "risk_level")
+
+
 def models_dir(spark: SparkSession, data_dir: str) -> str:
     """Folder of the models trained for one data folder."""
     return job_dir(spark, "models", data_dir)

@@ -25,6 +25,7 @@ from metricwatch.plans.forests import (
     save_forest,
     saved_models,
     score_rows,
+    scored_by_own_version,
     train_forest,
     training_features,
     version_forest,
@@ -214,10 +215,10 @@ def score_by_version(accepted: DataFrame, forest_of) -> DataFrame:
     forests = {v: forest for v, forest in forests.items() if forest is not None}
     by_rule = F.col("production_version").isNull() | ~F.col("production_version").isin(*forests)
     result = accepted.filter(by_rule).select(*keep, F.lit(HEURISTIC_VERSION).alias("model_version"), "anomaly_score", "prediction", "risk_level")
-    for version, forest in forests.items():
-        rows = point_feature_columns(accepted.filter(F.col("production_version") == version).select(*keep, *FEATURES[:6]))
-        result = result.unionByName(score_rows(rows, forest, keep))
-    return result
+    if not forests:
+        return result
+    rows = point_feature_columns(accepted.select(*keep, "production_version", *FEATURES[:6]))
+    return result.unionByName(scored_by_own_version(rows, forests, "production_version", keep))
 
 
 def score_with_production(spark: SparkSession, data_dir: str) -> DataFrame:
