@@ -192,3 +192,42 @@ def numeric_psi_by_reference(reference: DataFrame, current: DataFrame, group_col
         F.round(F.coalesce(F.col("_psi"), F.lit(0.0)), 6).alias("psi"),
         F.when(has_edges, F.size("_edges") - 1).otherwise(F.lit(0)).cast("int").alias("bins"),
     )
+
+
+def reference_bins(reference: DataFrame, ref_cols: list[str]) -> DataFrame:
+    """The reference's decile bins with their counts: ref_cols + ``feature, cuts, inner, bin, reference, reference_total``.
+
+    ``reference`` holds ref_cols, ``feature`` and ``value``. ``inner`` are the edges between the bins, and ``cuts`` is a name for
+    them: equal edges of a feature have equal names. Features with fewer than three edges have no bins.
+    """
+    keys = [*ref_cols, "feature"]
+    values = _clean_values(reference, keys, "value")
+    edges = stage(decile_edges(values, keys).filter(F.size("_edges") >= 3))
+    counted = _binned_counts(values, edges, keys).withColumnsRenamed({"_bin": "bin", "_c": "reference"})
+    inner = F.slice("_edges", 2, F.size("_edges") - 2)
+    named = edges.select(*keys, F.md5(F.to_json(F.struct("feature", inner.alias("inner")))).alias("cuts"), inner.alias("inner"))
+    bins = named.withColumn("bin", F.explode(F.sequence(F.lit(0), F.size("inner"))))
+    bins = join_null_safe(bins, counted, [*keys, "bin"], "left").fillna(0, ["reference"])
+    return join_null_safe(bins, counted.groupBy(*keys).agg(F.sum("reference").alias("reference_total")), keys, "left")
+
+
+def binned_by_cuts(values: DataFrame, bins: DataFrame, split_cols: list[str]) -> DataFrame:
+    """How many values (split_cols + ``feature, value``) lie in each bin: split_cols + ``cuts, bin, count``.
+
+    Each value is placed once, among the edges of all cuts of its feature; only the counts are then dealt to each of the cuts.
+    """
+    own = bins.select("feature", "cuts", "inner").distinct()
+    merged = own.groupBy("feature").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("inner")))).alias("_all"))
+    placed = _clean_values(values, [*split_cols, "feature"], "value").join(F.broadcast(merged), "feature")
+    placed = placed.withColumn("_place", F.size(F.filter("_all", lambda edge: edge <= F.col("_v"))))
+    counted = placed.groupBy(*split_cols, "feature", "_place").agg(F.count(F.lit(1)).alias("count"))
+    lower = F.when(F.col("_place") > 0, F.get("_all", F.col("_place") - 1))
+    dealt = counted.join(F.broadcast(merged), "feature").withColumn("_lower", lower).join(F.broadcast(own), "feature")
+    dealt = dealt.withColumn("bin", F.size(F.filter("inner", lambda edge: edge <= F.col("_lower"))))
+    return dealt.groupBy(*split_cols, "cuts", "bin").agg(F.sum("count").alias("count"))
+
+
+def psi_term(reference_share: F.Column, current_share: F.Column) -> F.Column:
+    """What one bin adds to the index."""
+    r, c = reference_share + EPSILON, current_share + EPSILON
+    return (c - r) * F.ln(c / r)
