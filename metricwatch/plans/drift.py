@@ -10,8 +10,8 @@ from metricwatch.operators.sequence import with_key_index
 from metricwatch.plans.metrics import clean_metrics_frame, feature_table_frame
 from metricwatch.plans.predictions import halves_frame, log_feature_frame, prediction_log
 from metricwatch.schema import BASE_METRICS, DRIFT_THRESHOLD, ENTITY, FEATURES, TIME
-from metricwatch.session import configure_session, run_dir, stage
-from metricwatch.sources.reports import write_report
+from metricwatch.session import configure_session, job_dir, stage
+from metricwatch.sources.reports import replace_report
 from metricwatch.sources.tables import read_table
 
 DEFAULT_VERSION = "v1"
@@ -59,11 +59,11 @@ def feature_drift(
     spark: SparkSession, data_dir: str, model_version: str = DEFAULT_VERSION, threshold: float = DRIFT_THRESHOLD, out_dir: str | None = None
 ) -> DataFrame:
     """PSI of all 14 features: training reference against the production log's features."""
-    out_dir = out_dir or run_dir(spark, "feature_drift")
+    out_dir = out_dir or job_dir(spark, "feature_drift", data_dir)
     ref = reference_rows(spark, data_dir).filter(F.col("model_version") == model_version)
     current = log_feature_frame(prediction_log(spark, data_dir))
     result = feature_drift_frame(ref, current, threshold).transform(stage)
-    write_report(result, f"{out_dir}/drift_report")
+    replace_report(result, f"{out_dir}/drift_report")
     return result
 
 
@@ -192,16 +192,16 @@ def production_drift(
 
     Saves the report and records the latest drift score as a gauge for alerting.
     """
-    out_dir = out_dir or run_dir(spark, "production_drift")
+    out_dir = out_dir or job_dir(spark, "production_drift", data_dir)
     refs = reference_rows(spark, data_dir)
     if model_version is not None:
         refs = refs.filter(F.col("model_version") == model_version)
     result = production_drift_frame(prediction_log(spark, data_dir), refs, threshold).transform(stage)
-    write_report(result, f"{out_dir}/drift_report")
+    replace_report(result, f"{out_dir}/drift_report")
     gauge = result.agg(F.max("max_drift_score").alias("value")).select(
         F.current_timestamp().alias("set_at"), F.lit("drift_score").alias("metric"), "value"
     )
-    write_report(gauge, f"{out_dir}/drift_score_gauge")
+    replace_report(gauge, f"{out_dir}/drift_score_gauge")
     return result
 
 

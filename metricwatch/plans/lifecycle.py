@@ -18,7 +18,7 @@ from metricwatch.schema import FEATURES, HEURISTIC_VERSION, LOG_COLUMNS
 from metricwatch.session import configure_session, run_dir, stage
 from metricwatch.sources import csv_log
 from metricwatch.sources.jdbc import append_jdbc, empty_log, read_jdbc
-from metricwatch.sources.reports import write_report, write_table
+from metricwatch.sources.reports import replace_report, write_table
 from metricwatch.sources.tables import read_table
 
 
@@ -56,7 +56,7 @@ def retrain_on_drift(
     version = registry.production_version(events)
     refs = read_table(spark, data_dir, "reference_features").filter(F.col("model_version") == version)
     drift = production_drift_frame(read_table(spark, data_dir, "prediction_log"), refs, threshold).transform(stage)
-    write_report(drift, f"{out_dir}/drift_report")
+    replace_report(drift, f"{out_dir}/drift_report")
     row = drift.first()
     detected = bool(row["drift_detected"]) if row else False
     score = row["max_drift_score"] if row else None

@@ -12,8 +12,8 @@ from metricwatch.operators.features import feature_rows
 from metricwatch.operators.quality import enforce_quality, quality_checks, quality_report, structure_checks
 from metricwatch.operators.sequence import BUCKET, forward_fill, with_time_buckets
 from metricwatch.schema import BASE_METRICS, ENTITY, FEATURES, LABEL, RAW_COLUMNS, TIME
-from metricwatch.session import configure_session, job_dir, run_dir, stage
-from metricwatch.sources.reports import replace_table, write_report, write_table
+from metricwatch.session import configure_session, job_dir, stage
+from metricwatch.sources.reports import replace_report, replace_table
 from metricwatch.sources.tables import read_table
 
 FEATURE_TABLE_COLUMNS = CLEAN_COLUMNS + FEATURES[6:]
@@ -36,11 +36,10 @@ def metric_quality_report(
     The report is saved as JSON before a strict run fails on errors.
     """
     configure_session(spark)
-    out_dir = out_dir or run_dir(spark, "metric_quality_report")
+    out_dir = out_dir or job_dir(spark, "metric_quality_report", data_dir)
     raw = read_table(spark, data_dir, "metric_readings")
     report = quality_report(raw).select("check", "column", "severity", "violations", "rows", "valid")
-    write_report(report, f"{out_dir}/quality_report")
-    saved = spark.read.schema(report.schema).json(f"{out_dir}/quality_report")
+    saved = replace_report(report, f"{out_dir}/quality_report")
     if strict:
         enforce_quality(saved)
     return saved
@@ -90,8 +89,9 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     configure_session(spark)
     features = feature_table_frame(spark, data_dir).withColumn("date", F.to_date(TIME))
     order = spark.createDataFrame([(i + 1, f) for i, f in enumerate(FEATURES)], "position int, feature string")
-    write_report(order, f"{out_dir or run_dir(spark, 'feature_table')}/feature_order")
-    return replace_table(features, out_dir or job_dir(spark, "feature_table", data_dir), ["date"]).select(*FEATURE_TABLE_COLUMNS)
+    out_dir = out_dir or job_dir(spark, "feature_table", data_dir)
+    replace_report(order, f"{out_dir}/feature_order")
+    return replace_table(features, out_dir, ["date"]).select(*FEATURE_TABLE_COLUMNS)
 
 
 def feature_table_frame(spark: SparkSession, data_dir: str) -> DataFrame:

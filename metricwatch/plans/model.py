@@ -33,7 +33,7 @@ from metricwatch.plans.forests import (
 from metricwatch.plans.promotion import append_events, registry_events
 from metricwatch.schema import FEATURES, HEURISTIC_VERSION, LABEL
 from metricwatch.session import configure_session, run_dir, stage
-from metricwatch.sources.reports import write_report, write_table
+from metricwatch.sources.reports import replace_report, write_table
 from metricwatch.sources.tables import read_table
 
 def next_version(spark: SparkSession, data_dir: str) -> str:
@@ -87,7 +87,7 @@ def training_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     )
 
     drift = feature_drift_frame(version_features(spark, data_dir, incumbent), features, threshold).transform(stage)
-    write_report(drift, f"{out_dir}/drift_report")
+    replace_report(drift, f"{out_dir}/drift_report")
     max_psi = drift.agg(F.max("psi")).first()[0]
 
     metrics = {k: quality[k] for k in ("precision", "recall", "f1_score", "false_positive_rate")}

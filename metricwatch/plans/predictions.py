@@ -11,8 +11,8 @@ from metricwatch.operators import audit
 from metricwatch.operators.features import with_interactions, with_rolling_means
 from metricwatch.operators.sequence import with_global_index, with_prefix_sum
 from metricwatch.schema import BASE_METRICS, ENTITY, FEATURES, HEURISTIC_VERSION, LOG_COLUMNS
-from metricwatch.session import configure_session, run_dir, stage
-from metricwatch.sources.reports import write_report, write_table
+from metricwatch.session import configure_session, job_dir, run_dir, stage
+from metricwatch.sources.reports import replace_report, replace_table, write_table
 from metricwatch.sources.tables import read_table
 
 LOG_FEATURE_COLUMNS = ["log_id", "timestamp", ENTITY, *FEATURES]
@@ -55,15 +55,15 @@ def segment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def parity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None, group_column: str = ENTITY) -> DataFrame:
     """Parity of anomaly and high-risk rates across segments; saves the report, and the segments as rows beside it."""
     log = prediction_log(spark, data_dir)
-    out_dir = out_dir or run_dir(spark, "parity_report")
+    out_dir = out_dir or job_dir(spark, "parity_report", data_dir)
     segments = audit.segment_metrics(log, group_column).transform(stage)
     overall = log.agg(*audit.rate_aggregates()).drop("mean_score")
     summary = audit.parity_summary(segments, overall).select(
         "rows", "anomaly_rate", "high_risk_rate", "anomaly_gap", "anomaly_ratio", "high_risk_gap",
         "high_risk_ratio", "segments", "small_segments", "alert",
     )
-    write_report(summary, f"{out_dir}/parity_report")
-    segments.write.mode("overwrite").json(f"{out_dir}/parity_segments")
+    replace_report(summary, f"{out_dir}/parity_report")
+    replace_table(segments, f"{out_dir}/parity_segments", file_format="json")
     return summary
 
 

@@ -17,9 +17,9 @@ from metricwatch.operators.telemetry import (
 )
 from metricwatch.functions.parsing import normalized_label
 from metricwatch.schema import FEATURES, LOG_COLUMNS
-from metricwatch.session import configure_session, run_dir, stage
+from metricwatch.session import configure_session, job_dir, run_dir, stage
 from metricwatch.sources import csv_log, request_log
-from metricwatch.sources.reports import write_table
+from metricwatch.sources.reports import append_new_rows, replace_table
 from metricwatch.sources.tables import read_table
 from metricwatch.sources.webhooks import alert_elements
 
@@ -47,16 +47,15 @@ def log_rows(scored: DataFrame) -> DataFrame:
 
 
 def write_scored(scored: DataFrame, out_dir: str) -> None:
-    """Append accepted rows to the log by date and rejected rows, with reasons, to quarantine."""
-    accepted = log_rows(scored).withColumn("date", F.to_date("timestamp"))
-    write_table(accepted, f"{out_dir}/prediction_log", partition_by=["date"], mode="append")
+    """Append accepted rows to the log and rejected rows, with reasons, to quarantine; both by date, and nothing twice."""
+    append_new_rows(log_rows(scored).withColumn("date", F.to_date("timestamp")), f"{out_dir}/prediction_log")
     rejected = scored.filter(~F.col("accepted")).drop("prediction", "anomaly_score", "risk_level", "model_version")
-    write_table(rejected, f"{out_dir}/quarantine", mode="append")
+    append_new_rows(rejected.withColumn("date", F.to_date("received_at")), f"{out_dir}/quarantine")
 
 
 def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate, quarantine and score every request; accepted rows go to the prediction log."""
-    out_dir = out_dir or run_dir(spark, "score_requests")
+    """Validate, quarantine and score every request; accepted rows that the prediction log doesn't hold yet are added to it."""
+    out_dir = out_dir or job_dir(spark, "score_requests", data_dir)
     scored = admit_and_score(_table(spark, data_dir, "detect_requests")).transform(stage)
     write_scored(scored, out_dir)
     return scored.select(*SCORED_REQUEST_COLUMNS)
@@ -64,9 +63,9 @@ def score_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def read_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed request events; lines that do not parse go to a quarantine table."""
-    out_dir = out_dir or run_dir(spark, "read_request_log")
+    out_dir = out_dir or job_dir(spark, "read_request_log", data_dir)
     lines = _table(spark, data_dir, "request_log")
-    write_table(request_log.unparsed_lines(lines), f"{out_dir}/unparsed")
+    replace_table(request_log.unparsed_lines(lines), f"{out_dir}/unparsed")
     return request_log.request_events(lines)
 
 

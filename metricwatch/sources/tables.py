@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,7 +12,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_written(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+def read_written(spark: SparkSession, path: str, schema: str | StructType, file_format: str = "parquet") -> DataFrame:
     """What jobs have written to ``path`` so far: an empty table before the first write."""
     try:
         return spark.read.schema(schema).format(file_format).load(path)
