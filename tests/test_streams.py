@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from metricwatch.operators.alerting import ALERT_RULES
 from metricwatch.plans.predictions import rolling_anomaly_rate
 from metricwatch.plans.requests import score_requests
+from metricwatch.streaming import service_metrics
 from metricwatch.streaming.alerts import stream_alerts
 from metricwatch.streaming.anomaly_rate import stream_anomaly_rate
 from metricwatch.streaming.detect import stream_detect
@@ -46,6 +47,21 @@ def test_service_metrics_count_lines_that_arrive_late(spark, sf0001, tmp_path):
     assert same_rows(got, want)
 
 
+def test_service_metrics_count_a_line_once_across_batches(spark, tmp_path):
+    # Made-up log lines, one per 10 s; a few come again in later batches.
+    body = '{"timestamp": "2026-01-05T10:%02d:%02d+00:00", "message": "request_completed", "method": "POST", "path": "/detect", "status_code": %d, "duration_ms": %d}'
+    lines = [(body % (i // 6, i % 6 * 10, 500 if i % 7 == 0 else 200, 40 * i),) for i in range(60)]
+    frame = lambda part: spark.createDataFrame(part, "line string")
+    out = str(tmp_path)
+    parts = [lines[:30] + lines[:2], lines[20:50], [("no JSON",)], lines[50:] + lines[:1]]
+    for batch, part in enumerate(parts):
+        service_metrics.add_lines(frame(part), batch, out)
+    service_metrics.add_lines(frame(parts[-1]), 3, out)  # the last batch again, as after a failure
+    slots = service_metrics.committed(spark, out, "slots", service_metrics.SLOTS_SCHEMA)
+    assert slots.agg(F.sum("requests"), F.sum("errors")).first() == (60, 9)
+    assert same_rows(service_metrics.window_metrics(service_metrics.window_counts(slots)), service_metrics_batch(frame(lines)))
+
+
 def test_detection_output_is_kept_and_not_doubled(spark, sf0001, tmp_path):
     got = grow_twice(spark, sf0001, "detect_requests", "received_at < '2026-02-01'", tmp_path, stream_detect)
     assert got.count() == spark.read.parquet(f"{sf0001}/detect_requests.parquet").count()
