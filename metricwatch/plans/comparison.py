@@ -1,17 +1,21 @@
-"""Judge several saved forests on the same rows: all versions on labelled readings, or the newest one on the prediction log."""
+"""Judge saved forests before and after they serve: versions on the same readings, a candidate on the log, alarm cut-offs, serving skew."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions.parsing import normalized_label
+from metricwatch.functions.scoring import with_heuristic_scores
 from metricwatch.operators import registry
 from metricwatch.operators.features import point_feature_columns
-from metricwatch.plans.forests import TrainedForest, flagged_by, load_forest, models_dir, saved_models, score_rows, version_forest
-from metricwatch.plans.metrics import confusion_metrics, feature_table_frame
-from metricwatch.plans.model import training_job
-from metricwatch.schema import LABEL
+from metricwatch.plans.forests import ScaledForest, TrainedForest, flagged_by, load_forest, models_dir, saved_models, score_rows, version_forest
+from metricwatch.plans.metrics import confusion_metrics, feature_table_frame, quality_rates
+from metricwatch.plans.model import newest_forest, training_job
+from metricwatch.plans.predictions import log_feature_frame
+from metricwatch.schema import ENTITY, FEATURES, LABEL
 from metricwatch.session import configure_session, stage
 from metricwatch.sources.tables import read_table
 
@@ -79,3 +83,58 @@ def candidate_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         training_job(spark, data_dir)
         model = trained()
     return replay(read_table(spark, data_dir, "prediction_log"), load_forest(spark, root, model))
+
+
+def threshold_curve(scored: DataFrame) -> DataFrame:
+    """Quality at each possible cut-off: all rows with a score at or below it are alarms.
+
+    ``scored`` holds ``scorer``, ``anomaly_score`` (6 decimals) and the label. Rows are first counted per score, of which a scorer
+    has at most about two million, so one ordered window per scorer is enough at any size.
+    """
+    hit = F.coalesce(F.col(LABEL) == 1, F.lit(False))
+    steps = scored.groupBy("scorer", F.col("anomaly_score").alias("cutoff")).agg(F.count(F.lit(1)).alias("_n"), F.count_if(hit).alias("_hits"))
+    so_far, whole = Window.partitionBy("scorer").orderBy("cutoff"), Window.partitionBy("scorer")
+    sums = {"alarms": F.sum("_n").over(so_far), "tp": F.sum("_hits").over(so_far), "_rows": F.sum("_n").over(whole), "_positives": F.sum("_hits").over(whole)}
+    curve = steps.withColumns(sums)
+    alarms, tp, rows, positives = (F.col(c) for c in sums)
+    rates = quality_rates(tp, alarms - tp, positives - tp, rows - positives - (alarms - tp))
+    rates.pop("anomaly_rate")
+    passes = (F.col("recall") >= registry.MIN_RECALL) & (F.col("false_positive_rate") <= registry.MAX_FALSE_POSITIVE_RATE)
+    return curve.select("scorer", "cutoff", "alarms", "tp", *[rate.alias(name) for name, rate in rates.items()]).withColumn("passes_gate", passes)
+
+
+def alarm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of the rule and of the newest saved forest on all labelled readings, at every possible alarm cut-off."""
+    forest = newest_forest(spark, data_dir)
+    features = feature_table_frame(spark, data_dir).transform(stage)
+    by_rule = with_heuristic_scores(features).select(F.lit("rule").alias("scorer"), "anomaly_score", LABEL)
+    by_forest = score_rows(features, forest, [LABEL]).select(F.lit("forest").alias("scorer"), "anomaly_score", LABEL)
+    return threshold_curve(by_rule.unionByName(by_forest))
+
+
+def serving_skew(log: DataFrame, forest: TrainedForest) -> DataFrame:
+    """Per server, how decisions change when rolling means are replaced by current values, as serving does."""
+    sent = log.sparkSession.sparkContext.broadcast(ScaledForest(forest))
+
+    @F.pandas_udf("double")
+    def score(features: pd.Series) -> pd.Series:
+        return pd.Series(sent.value.scores(np.array(features.tolist(), dtype=float).reshape(-1, len(FEATURES))))
+
+    vector = F.array(*[F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in FEATURES])
+    both = point_feature_columns(log_feature_frame(log).withColumn("_history", vector)).select(
+        ENTITY, score(vector).alias("served"), score("_history").alias("history")
+    )
+    served, history = F.col("served") < 0, F.col("history") < 0
+    return both.groupBy(ENTITY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(served).alias("served_anomalies"),
+        F.count_if(history).alias("history_anomalies"),
+        F.count_if(served != history).alias("flipped"),
+        F.round(F.max(F.abs(F.col("served") - F.col("history"))), 6).alias("max_score_change"),
+    )
+
+
+def serving_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving skew of the newest saved forest over the prediction log."""
+    forest = newest_forest(spark, data_dir)
+    return serving_skew(read_table(spark, data_dir, "prediction_log"), forest)

@@ -210,22 +210,23 @@ def confusion_metrics(grouped, actual: F.Column, predicted: F.Column, *others: F
     tn = F.count_if(~actual & ~predicted)
     counted = grouped.agg(*others, tp.alias("tp"), fp.alias("fp"), fn.alias("fn"), tn.alias("tn"))
 
-    def ratio(num, den):
+    rates = quality_rates(*[F.col(c) for c in ("tp", "fp", "fn", "tn")])
+    return counted.select("*", *[rate.alias(name) for name, rate in rates.items()])
+
+
+def quality_rates(tp: F.Column, fp: F.Column, fn: F.Column, tn: F.Column) -> dict[str, F.Column]:
+    """The rates that follow from the four counts: 6 decimals, 0 on a zero denominator."""
+
+    def ratio(num: F.Column, den: F.Column) -> F.Column:
         return F.round(F.coalesce(F.try_divide(num.cast("double"), den.cast("double")), F.lit(0.0)), 6)
 
-    c = F.col
-    return counted.select(
-        *[x for x in counted.columns if x not in ("tp", "fp", "fn", "tn")],
-        "tp",
-        "fp",
-        "fn",
-        "tn",
-        ratio(c("tp"), c("tp") + c("fp")).alias("precision"),
-        ratio(c("tp"), c("tp") + c("fn")).alias("recall"),
-        ratio(2 * c("tp"), 2 * c("tp") + c("fp") + c("fn")).alias("f1_score"),
-        ratio(c("fp"), c("fp") + c("tn")).alias("false_positive_rate"),
-        ratio(c("tp") + c("fp"), c("tp") + c("fp") + c("fn") + c("tn")).alias("anomaly_rate"),
-    )
+    return {
+        "precision": ratio(tp, tp + fp),
+        "recall": ratio(tp, tp + fn),
+        "f1_score": ratio(2 * tp, 2 * tp + fp + fn),
+        "false_positive_rate": ratio(fp, fp + tn),
+        "anomaly_rate": ratio(tp + fp, tp + fp + fn + tn),
+    }
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -207,9 +207,8 @@ def versions_at(requests: DataFrame, events: DataFrame, time_col: str) -> DataFr
     return requests.withColumn("production_version", F.try_element_at(passed, F.lit(-1))["version"])
 
 
-def score_by_version(accepted: DataFrame, forest_of) -> DataFrame:
+def score_by_version(accepted: DataFrame, forest_of, keep: list[str] = ["request_id", "received_at"]) -> DataFrame:
     """Score each row with the forest of its ``production_version``, or by the rule where ``forest_of`` gives none."""
-    keep = ["request_id", "received_at"]
     versions = [r[0] for r in accepted.select("production_version").distinct().collect()]  # at most the registry's versions
     forests = {v: forest_of(v) for v in versions if v is not None}
     forests = {v: forest for v, forest in forests.items() if forest is not None}
@@ -217,7 +216,7 @@ def score_by_version(accepted: DataFrame, forest_of) -> DataFrame:
     result = accepted.filter(by_rule).select(*keep, F.lit(HEURISTIC_VERSION).alias("model_version"), "anomaly_score", "prediction", "risk_level")
     if not forests:
         return result
-    rows = point_feature_columns(accepted.select(*keep, "production_version", *FEATURES[:6]))
+    rows = point_feature_columns(accepted.select(*keep, "production_version", *[m for m in FEATURES[:6] if m not in keep]))
     return result.unionByName(scored_by_own_version(rows, forests, "production_version", keep))
 
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metricwatch.operators.keys import join_null_safe
 from metricwatch.sources.tables import read_written
 
 
@@ -50,13 +51,14 @@ def current_table(spark: SparkSession, table_dir: str, file_format: str = "parqu
     return spark.read.format(file_format).load(f"{table_dir}/contents/{newest['folder']}") if newest else None
 
 
-def append_new_rows(rows: DataFrame, table_dir: str) -> None:
-    """Append ``rows`` to a table kept by ``date``, except those that it holds already.
+def append_new_rows(rows: DataFrame, table_dir: str, keys: list[str] | None = None) -> None:
+    """Append ``rows`` to a table kept by ``date``, except those that it holds already: equal in all columns, or in ``keys``.
 
-    Copies count: a row given three times is there three times afterwards. So a run that is repeated, or taken up after it
+    Without ``keys``, copies count: a row given three times is there three times afterwards. So a run that is repeated, or taken up after it
     failed, doubles nothing. Only the stored days between the first and the last of ``rows`` are read.
     """
     first, last = rows.agg(F.min("date"), F.max("date")).first()
     stored = read_written(rows.sparkSession, table_dir, rows.schema).select(*rows.columns)
     stored = stored.filter(F.col("date").isNull() | F.col("date").between(F.lit(first), F.lit(last)))
-    write_table(rows.exceptAll(stored).hint("rebalance", "date"), table_dir, ["date"], mode="append")
+    new = join_null_safe(rows, stored.select(*keys), keys, "left_anti") if keys else rows.exceptAll(stored)
+    write_table(new.hint("rebalance", "date"), table_dir, ["date"], mode="append")

@@ -10,6 +10,7 @@ from metricwatch.operators.features import point_feature_columns
 from metricwatch.plans import comparison
 from metricwatch.plans import forests as forests_module
 from metricwatch.plans.forests import score_rows, train_forest
+from metricwatch.plans.predictions import log_feature_frame
 from metricwatch.schema import BASE_METRICS, LABEL
 
 
@@ -77,3 +78,33 @@ def test_replay_counts_alarms_both_ways(spark, labelled, forests):
         for k, hit in enumerate([True, logged, found, found and not logged, logged and not found]):
             counts[k] += hit
     assert {(x.date, x.model_version): list(x[2:]) for x in comparison.replay(log, forests["whole"]).collect()} == want
+
+
+def test_each_cutoff_equals_a_count_of_its_rows(spark):
+    r = random.Random(2)
+    rows = [(s, round(r.uniform(-1, 0), 1), r.choice([0, 0, 1])) for s in ("rule", "forest") for _ in range(60)]
+    curve = comparison.threshold_curve(spark.createDataFrame(rows, f"scorer string, anomaly_score double, {LABEL} int")).collect()
+    assert len(curve) == len({x[:2] for x in rows})
+    for x in curve:
+        own = [(score <= x.cutoff, label == 1) for scorer, score, label in rows if scorer == x.scorer]
+        tp, fp, fn, tn = (own.count(k) for k in ((True, True), (True, False), (False, True), (False, False)))
+        assert (x.alarms, x.tp) == (tp + fp, tp)
+        assert (x.precision, x.recall) == (round(tp / (tp + fp), 6), round(tp / (tp + fn), 6))
+        assert x.false_positive_rate == round(fp / (fp + tn), 6)
+        assert x.passes_gate == (x.recall >= 0.75 and x.false_positive_rate <= 0.1)
+
+
+def test_serving_skew_equals_scoring_both_ways(labelled, forests):
+    log = labelled.select(
+        F.col("line_id").alias("log_id"), F.timestamp_seconds("line_id").alias("timestamp"), *BASE_METRICS,
+        F.when(F.col("line_id") == 399, "single").otherwise(F.concat(F.lit("s"), F.col("line_id") % 3)).alias("server_id"),
+    )
+    decisions = []
+    for rows in (point_feature_columns(log), log_feature_frame(log)):
+        decisions.append({x.log_id: x.prediction == "anomaly" for x in score_rows(rows, forests["whole"], ["log_id"]).collect()})
+    server = {x.log_id: x.server_id for x in log.collect()}
+    for x in comparison.serving_skew(log, forests["whole"]).collect():
+        served, history = ([d[i] for i in server if server[i] == x.server_id] for d in decisions)
+        assert (x.rows, x.served_anomalies, x.history_anomalies) == (len(served), sum(served), sum(history))
+        assert x.flipped == sum(a != b for a, b in zip(served, history))
+        assert (x.max_score_change == 0) == (x.server_id == "single")
