@@ -88,6 +88,31 @@ def test_exact_quantiles_both_paths(spark, monkeypatch):
             assert selected[(g, i)] == pytest.approx(want[i], abs=1e-12)
 
 
+def test_large_groups_are_read_a_few_times_only(spark, monkeypatch):
+    df = spark.range(0, 5000, 1, 4).selectExpr("id % 2 as g", "cast(id * 7919 % 5000 as double) as v")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(Q, "EXACT_GROUP_ROWS", 40)
+    monkeypatch.setattr(Q, "SPLIT_POINTS", 100)
+    medians = {r["g"]: r["median"] for r in Q.grouped_medians(df.mapInPandas(counted, df.schema), ["g"], "v").collect()}
+    assert medians == {g: np.median([i * 7919 % 5000 for i in range(g, 5000, 2)]) for g in (0, 1)}
+    assert read.value <= 3 * 5000
+
+
+def test_quantiles_are_exact_where_the_sketch_misses(spark, monkeypatch):
+    df = spark.range(1000).selectExpr("cast(null as int) as g", "cast(id as double) as v")
+    monkeypatch.setattr(Q, "EXACT_GROUP_ROWS", 40)
+    monkeypatch.setattr(Q, "SPLIT_POINTS", 8)
+    monkeypatch.setattr(Q.F, "percentile_approx", lambda column, shares, accuracy: F.array(*[F.min(column) for _ in shares]))
+    found = {r["_p"]: r["quantile"] for r in Q.grouped_quantiles(df, ["g"], "v", [0.9, 0.0, 0.5]).collect()}
+    assert found == pytest.approx({0: 899.1, 1: 0.0, 2: 499.5})
+
+
 def test_even_median(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 4.0), (1, 10.0)], "g int, v double")
     assert Q.grouped_medians(df, ["g"], "v").first()["median"] == 3.0
