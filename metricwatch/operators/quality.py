@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metricwatch.functions.parsing import (
@@ -84,10 +84,9 @@ def quality_report(raw: DataFrame) -> DataFrame:
     """The checks with the table's row count and the overall verdict (no error above 0)."""
     checks = quality_checks(raw)
     rows = raw.agg(F.count(F.lit(1)).alias("rows"))
-    verdict = checks.agg(
-        (F.count_if((F.col("severity") == "error") & (F.col("violations") > 0)) == 0).alias("valid")
-    )
-    return checks.crossJoin(F.broadcast(rows)).crossJoin(F.broadcast(verdict))
+    errors = F.count_if((F.col("severity") == "error") & (F.col("violations") > 0))
+    # a window over the few dozen checks: an aggregate beside them would read the table again
+    return checks.withColumn("valid", errors.over(Window.partitionBy()) == 0).crossJoin(F.broadcast(rows))
 
 
 def structure_checks(raw: DataFrame) -> DataFrame:
