@@ -151,7 +151,7 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, failures, throughput and exact latency percentiles per path and overall."""
     events = request_log.distinct_completions(_table(spark, data_dir, "request_log"))
-    events = events.withColumn("_fail", request_log.error_flag())
+    events = stage(events.select("path", "event_time", "duration_ms", request_log.error_flag().alias("_fail")))
     t = F.unix_micros("event_time")
 
     def totals(grouped):
