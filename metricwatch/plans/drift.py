@@ -76,7 +76,7 @@ def approximate_feature_drift(spark: SparkSession, data_dir: str, model_version:
 
 def drift_pair_detection(spark: SparkSession, data_dir: str, threshold: float = DRIFT_THRESHOLD, split: str = "2026-01-16", shift: float = 30.0) -> DataFrame:
     """Feature drift on a pair built from the clean features: CPU shifted in the later part."""
-    features = feature_table_frame(spark, data_dir)
+    features = stage(feature_table_frame(spark, data_dir).select(TIME, *FEATURES))
     cut = F.lit(split).cast("timestamp")
     reference = features.filter(F.col(TIME) < cut)
     current = features.filter(F.col(TIME) >= cut).withColumns(
