@@ -94,10 +94,10 @@ def numeric_psi(
     keys = group_cols + split_cols
     ref = _clean_values(reference, group_cols, value_col)
     cur = _clean_values(current, keys, value_col)
-    # one row of at most 11 edges per group, read three times below: written once
+    # at most 11 edges and 10 bins per group, each read several times below: written once
     edges = stage(decile_edges(ref, group_cols, approximate))
-    ref_counts = _binned_counts(ref, edges.filter(F.size("_edges") >= 3), group_cols)
-    cur_counts = _binned_counts(cur, edges.filter(F.size("_edges") >= 3), group_cols, split_cols)
+    ref_counts = stage(_binned_counts(ref, edges.filter(F.size("_edges") >= 3), group_cols))
+    cur_counts = stage(_binned_counts(cur, edges.filter(F.size("_edges") >= 3), group_cols, split_cols))
     ref_tot = ref_counts.groupBy(*group_cols).agg(F.sum("_c").alias("_rt"))
     cur_tot = cur_counts.groupBy(*keys).agg(F.sum("_c").alias("_ct"))
     ref_counts = ref_counts.withColumnRenamed("_c", "_rc")

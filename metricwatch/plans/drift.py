@@ -209,8 +209,9 @@ def server_drift_ranking(spark: SparkSession, data_dir: str, minimum_rows: int =
     """Servers whose own metrics drift most between the first and second halves of their readings."""
     clean = clean_metrics_frame(spark, data_dir)
     indexed = with_key_index(clean, [ENTITY], [TIME, "line_id"], "_k")
-    sizes = indexed.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") >= minimum_rows)
+    sizes = clean.groupBy(ENTITY).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") >= minimum_rows)
     halves = indexed.join(sizes, ENTITY).withColumn("_first", F.col("_k") <= F.floor(F.col("rows") / 2))
+    halves = stage(halves.select(ENTITY, "_first", *BASE_METRICS))
     long = unpivot_features(halves, BASE_METRICS, [ENTITY, "_first"])
     psi = numeric_psi(long.filter("_first"), long.filter(~F.col("_first")), [ENTITY, "feature", "position"])
     best = psi.groupBy(ENTITY).agg(
