@@ -28,7 +28,7 @@ CAPACITY = 2048
 END_ID = 0
 GROUP_PIECES = 40_000
 GROUP_TEXT_BYTES = 48 << 20
-_CACHED_RUNS = 700_000
+_CACHED_RUNS = 200_000  # some 35 MB in each Python worker
 _run_ids: dict[str, dict[int, bytes]] = {}
 _tokenizers: dict[str, tuple] = {}
 _ASCII_LETTER = np.zeros(256, dtype=bool)
