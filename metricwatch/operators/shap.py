@@ -9,9 +9,9 @@ involve the (at most depth) features of each leaf, so for feature ``i`` of leaf
 
     phi_i += v_l * (o_li - z_li) * sum_s w(s, m_l) * [t^s] prod_{j in U_l, j != i} (z_lj + o_lj t)
 
-with ``m_l = |U_l|`` and ``w(s, m) = s! (m - s - 1)! / m!``. Every leaf of every tree is
-handled at once as NumPy arrays (leaves x path slots), a batch of rows at a time, and the
-per-slot contributions are summed into features with one matrix product. The forest's
+with ``m_l = |U_l|`` and ``w(s, m) = s! (m - s - 1)! / m!``. So a leaf's part depends on the row
+only through which of its at most ``depth`` features satisfy their splits. It is computed once
+for each of these patterns, and a row looks up its own. The forest's
 output is the mean path length, so values are averaged over trees; they add up to the
 row's mean path length minus the expected one.
 """
@@ -29,8 +29,8 @@ from metricwatch.schema import FEATURES
 
 
 class LeafPaths:
-    """Per leaf: value, tree, and for each path slot the feature, the interval x must fall in
-    to follow the path (lo < x <= hi) and the training-count ratio of its splits."""
+    """Per leaf: for each feature on its path the interval x must fall in to follow it (lo < x <= hi), and
+    the leaf's part in the SHAP values for each pattern of features inside and outside their intervals."""
 
     def __init__(self, nodes: pd.DataFrame, features: list[str], value_of):
         index = {f: i for i, f in enumerate(features)}
@@ -38,7 +38,7 @@ class LeafPaths:
         self.n_trees = int(nodes["tree"].max()) + 1
         self.n_features = len(features)
         self.depth = max(1, int(nodes["depth"].max()))
-        values, trees, feats, los, his, zs, ms = [], [], [], [], [], [], []
+        values, paths = [], []
         for (t, n), row in by_key.items():
             if isinstance(row.feature, str):
                 continue
@@ -56,63 +56,50 @@ class LeafPaths:
                 z *= by_key[(t, child)].size / p.size
                 slots[f] = [lo, hi, z]
                 child = parent
-            pad = self.depth - len(slots)
-            feats.append(list(slots) + [-1] * pad)
-            los.append([s[0] for s in slots.values()] + [-np.inf] * pad)
-            his.append([s[1] for s in slots.values()] + [np.inf] * pad)
-            zs.append([s[2] for s in slots.values()] + [1.0] * pad)
-            ms.append(len(slots))
             values.append(value_of(row))
-            trees.append(t)
-        self.value = np.asarray(values, dtype=float)
-        self.tree = np.asarray(trees, dtype=np.int64)
-        self.feature = np.asarray(feats, dtype=np.int64)
-        self.lo = np.asarray(los, dtype=float)
-        self.hi = np.asarray(his, dtype=float)
-        self.z = np.asarray(zs, dtype=float)
-        self.m = np.asarray(ms, dtype=np.int64)
-        self.valid = self.feature >= 0
-        # Shapley weights w(s, m) per leaf and coefficient position s
-        d = self.depth
-        w = np.zeros((d + 1, d))
-        for m in range(1, d + 1):
-            for s in range(m):
-                w[m, s] = math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m)
-        self.weights = w[self.m]  # (leaves, depth)
-        # scatter matrix from (leaf, slot) to feature
-        flat = self.feature.reshape(-1)
-        self.scatter = np.zeros((len(flat), self.n_features))
-        ok = flat >= 0
-        self.scatter[np.flatnonzero(ok), flat[ok]] = 1.0
+            paths.append([(f, *slot) for f, slot in slots.items()])
         # expected output: leaves weighted by their share of the root's training rows
-        self.expected = float((self.value * self.z.prod(axis=1)).sum() / self.n_trees)
+        self.expected = sum(v * math.prod(z for *_, z in path) for v, path in zip(values, paths)) / self.n_trees
+        self.leaves = [([slot[:3] for slot in path], None) for path in paths]
+        for m in set(map(len, paths)) - {0}:
+            same = [i for i, path in enumerate(paths) if len(path) == m]
+            parts = _contributions(np.array([[z for *_, z in paths[i]] for i in same])) * np.array(values, dtype=float)[same, None, None]
+            for i, part in zip(same, parts / self.n_trees):
+                self.leaves[i] = (self.leaves[i][0], part)
 
     def shap(self, x: np.ndarray) -> np.ndarray:
         """Mean-over-trees SHAP values of the leaf value, shape (rows, features)."""
-        b = len(x)
-        cols = np.where(self.valid, self.feature, 0)
-        xv = x[:, cols]  # (rows, leaves, depth)
-        o = ((xv > self.lo) & (xv <= self.hi) & self.valid).astype(float)
-        z = np.broadcast_to(self.z, o.shape)
-        d = self.depth
-        out = np.zeros((b,) + self.feature.shape)
-        for i in range(d):
-            # coefficients of prod_{j != i} (z_j + o_j t): shape (rows, leaves, depth)
-            poly = np.zeros(o.shape[:2] + (d,))
-            poly[..., 0] = 1.0
-            for j in range(d):
-                if j == i:
-                    continue
-                shifted = np.zeros_like(poly)
-                shifted[..., 1:] = poly[..., :-1] * o[..., j : j + 1]
-                poly = poly * z[..., j : j + 1] + shifted
-            total = (poly * self.weights).sum(axis=-1)
-            out[..., i] = self.value * (o[..., i] - z[..., i]) * total
-        out = np.where(self.valid, out, 0.0)
-        return out.reshape(b, -1) @ self.scatter / self.n_trees
-
-
-def shap_impacts(scores: DataFrame, paths_bc, keep: list[str], features: list[str] = FEATURES, batch_rows: int = 8) -> DataFrame:
+        columns = np.ascontiguousarray(x.T)
+        out = np.zeros((self.n_features, len(x)))
+        for slots, part in self.leaves:
+            pattern = np.zeros(len(x), dtype=np.intp)
+            for i, (f, lo, hi) in enumerate(slots):
+                pattern += ((columns[f] > lo) & (columns[f] <= hi)) * np.intp(1 << i)
+            for i, (f, _, _) in enumerate(slots):
+                out[f] += part[i].take(pattern)
+        return out.T
+
+
+def _contributions(z: np.ndarray) -> np.ndarray:
+    """``phi / v`` of each feature for every pattern of satisfied splits: ``z`` (leaves, m) gives (leaves, m, 2^m); bit i is ``o_i``."""
+    leaves, m = z.shape
+    o = (np.arange(1 << m)[None, :] >> np.arange(m)[:, None] & 1).astype(float)
+    weights = [math.factorial(s) * math.factorial(m - s - 1) / math.factorial(m) for s in range(m)]
+    out = np.empty((leaves, m, 1 << m))
+    for i in range(m):
+        # coefficients of prod_{j != i} (z_j + o_j t)
+        poly = np.zeros((m, leaves, 1 << m))
+        poly[0] = 1.0
+        for j in range(m):
+            if j != i:
+                shifted = poly[:-1] * o[j]
+                poly *= z[:, j, None]
+                poly[1:] += shifted
+        out[:, i] = (o[i] - z[:, i, None]) * np.tensordot(weights, poly, 1)
+    return out
+
+
+def shap_impacts(scores: DataFrame, paths_bc, keep: list[str], features: list[str] = FEATURES, batch_rows: int = 5_000) -> DataFrame:
     """One row per (keep, feature): impact = minus the feature's SHAP value of the mean path length."""
     schema = T.StructType(
         [f for f in scores.select(*keep).schema.fields] + [T.StructField("feature", T.StringType()), T.StructField("impact", T.DoubleType())]
