@@ -72,8 +72,8 @@ def bin_index(edges: F.Column, value: F.Column) -> F.Column:
     return total
 
 
-def _binned_counts(values: DataFrame, edges: DataFrame, group_cols: list[str], split_cols: list[str] = []) -> DataFrame:
-    binned = join_null_safe(values, edges, group_cols, "inner").withColumn("_bin", bin_index(F.col("_edges"), F.col("_v")))
+def _binned_counts(values: DataFrame, edges: DataFrame, group_cols: list[str], split_cols: list[str] = [], how: str = "inner") -> DataFrame:
+    binned = join_null_safe(values, edges, group_cols, how).withColumn("_bin", bin_index(F.col("_edges"), F.col("_v")))
     return binned.groupBy(*group_cols, *split_cols, "_bin").agg(F.count(F.lit(1)).alias("_c"))
 
 
@@ -96,8 +96,11 @@ def numeric_psi(
     cur = _clean_values(current, keys, value_col)
     # at most 11 edges and 10 bins per group, each read several times below: written once
     edges = stage(decile_edges(ref, group_cols, approximate))
-    ref_counts = stage(_binned_counts(ref, edges.filter(F.size("_edges") >= 3), group_cols))
-    cur_counts = stage(_binned_counts(cur, edges.filter(F.size("_edges") >= 3), group_cols, split_cols))
+    # groups without bins are counted too, so that no further pass over the values is needed to list all groups
+    ref_values = stage(_binned_counts(ref, edges, group_cols, how="left"))
+    cur_values = stage(_binned_counts(cur, edges, group_cols, split_cols, how="left"))
+    with_bins = edges.filter(F.size("_edges") >= 3).select(*group_cols)
+    ref_counts, cur_counts = (join_null_safe(counts, with_bins, group_cols, "left_semi") for counts in (ref_values, cur_values))
     ref_tot = ref_counts.groupBy(*group_cols).agg(F.sum("_c").alias("_rt"))
     cur_tot = cur_counts.groupBy(*keys).agg(F.sum("_c").alias("_ct"))
     ref_counts = ref_counts.withColumnRenamed("_c", "_rc")
@@ -106,7 +109,7 @@ def numeric_psi(
         groups = splits
         ref_counts = join_null_safe(ref_counts, splits, group_cols, "inner")
     else:
-        groups = ref.select(*group_cols).unionByName(cur.select(*group_cols)).distinct()
+        groups = ref_values.select(*group_cols).unionByName(cur_values.select(*group_cols)).distinct()
     bins = join_null_safe(ref_counts, cur_counts.withColumnRenamed("_c", "_cc"), keys + ["_bin"], "full")
     bins = join_null_safe(join_null_safe(bins, ref_tot, group_cols, "left"), cur_tot, keys, "left")
     r = F.coalesce(F.col("_rc"), F.lit(0)) / F.col("_rt") + EPSILON
