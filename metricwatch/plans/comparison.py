@@ -11,7 +11,7 @@ from metricwatch.functions.parsing import normalized_label
 from metricwatch.functions.scoring import with_heuristic_scores
 from metricwatch.operators import registry
 from metricwatch.operators.features import point_feature_columns
-from metricwatch.plans.forests import ScaledForest, TrainedForest, flagged_by, load_forest, models_dir, saved_models, score_rows, version_forest
+from metricwatch.plans.forests import ScaledForest, TrainedForest, flagged_by, load_forest, models_dir, saved_models, score_rows, training_features, version_forest
 from metricwatch.plans.metrics import confusion_metrics, feature_table_frame, quality_rates
 from metricwatch.plans.model import newest_forest, training_job
 from metricwatch.plans.predictions import log_feature_frame
@@ -105,8 +105,8 @@ def threshold_curve(scored: DataFrame) -> DataFrame:
 
 def alarm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of the rule and of the newest saved forest on all labelled readings, at every possible alarm cut-off."""
-    forest = newest_forest(spark, data_dir)
-    features = feature_table_frame(spark, data_dir).transform(stage)
+    features = training_features(spark, data_dir)[1]
+    forest = newest_forest(spark, data_dir, features)
     by_rule = with_heuristic_scores(features).select(F.lit("rule").alias("scorer"), "anomaly_score", LABEL)
     by_forest = score_rows(features, forest, [LABEL]).select(F.lit("forest").alias("scorer"), "anomaly_score", LABEL)
     return threshold_curve(by_rule.unionByName(by_forest))
