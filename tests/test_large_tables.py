@@ -56,6 +56,22 @@ def test_path_lengths_equal_a_walk_from_the_root():
     assert forest.mean_path_length(x) == pytest.approx([np.mean([walk(t, row) for t in range(12)]) for row in x])
 
 
+@pytest.mark.parametrize("rows, depth, size", [(256, 8, 1), (3000, 12, 2)])
+def test_leaf_numbers_take_one_byte_unless_a_tree_has_more_than_256_leaves(rows, depth, size):
+    rng = np.random.default_rng(6)
+    columns = ["a", "b", "c"]
+    data = rng.normal(size=(rows, 3))
+    forest = ForestArrays(_grow(2, columns, depth)(pd.DataFrame(data, columns=columns).assign(tree=0)), columns, rows)
+    assert forest._leaf_type.itemsize == size and (np.count_nonzero(forest.size[0][forest.feature[0] < 0]) > 256) == (size == 2)
+
+    node = np.zeros(rows, dtype=int)
+    for _ in range(depth):
+        feature = forest.feature[0, node]
+        right = data[np.arange(rows), feature] > forest.threshold[0, node]
+        node = np.where(feature < 0, node, 2 * node + 1 + right)
+    assert [*forest.mean_path_length(data)] == [*forest.value[0, node]]
+
+
 def test_batches_are_joined_without_losing_rows():
     parts = [pd.DataFrame({"a": range(i, i + 4)}) for i in range(0, 20, 4)]
     joined = list(in_large_batches(iter(parts), rows=10))
