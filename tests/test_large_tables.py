@@ -27,6 +27,7 @@ def test_column_quantiles_are_exact_whether_the_sample_finds_the_range_or_not(sp
         assert found["none"] is None
         assert found["x"] == pytest.approx(np.quantile(x, prob), abs=1e-12)
         assert found["y"] == np.quantile(y, prob)
+    assert column_quantiles(df, ["none"], 0.5) == {"none": None}
 
 
 def test_rolling_means_reach_over_several_short_buckets(spark):
