@@ -46,6 +46,17 @@ def test_forward_fill_and_key_index(spark):
     assert (m["pos_want"] == m["pos"]).all()
 
 
+def test_forward_fill_carries_values_of_cut_keys_only(spark):
+    df, _ = _readings(spark)  # one long key and three short ones
+    bucketed = with_time_buckets(df.withColumn("v", F.when(F.col("x") > 0.8, F.col("id"))), ["k"], "ts", target_rows=100)
+    filled = forward_fill(bucketed, ["k"], ["ts", "id"], "v", "ff")
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
+    last = {r["k"]: r["ff"] for r in filled.groupBy("k").agg(F.max_by("ff", F.struct("ts", "id")).alias("ff")).collect()}
+    want = df.filter("x > 0.8").groupBy("k").agg(F.max_by("id", F.struct("ts", "id")).alias("id")).collect()
+    assert {k: v for k, v in last.items() if v is not None} == {r["k"]: r["id"] for r in want}
+
+
 def test_a_stray_time_leaves_buckets_even(spark):
     # one reading a second, and one dated far in the future
     times = F.when(F.col("id") == 4999, F.lit("9999-01-01").cast("timestamp")).otherwise(F.timestamp_seconds(F.col("id") + 10**9))
