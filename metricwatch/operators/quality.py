@@ -62,22 +62,17 @@ def quality_checks(raw: DataFrame) -> DataFrame:
     checks = counts.select(F.inline(rows))
 
     present = [c for c in RAW_COLUMNS if c in cols]
-    duplicates = (
-        raw.groupBy(*present)
-        .count()
-        .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("violations"))
-        .select(F.lit("duplicate_rows").alias("check"), F.lit("").alias("column"), F.lit("warning").alias("severity"), "violations")
-    )
-    checks = checks.unionByName(duplicates)
+    repeats = {"duplicate_rows": F.coalesce(F.sum("_repeats"), F.lit(0))}
+    groups = raw.groupBy(*present).agg((F.count(F.lit(1)) - 1).alias("_repeats"))
     if {TIME, ENTITY} <= cols:
-        events = (
-            raw.groupBy(TIME, ENTITY)
-            .count()
-            .agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0)).cast("bigint").alias("violations"))
-            .select(F.lit("duplicate_events").alias("check"), F.lit("").alias("column"), F.lit("warning").alias("severity"), "violations")
-        )
-        checks = checks.unionByName(events)
-    return checks
+        # the readings of one event are counted from the distinct rows, so the table is read once for both checks
+        groups = groups.groupBy(TIME, ENTITY).agg(F.sum("_repeats").alias("_repeats"), (F.count(F.lit(1)) - 1).alias("_others"))
+        repeats["duplicate_events"] = F.coalesce(F.sum(F.col("_repeats") + F.col("_others")), F.lit(0))
+    violations = [
+        F.struct(F.lit(check).alias("check"), F.lit("").alias("column"), F.lit("warning").alias("severity"), F.col(check).cast("bigint").alias("violations"))
+        for check in repeats
+    ]
+    return checks.unionByName(groups.agg(*[n.alias(check) for check, n in repeats.items()]).select(F.inline(F.array(*violations))))
 
 
 def quality_report(raw: DataFrame) -> DataFrame:

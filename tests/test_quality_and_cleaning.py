@@ -6,6 +6,7 @@ from metricwatch.operators.cleaning import clean_readings
 from metricwatch.operators.quality import quality_report
 from metricwatch.plans.metrics import clean_metrics_strict
 from metricwatch.schema import RAW_COLUMNS
+from metricwatch.session import configure_session
 from metricwatch.sources.reports import current_table
 
 RAW = "line_id long, source_file string, timestamp string, server_id string, cpu_usage string, memory_usage string, request_count string, error_rate string, avg_latency_ms string, p95_latency_ms string, is_anomaly string"
@@ -94,3 +95,25 @@ def test_strict_cleaning_stops_on_errors_and_keeps_the_earlier_table(spark, tmp_
     row = clean_metrics_strict(spark, land("short", [], short), out).first()
     assert (row["valid"], row["rows"], row["errors"]) == (False, 0, ["empty_table", "missing_column:memory_usage"])
     assert current_table(spark, out).count() == 3
+
+
+def test_report_reads_the_table_once_for_both_kinds_of_repeats(spark):
+    cells = ("50", "60", "120", "0.01", "200", "350", "0")
+    # made-up rows: one event landed as two equal rows and one that differs, and an event of its own
+    rows = [(1, "f", "t1", "a", *cells), (2, "f", "t1", "a", *cells), (3, "f", "t1", "a", "51", *cells[1:]), (4, "f", "t2", "a", *cells)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    df = _raw(spark, rows)
+    counts = _counts(quality_report(df.mapInPandas(counted, df.schema)))
+    assert counts[("duplicate_rows", "")] == ("warning", 1) and counts[("duplicate_events", "")] == ("warning", 2)
+    assert read.value <= 3 * len(rows)  # the checks of single cells, the repeats and the number of rows
+
+
+def test_plans_with_many_parsed_cells_stay_within_what_java_compiles(spark):
+    configure_session(spark)
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
