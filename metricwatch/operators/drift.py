@@ -169,31 +169,33 @@ def numeric_psi_by_reference(reference: DataFrame, current: DataFrame, group_col
     keys = ref_cols + group_cols
     ref = _clean_values(reference, keys, value_col)
     cur = _clean_values(current, group_cols, value_col)
-    edges = decile_edges(ref, keys).filter(F.size("_edges") >= 3)
-    inner = edges.select(*keys, "_edges", F.slice("_edges", 2, F.size("_edges") - 2).alias("_inner"))
+    # at most 11 edges per reference group, each read several times below: written once
+    edges = stage(decile_edges(ref, keys))
+    with_bins = edges.filter(F.size("_edges") >= 3)
+    inner = with_bins.select(*keys, F.slice("_edges", 2, F.size("_edges") - 2).alias("_inner"))
     union = inner.groupBy(*group_cols).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_inner")))).alias("_u"))
     v = F.col("_v")
     fine = join_null_safe(cur, F.broadcast(union), group_cols, "inner").withColumn("_fb", F.size(F.filter("_u", lambda e: e <= v)))
-    fine_counts = fine.groupBy(*group_cols, "_fb").agg(F.count(F.lit(1)).alias("_c"))
+    # the current side may take long windows to derive: it is read once, and its totals are sums of these few counts
+    fine_counts = stage(fine.groupBy(*group_cols, "_fb").agg(F.count(F.lit(1)).alias("_c")))
     lower = F.when(F.col("_fb") == 0, F.lit(float("-inf"))).otherwise(F.element_at("_u", F.col("_fb")))
     mapped = join_null_safe(join_null_safe(fine_counts, union, group_cols, "inner"), inner, group_cols, "inner")
     mapped = mapped.withColumn("_bin", F.size(F.filter("_inner", lambda e: e <= lower)))
     cur_counts = mapped.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_cc"))
-    ref_counts = _binned_counts(ref, edges, keys).withColumnRenamed("_c", "_rc")
+    ref_counts = stage(_binned_counts(ref, with_bins, keys)).withColumnRenamed("_c", "_rc")
     ref_tot = ref_counts.groupBy(*keys).agg(F.sum("_rc").alias("_rt"))
-    cur_tot = cur.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_ct"))
+    cur_tot = fine_counts.groupBy(*group_cols).agg(F.sum("_c").alias("_ct"))
     bins = join_null_safe(ref_counts, cur_counts, keys + ["_bin"], "full")
     bins = join_null_safe(join_null_safe(bins, ref_tot, keys, "left"), cur_tot, group_cols, "left")
     r = F.coalesce(F.col("_rc"), F.lit(0)) / F.col("_rt") + EPSILON
     c = F.coalesce(F.col("_cc"), F.lit(0)) / F.col("_ct") + EPSILON
     psi = bins.groupBy(*keys).agg(F.sum((c - r) * F.ln(c / r)).alias("_psi"))
-    out = join_null_safe(ref.select(*keys).distinct(), edges, keys, "left")
-    out = join_null_safe(out, psi, keys, "left")
-    has_edges = F.coalesce(F.size("_edges") >= 3, F.lit(False))
+    # every reference group with values has edges, if only one
+    out = join_null_safe(edges, psi, keys, "left")
     return out.select(
         *keys,
         F.round(F.coalesce(F.col("_psi"), F.lit(0.0)), 6).alias("psi"),
-        F.when(has_edges, F.size("_edges") - 1).otherwise(F.lit(0)).cast("int").alias("bins"),
+        F.when(F.size("_edges") >= 3, F.size("_edges") - 1).otherwise(F.lit(0)).cast("int").alias("bins"),
     )
 
 

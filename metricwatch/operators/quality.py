@@ -26,6 +26,11 @@ def quality_checks(raw: DataFrame) -> DataFrame:
 
     Checks of an absent column are skipped. Table-wide checks have an empty column name.
     """
+    return _checks_and_rows(raw).drop("rows")
+
+
+def _checks_and_rows(raw: DataFrame) -> DataFrame:
+    """The checks; those of single cells also carry ``rows``, the table's row count, which is null for the others."""
     cols = set(raw.columns)
     specs: list[tuple[str, str, str, F.Column]] = []
     if TIME in cols:
@@ -47,7 +52,7 @@ def quality_checks(raw: DataFrame) -> DataFrame:
         order = metric_value("p95_latency_ms") < metric_value("avg_latency_ms")
         specs.append(("latency_order", "", "error", _count_if(order)))
 
-    counts = raw.agg(*[agg.alias(f"c{i}") for i, (_, _, _, agg) in enumerate(specs)])
+    counts = raw.agg(F.count(F.lit(1)).alias("rows"), *[agg.alias(f"c{i}") for i, (_, _, _, agg) in enumerate(specs)])
     rows = F.array(
         *[
             F.struct(
@@ -59,7 +64,7 @@ def quality_checks(raw: DataFrame) -> DataFrame:
             for i, (check, column, severity, _) in enumerate(specs)
         ]
     )
-    checks = counts.select(F.inline(rows))
+    checks = counts.select(F.inline(rows), "rows")
 
     present = [c for c in RAW_COLUMNS if c in cols]
     repeats = {"duplicate_rows": F.coalesce(F.sum("_repeats"), F.lit(0))}
@@ -72,16 +77,18 @@ def quality_checks(raw: DataFrame) -> DataFrame:
         F.struct(F.lit(check).alias("check"), F.lit("").alias("column"), F.lit("warning").alias("severity"), F.col(check).cast("bigint").alias("violations"))
         for check in repeats
     ]
-    return checks.unionByName(groups.agg(*[n.alias(check) for check, n in repeats.items()]).select(F.inline(F.array(*violations))))
+    repeated = groups.agg(*[n.alias(check) for check, n in repeats.items()]).select(F.inline(F.array(*violations)))
+    return checks.unionByName(repeated, allowMissingColumns=True)
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
     """The checks with the table's row count and the overall verdict (no error above 0)."""
-    checks = quality_checks(raw)
-    rows = raw.agg(F.count(F.lit(1)).alias("rows"))
     errors = F.count_if((F.col("severity") == "error") & (F.col("violations") > 0))
-    # a window over the few dozen checks: an aggregate beside them would read the table again
-    return checks.withColumn("valid", errors.over(Window.partitionBy()) == 0).crossJoin(F.broadcast(rows))
+    # windows over the few dozen checks: an aggregate beside them would read the table again
+    every = Window.partitionBy()
+    return _checks_and_rows(raw).select(
+        "check", "column", "severity", "violations", (errors.over(every) == 0).alias("valid"), F.max("rows").over(every).alias("rows")
+    )
 
 
 def structure_checks(raw: DataFrame) -> DataFrame:

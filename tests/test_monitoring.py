@@ -197,3 +197,21 @@ def test_psi_against_several_references_equals_one_reference_at_a_time(spark):
     for version in ["a", "b", "c"]:
         want = numeric_psi(ref_df.filter(f"version = '{version}'").drop("version"), cur_df, ["feature"]).first()
         assert got[version][0] == pytest.approx(want["psi"], abs=1e-9) and got[version][1] == want["bins"]
+
+
+def test_psi_against_several_references_reads_the_current_side_once(spark):
+    # made-up values: a reference without a version name, one of a single value, and cells that hold no number
+    refs = [(None, "x", float(v)) for v in range(20)] + [("one", "x", 3.0), ("one", "x", float("nan")), ("empty", "x", None)]
+    cur = [("x", float(v)) for v in range(5, 30)] + [("x", None), ("x", float("nan")), (None, 1.0)]
+    ref_df = spark.createDataFrame(refs, "version string, feature string, value double")
+    cur_df = spark.createDataFrame(cur, "feature string, value double")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    found = numeric_psi_by_reference(ref_df, cur_df.mapInPandas(counted, cur_df.schema), ["feature"], ["version"]).collect()
+    assert {r["version"]: (r["psi"], r["bins"]) for r in found} == {None: (pytest.approx(_psi(range(20), range(5, 30)), abs=1e-6), 10), "one": (0.0, 0)}
+    assert read.value == len(cur)

@@ -109,9 +109,11 @@ def test_report_reads_the_table_once_for_both_kinds_of_repeats(spark):
             yield batch
 
     df = _raw(spark, rows)
-    counts = _counts(quality_report(df.mapInPandas(counted, df.schema)))
+    report = quality_report(df.mapInPandas(counted, df.schema)).collect()
+    counts = {(r["check"], r["column"]): (r["severity"], r["violations"]) for r in report}
     assert counts[("duplicate_rows", "")] == ("warning", 1) and counts[("duplicate_events", "")] == ("warning", 2)
-    assert read.value <= 3 * len(rows)  # the checks of single cells, the repeats and the number of rows
+    assert {r["rows"] for r in report} == {len(rows)}
+    assert read.value <= 2 * len(rows)  # the checks of single cells with the number of rows, and the repeats
 
 
 def test_plans_with_many_parsed_cells_stay_within_what_java_compiles(spark):
